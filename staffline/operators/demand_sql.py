@@ -219,7 +219,8 @@ SELECT unit_id, reason, count(*) AS checks FROM flags GROUP BY ALL
 DUPLICATE_CHECKS_SQL = """
 SELECT check_id, count(*) AS rows, count(DISTINCT loaded_at) AS versions,
        min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
-       arg_min(net_sales, loaded_at) AS first_net_sales, arg_max(net_sales, loaded_at) AS last_net_sales
+       list(net_sales ORDER BY loaded_at)[1] AS first_net_sales,
+       list(net_sales ORDER BY loaded_at DESC)[1] AS last_net_sales
 FROM checks GROUP BY check_id HAVING count(*) > 1
 """
 
@@ -274,3 +275,8 @@ FROM shift_codes
 LOAD_MONTHLY_SALES_SQL = """
 SELECT DISTINCT unit_id, year, month, sales, floor_sales FROM monthly_sales
 """
+
+CURRENT_CHECKS_SQL = f"""
+WITH {CURRENT_CHECKS_CTE}
+SELECT {CHECK_COLUMNS} FROM current_checks
+"""
