@@ -241,8 +241,9 @@ def _monthly_plan(inp: Inputs) -> mp.MonthlyPlan:
 def plan_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly shift plan; the plan and both summaries are written as
     tables and the written plan is returned."""
-    outputs = _monthly_plan(Inputs(spark, data_dir))
-    paths = sinks.write_tables(outputs.tables(), run_dir(spark, "plan_monthly"))
+    inp = Inputs(spark, data_dir)
+    paths = mp.write_monthly_plan(spark, inp.current, inp.units, inp.labels,
+                                  run_dir(spark, "plan_monthly"), inp.params)
     return spark.read.parquet(paths["plan"])
 
 
@@ -403,8 +404,9 @@ def plan_weekly(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_yea
                 week: int = DEFAULT.plan_week, growth=None) -> DataFrame:
     """The weekly shift plan; plan, weekday plan and summaries are written as
     tables and the written weekly plan is returned."""
-    outputs = _weekly_plan(Inputs(spark, data_dir), year, week, growth)
-    paths = sinks.write_tables(outputs.tables(), run_dir(spark, "plan_weekly"))
+    inp = Inputs(spark, data_dir)
+    paths = wp.write_weekly_plan(spark, inp.current, inp.units, inp.labels, run_dir(spark, "plan_weekly"),
+                                 year, week, growth, inp.params)
     return spark.read.parquet(paths["plan"])
 
 
@@ -490,12 +492,15 @@ def monthly_report(spark: SparkSession, data_dir: str, year: int = DEFAULT.repor
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the weekly, weekday and monthly reports and reports what was written."""
     inp = Inputs(spark, data_dir)
+    root = run_dir(spark, "export_reports")
+    paths = wp.write_weekly_plan(spark, inp.current, inp.units, inp.labels, f"{root}/_weekly_plan",
+                                 params=inp.params)
     reports = {
-        "weekly": _weekly_report(inp),
-        "weekday": _weekday_report(inp),
+        "weekly": rp.shift_report(spark.read.parquet(paths["unit_summary"]), inp.units),
+        "weekday": rp.shift_report(spark.read.parquet(paths["weekday_summary"]), inp.units, by=("weekday",)),
         "monthly": _monthly_report(inp),
     }
-    return sinks.write_reports(spark, reports, run_dir(spark, "export_reports"))
+    return sinks.write_reports(spark, reports, root)
 
 
 # ---------------------------------------------------------------- trends

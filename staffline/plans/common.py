@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
+from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.operators.profiles import demand_series
@@ -39,7 +40,11 @@ def label_summary(plan: DataFrame, by=()) -> DataFrame:
 
 
 def role_summary(headcount: DataFrame, units: DataFrame, by=()) -> DataFrame:
-    """Total people per planning profile, role and period across units."""
+    """Total people per planning profile, role and period across units.
+
+    ``headcount`` may hold one row per unit, period and role or, as a shift
+    plan does, one per shift: the sum is the same.
+    """
     return (
         headcount.join(units.select("unit_id", "profile"), "unit_id")
         .groupBy("profile", "role", *by)
@@ -47,6 +52,23 @@ def role_summary(headcount: DataFrame, units: DataFrame, by=()) -> DataFrame:
     )
 
 
+def write_once(spark: SparkSession, shared: DataFrame, root: str,
+               derive: Callable[[DataFrame], dict[str, DataFrame]]) -> dict[str, str]:
+    """Writes ``shared`` as the table ``root/shared`` and then every table that
+    ``derive`` builds from the written copy, each as ``root/<name>``.
+
+    A plan with several outputs computes its shifts from the raw checks once;
+    the summaries read the written shifts, which also cuts their lineage.
+    """
+    root = root.rstrip("/")
+    shared.write.mode("overwrite").parquet(f"{root}/shared")
+    paths = {"shared": f"{root}/shared"}
+    for name, df in derive(spark.read.parquet(paths["shared"])).items():
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        paths[name] = f"{root}/{name}"
+    return paths
+
+
 @dataclass
 class PlanOutputs:
     """A set of named result tables that can be written together."""

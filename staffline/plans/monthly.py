@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.operators.demand import staff_need
@@ -14,7 +14,7 @@ from staffline.operators.profiles import (
 )
 from staffline.params import DEFAULT, MONTHLY, PlanParams
 from staffline.plans.common import (
-    PlanOutputs, cover, label_summary, labelled_shifts, min_headcount, role_summary,
+    PlanOutputs, cover, label_summary, labelled_shifts, min_headcount, role_summary, write_once,
 )
 
 
@@ -44,10 +44,13 @@ def monthly_profile_by_year(need: DataFrame, units: DataFrame, years: DataFrame,
                             params: PlanParams = DEFAULT) -> DataFrame:
     """As monthly_profile, but per calendar year instead of pooled over years.
 
-    ``years`` is the small table of planned years; it is crossed with the
-    listed units to list the (year, unit, month) groups to plan.
+    ``years`` has one ``year`` column listing the years to plan. Their sorted
+    distinct values are gathered by a scalar subquery into one array - a few
+    calendar years, so bounded whatever the data size - and every listed unit
+    is planned for each of them.
     """
-    frame = month_frame(units).crossJoin(F.broadcast(years))
+    planned = years.select(F.sort_array(F.collect_set("year"))).scalar()
+    frame = month_frame(units).withColumn("year", F.explode(planned))
     rows = need.withColumn("year", F.year("business_date"))
     return hourly_profile(rows, frame, MONTHLY, by=("year", "month"), params=params)
 
@@ -63,16 +66,35 @@ class MonthlyPlan(PlanOutputs):
     unit_summary: DataFrame
 
 
-def plan_monthly(current: DataFrame, units: DataFrame, labels: DataFrame,
-                 params: PlanParams = DEFAULT) -> MonthlyPlan:
-    """People per unit, month, role and shift (zeros included), with the
-    per-profile role summary and the per-unit label summary."""
+def monthly_shifts(current: DataFrame, units: DataFrame, labels: DataFrame,
+                   params: PlanParams = DEFAULT) -> DataFrame:
+    """People per unit, month, role and shift (zeros included) with labels."""
     need = monthly_need(current, units, params)
     profile = monthly_profile(need, units, baseline=False, params=params)
     covered = cover(profile, MONTHLY, by=("month",), params=params)
-    plan = labelled_shifts(covered, labels, by=("month",))
+    return labelled_shifts(covered, labels, by=("month",))
+
+
+def monthly_outputs(plan: DataFrame, units: DataFrame) -> MonthlyPlan:
+    """The plan with its per-profile role summary and per-unit label summary,
+    both derived from the plan's shift rows."""
     return MonthlyPlan(
         plan=plan,
-        role_summary=role_summary(min_headcount(covered, by=("month",)), units, by=("month",)),
+        role_summary=role_summary(plan, units, by=("month",)),
         unit_summary=label_summary(plan, by=("month",)),
     )
+
+
+def plan_monthly(current: DataFrame, units: DataFrame, labels: DataFrame,
+                 params: PlanParams = DEFAULT) -> MonthlyPlan:
+    """People per unit, month, role and shift (zeros included), with the
+    per-profile role summary and the per-unit label summary."""
+    return monthly_outputs(monthly_shifts(current, units, labels, params), units)
+
+
+def write_monthly_plan(spark: SparkSession, current: DataFrame, units: DataFrame, labels: DataFrame,
+                       root: str, params: PlanParams = DEFAULT) -> dict[str, str]:
+    """Writes the plan and both summaries under ``root``; the chain from the
+    checks runs once and the summaries are read off the written plan."""
+    shifts = monthly_shifts(current, units, labels, params)
+    return write_once(spark, shifts, root, lambda plan: monthly_outputs(plan, units).tables())

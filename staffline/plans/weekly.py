@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.functions.calendar import iso_week, weekday_name
@@ -21,7 +21,7 @@ from staffline.operators.profiles import (
 from staffline.operators.shifts import cover_shifts
 from staffline.params import DEFAULT, WEEKLY, PlanParams
 from staffline.plans.common import (
-    PlanOutputs, label_summary, labelled_shifts, min_headcount, role_summary,
+    PlanOutputs, label_summary, labelled_shifts, min_headcount, role_summary, write_once,
 )
 
 WEEK = "week"
@@ -100,39 +100,66 @@ def covered_week(current: DataFrame, units: DataFrame, year: int, week: int, gro
     return cover_shifts(series, WEEKLY, params)
 
 
-def plan_weekly(current: DataFrame, units: DataFrame, labels: DataFrame, year: int | None = None,
-                week: int | None = None, growth=None, params: PlanParams = DEFAULT) -> WeeklyPlan:
+def weekly_shifts(current: DataFrame, units: DataFrame, labels: DataFrame, year: int | None = None,
+                  week: int | None = None, growth=None, params: PlanParams = DEFAULT) -> DataFrame:
+    """Labelled people per shift of the whole week (``day`` 'week') and of
+    each traded weekday (``day`` the weekday name), zeros included."""
     year = params.plan_year if year is None else year
     week = params.plan_week if week is None else week
     covered = covered_week(current, units, year, week, growth, params)
-    whole = covered.where(F.col("day") == WEEK)
-    days = covered.where(F.col("day") != WEEK).withColumnRenamed("day", "weekday")
-    plan = labelled_shifts(whole, labels)
-    weekday_plan = labelled_shifts(days, labels, by=("weekday",))
+    return labelled_shifts(covered, labels, by=("day",))
+
+
+def weekly_outputs(shifts: DataFrame, units: DataFrame) -> WeeklyPlan:
+    """The week plan, the weekday plans and their summaries, all derived from
+    the labelled shift rows of ``weekly_shifts``."""
+    cols = ["shift_id", "start_label", "end_label", "headcount"]
+    plan = shifts.where(F.col("day") == WEEK).select("unit_id", "role", *cols)
+    weekday_plan = shifts.where(F.col("day") != WEEK).select(
+        "unit_id", F.col("day").alias("weekday"), "role", *cols
+    )
     return WeeklyPlan(
         plan=plan,
         weekday_plan=weekday_plan,
-        role_summary=role_summary(min_headcount(whole), units),
+        role_summary=role_summary(plan, units),
         unit_summary=label_summary(plan),
         weekday_summary=label_summary(weekday_plan, by=("weekday",)),
     )
 
 
+def plan_weekly(current: DataFrame, units: DataFrame, labels: DataFrame, year: int | None = None,
+                week: int | None = None, growth=None, params: PlanParams = DEFAULT) -> WeeklyPlan:
+    return weekly_outputs(weekly_shifts(current, units, labels, year, week, growth, params), units)
+
+
+def write_weekly_plan(spark: SparkSession, current: DataFrame, units: DataFrame, labels: DataFrame,
+                      root: str, year: int | None = None, week: int | None = None, growth=None,
+                      params: PlanParams = DEFAULT) -> dict[str, str]:
+    """Writes the week plan, the weekday plans and the three summaries under
+    ``root``; the chain from the checks runs once."""
+    shifts = weekly_shifts(current, units, labels, year, week, growth, params)
+    return write_once(spark, shifts, root, lambda rows: weekly_outputs(rows, units).tables())
+
+
 def all_weeks_headcount(current: DataFrame, units: DataFrame, growth=None,
                         params: PlanParams = DEFAULT) -> DataFrame:
     """Weekly minimum headcount of every (calendar year, ISO week) with trade,
     all weeks in one job: the week is a grouping key from the stay buckets on.
 
-    The distinct weeks are at most 53 per calendar year, so they are broadcast
-    and crossed with the unit list to give units without trade in a week their
-    zero rows.
+    The traded weeks - at most 53 per calendar year, so bounded whatever the
+    data size - are gathered by a scalar subquery into one array, and every
+    listed unit gets a row per traded week, zero where it did not trade.
     """
     g = decimal_lit(params.growth if growth is None else growth)
     keys = ("year", "iso_week")
     dated = current.withColumns({"year": F.year("business_date"), "iso_week": iso_week("business_date")})
-    listed_weeks = dated.join(units.select("unit_id"), "unit_id", "left_semi").select(*keys).distinct()
+    traded = (
+        dated.join(units.select("unit_id"), "unit_id", "left_semi")
+        .select(F.sort_array(F.collect_set(F.struct(*keys))))
+        .scalar()
+    )
     need = need_from_checks(dated, units, keys, g, params)
-    frame = units.select("unit_id", "profile").crossJoin(F.broadcast(listed_weeks))
+    frame = units.select("unit_id", "profile", F.inline(traded))
     prof = hourly_profile(need, frame, WEEKLY, keys=keys, params=params)
     covered = cover_shifts(demand_series(prof, WEEKLY, keys=keys, params=params), WEEKLY, params)
     return min_headcount(covered, keys=keys)
