@@ -533,9 +533,15 @@ def trend_quadratic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_fitted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fitted linear and quadratic headcount at every sales point."""
-    points = _points(Inputs(spark, data_dir))
-    return tr.fitted_values(points, tr.linear_fit(points), tr.quadratic_fit(points))
+    """Fitted linear and quadratic headcount at every sales point.
+
+    The points are written once to the work folder, so the chain from the
+    checks runs once although the points feed the fits and the fitted values.
+    """
+    path = f"{run_dir(spark, 'trend_fitted_values')}/points"
+    _points(Inputs(spark, data_dir)).write.mode("overwrite").parquet(path)
+    points = spark.read.parquet(path)
+    return tr.fitted_values(points, tr.fits(points))
 
 
 

@@ -49,41 +49,36 @@ def _centred(points: DataFrame) -> DataFrame:
     return usable.join(means, "series").withColumn("_u", F.col("x") - F.col("_mx"))
 
 
-def linear_fit(points: DataFrame) -> DataFrame:
-    """Per series: n, slope, intercept and r2 of y = intercept + slope * x.
-
-    Null coefficients with fewer than two distinct x; r2 is null when y is
-    constant.
-    """
-    c = _centred(points).withColumn("_v", F.col("y") - F.col("_my"))
-    agg = c.groupBy("series", "n", "_mx", "_my", "_distinct").agg(
-        F.sum(F.col("_u") * F.col("_u")).alias("_suu"),
-        F.sum(F.col("_u") * F.col("_v")).alias("_suv"),
-        F.sum(F.col("_v") * F.col("_v")).alias("_svv"),
+def fit_sums(points: DataFrame) -> DataFrame:
+    """Per series, in one aggregation: n, means, distinct x and the centred
+    sums both fits are solved from (u = x - mean(x), v = y - mean(y))."""
+    c = _centred(points).withColumns({
+        "_v": F.col("y") - F.col("_my"), "_yd": F.col("y").cast("double"),
+    })
+    u, v, yd = F.col("_u"), F.col("_v"), F.col("_yd")
+    return c.groupBy("series", "n", "_mx", "_my", "_distinct").agg(
+        F.sum(u * u).alias("s2"), F.sum(u * u * u).alias("s3"), F.sum(u * u * u * u).alias("s4"),
+        F.sum(u * v).alias("_suv"), F.sum(v * v).alias("_svv"),
+        F.sum(u * yd).alias("t1"), F.sum(u * u * yd).alias("t2raw"),
     )
+
+
+def _linear(sums: DataFrame) -> list:
+    """slope, intercept and r2 of y = intercept + slope * x; null with fewer
+    than two distinct x, r2 null when y is constant."""
     ok = F.col("_distinct") >= 2
-    slope = F.when(ok, F.col("_suv") / F.col("_suu"))
-    return agg.select(
-        "series", "n",
+    slope = F.when(ok, F.col("_suv") / F.col("s2"))
+    return [
         slope.alias("slope"),
         F.when(ok, F.col("_my") - slope * F.col("_mx")).alias("intercept"),
         F.when(ok & (F.col("_svv") > 0),
-               F.col("_suv") * F.col("_suv") / (F.col("_suu") * F.col("_svv"))).alias("r2"),
-    )
+               F.col("_suv") * F.col("_suv") / (F.col("s2") * F.col("_svv"))).alias("r2"),
+    ]
 
 
-def quadratic_fit(points: DataFrame) -> DataFrame:
-    """Per series: n, a, b, c of y = a + b*x + c*x^2 by least squares.
-
-    Solved on centred u = x - mean(x) from power sums S2..S4 and moments of y,
-    then mapped back to x. Null coefficients with fewer than three distinct x.
-    """
-    c = _centred(points).withColumn("_yd", F.col("y").cast("double"))
-    u = F.col("_u")
-    agg = c.groupBy("series", "n", "_mx", "_my", "_distinct").agg(
-        F.sum(u * u).alias("s2"), F.sum(u * u * u).alias("s3"), F.sum(u * u * u * u).alias("s4"),
-        F.sum(u * F.col("_yd")).alias("t1"), F.sum(u * u * F.col("_yd")).alias("t2raw"),
-    )
+def _quadratic(sums: DataFrame) -> list:
+    """a, b, c of y = a + b*x + c*x^2, solved on centred u and mapped back to
+    x; null with fewer than three distinct x."""
     n, m, my = F.col("n"), F.col("_mx"), F.col("_my")
     s2, s3, s4, t1 = F.col("s2"), F.col("s3"), F.col("s4"), F.col("t1")
     t2 = F.col("t2raw") - s2 * my
@@ -93,21 +88,38 @@ def quadratic_fit(points: DataFrame) -> DataFrame:
     bu = (t1 * q - t2 * s3) / det
     cu = (s2 * t2 - s3 * t1) / det
     au = my - cu * s2 / n
-    return agg.select(
-        "series", "n",
+    return [
         F.when(ok, au - bu * m + cu * m * m).alias("a"),
         F.when(ok, bu - 2 * cu * m).alias("b"),
         F.when(ok, cu).alias("c"),
-    )
+    ]
+
+
+def linear_fit(points: DataFrame) -> DataFrame:
+    """Per series: n, slope, intercept and r2 of the least-squares line."""
+    sums = fit_sums(points)
+    return sums.select("series", "n", *_linear(sums))
+
+
+def quadratic_fit(points: DataFrame) -> DataFrame:
+    """Per series: n, a, b, c of the least-squares parabola y = a + b*x + c*x^2."""
+    sums = fit_sums(points)
+    return sums.select("series", "n", *_quadratic(sums))
+
+
+def fits(points: DataFrame) -> DataFrame:
+    """Both fits per series from the same sums: n, slope, intercept, r2, a, b, c."""
+    sums = fit_sums(points)
+    return sums.select("series", "n", *_linear(sums), *_quadratic(sums))
 
 
-def fitted_values(points: DataFrame, linear: DataFrame, quadratic: DataFrame) -> DataFrame:
-    """Every point with non-null x beside its linear and quadratic fit."""
+def fitted_values(points: DataFrame, fitted: DataFrame) -> DataFrame:
+    """Every point with non-null x beside its linear and quadratic fit;
+    ``fitted`` is the per-series result of ``fits``."""
     x = F.col("x")
     return (
         points.where(x.isNotNull())
-        .join(linear.select("series", "slope", "intercept"), "series", "left")
-        .join(quadratic.select("series", "a", "b", "c"), "series", "left")
+        .join(fitted.select("series", "slope", "intercept", "a", "b", "c"), "series", "left")
         .select(
             "series", "unit_id", "month", "x", "y",
             (F.col("intercept") + F.col("slope") * x).alias("fit_linear"),

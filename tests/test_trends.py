@@ -46,7 +46,7 @@ def test_fitted_value_laws(spark):
     rng = random.Random(5)
     rows = [("s", i, 1, rng.uniform(0, 50), rng.randint(0, 9)) for i in range(40)]
     pts = _points(spark, rows)
-    fitted = tr.fitted_values(pts, tr.linear_fit(pts), tr.quadratic_fit(pts)).collect()
+    fitted = tr.fitted_values(pts, tr.fits(pts)).collect()
     res_lin = [r.y - r.fit_linear for r in fitted]
     res_quad = [r.y - r.fit_quadratic for r in fitted]
     assert sum(res_lin) == pytest.approx(0, abs=1e-6)
