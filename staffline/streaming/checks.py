@@ -76,8 +76,10 @@ def _value(v):
 def _track_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per check: emit the withdrawn and the new version when a newer version
     arrives, and remember the newest one."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.sort_values("loaded_at", kind="stable").iloc[-1]
+    chunks = list(batches)
+    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    # Versions equal in loaded_at are copies, so any row with the greatest one will do.
+    newest = rows.loc[rows["loaded_at"].idxmax()]
     new_values = [_value(newest[c]) for c in STATE_COLUMNS]
     out = []
     if state.exists:
