@@ -49,6 +49,11 @@ class Inputs:
     def current(self) -> DataFrame:
         return ck.current_versions(self.checks)
 
+    def current_week(self, year: int, week: int) -> DataFrame:
+        """Current checks of one ISO week of one calendar year, with only the
+        versions of that week's checks shuffled to choose them."""
+        return ck.current_in_week(self.checks, year, week)
+
     @property
     def units(self) -> DataFrame:
         return tb.load_units(self.spark, self.data_dir)
@@ -104,7 +109,7 @@ def check_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 def week_checks(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
                 week: int = DEFAULT.plan_week) -> DataFrame:
     """Current listed checks of one ISO week of one calendar year."""
-    return ck.in_week(Inputs(spark, data_dir).current_listed, year, week).select(*ck.CHECK_COLUMNS)
+    return _week(Inputs(spark, data_dir), year, week).select(*ck.CHECK_COLUMNS)
 
 
 # ---------------------------------------------------------------- check quality
@@ -298,7 +303,7 @@ def _growth(growth) -> F.Column:
 
 
 def _week(inp: Inputs, year: int, week: int) -> DataFrame:
-    return ck.in_week(inp.current_listed, year, week)
+    return ck.listed(inp.current_week(year, week), inp.units)
 
 
 def weekly_arrivals(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
@@ -327,7 +332,7 @@ def unit_floor_guests(spark: SparkSession, data_dir: str, growth=None) -> DataFr
 
 
 def _weekly_need(inp: Inputs, year: int, week: int, growth) -> DataFrame:
-    return wp.weekly_need(inp.current, inp.units, year, week, growth, inp.params)
+    return wp.weekly_need(inp.current_week(year, week), inp.units, year, week, growth, inp.params)
 
 
 def weekly_staff_need(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
@@ -375,7 +380,7 @@ def weekday_profile(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan
 
 
 def _weekly_covered(inp: Inputs, year: int, week: int, growth) -> DataFrame:
-    return wp.covered_week(inp.current, inp.units, year, week, growth, inp.params)
+    return wp.covered_week(inp.current_week(year, week), inp.units, year, week, growth, inp.params)
 
 
 def demand_series_weekly(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
@@ -397,7 +402,9 @@ def min_headcount_weekly(spark: SparkSession, data_dir: str, year: int = DEFAULT
 
 
 def _weekly_plan(inp: Inputs, year=None, week=None, growth=None) -> wp.WeeklyPlan:
-    return wp.plan_weekly(inp.current, inp.units, inp.labels, year, week, growth, inp.params)
+    year = inp.params.plan_year if year is None else year
+    week = inp.params.plan_week if week is None else week
+    return wp.plan_weekly(inp.current_week(year, week), inp.units, inp.labels, year, week, growth, inp.params)
 
 
 def plan_weekly(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
@@ -405,8 +412,8 @@ def plan_weekly(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_yea
     """The weekly shift plan; plan, weekday plan and summaries are written as
     tables and the written weekly plan is returned."""
     inp = Inputs(spark, data_dir)
-    paths = wp.write_weekly_plan(spark, inp.current, inp.units, inp.labels, run_dir(spark, "plan_weekly"),
-                                 year, week, growth, inp.params)
+    paths = wp.write_weekly_plan(spark, inp.current_week(year, week), inp.units, inp.labels,
+                                 run_dir(spark, "plan_weekly"), year, week, growth, inp.params)
     return spark.read.parquet(paths["plan"])
 
 
@@ -448,7 +455,8 @@ def growth_scenarios(spark: SparkSession, data_dir: str,
                      growths=("0.8", "0.9", "1", "1.1", "1.2", "1.5")) -> DataFrame:
     """Weekly minimum headcount under several sales growth factors."""
     inp = Inputs(spark, data_dir)
-    return wp.growth_headcount(inp.current, inp.units, growths, params=inp.params).select(
+    week = inp.current_week(inp.params.plan_year, inp.params.plan_week)
+    return wp.growth_headcount(week, inp.units, growths, params=inp.params).select(
         "growth", "unit_id", "role", "headcount"
     )
 
@@ -493,7 +501,8 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the weekly, weekday and monthly reports and reports what was written."""
     inp = Inputs(spark, data_dir)
     root = run_dir(spark, "export_reports")
-    paths = wp.write_weekly_plan(spark, inp.current, inp.units, inp.labels, f"{root}/_weekly_plan",
+    week = inp.current_week(inp.params.plan_year, inp.params.plan_week)
+    paths = wp.write_weekly_plan(spark, week, inp.units, inp.labels, f"{root}/_weekly_plan",
                                  params=inp.params)
     reports = {
         "weekly": rp.shift_report(spark.read.parquet(paths["unit_summary"]), inp.units),

@@ -38,6 +38,32 @@ def current_versions(checks: DataFrame) -> DataFrame:
     )
 
 
+def versions_dated(checks: DataFrame, start, end) -> DataFrame:
+    """Every version of the checks that have at least one version with a
+    business date from ``start`` to ``end``.
+
+    The current version of such a check may lie outside the range, and a
+    check whose current version lies inside always has a version there, so
+    the current versions of these rows, cut to the range, are exactly the
+    current checks of the range. The date filter reaches the Parquet scan, and
+    the semi join on check_id lets Spark broadcast the range's ids or push a
+    runtime bloom filter into the full scan, so only the range's versions are
+    shuffled for the version choice.
+    """
+    dated = checks.where(F.col("business_date").between(F.lit(start), F.lit(end))).select("check_id")
+    return checks.join(dated, "check_id", "left_semi")
+
+
+def current_in_week(checks: DataFrame, year: int, week: int) -> DataFrame:
+    """Current versions of the checks whose current business date lies in ISO
+    week ``week`` of calendar year ``year``; the versions of other weeks are
+    dropped before the shuffle that picks the current version."""
+    rng = week_date_range(year, week)
+    if rng is None:
+        return checks.where(F.lit(False))
+    return in_week(current_versions(versions_dated(checks, *rng)), year, week)
+
+
 def listed(checks: DataFrame, units: DataFrame) -> DataFrame:
     """Checks of restaurants on the planning list (a left semi join, which
     Spark broadcasts while the unit list is below its broadcast threshold)."""
