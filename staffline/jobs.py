@@ -401,6 +401,19 @@ def min_headcount_weekly(spark: SparkSession, data_dir: str, year: int = DEFAULT
     return covered.select("unit_id", "day", "role", "headcount")
 
 
+def weekly_plan_slack(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
+                      week: int = DEFAULT.plan_week, growth=None) -> DataFrame:
+    """Idle people per unit, day, role and weekly service hour: people on the
+    covering shifts of the plan minus the hour's demand. ``day`` is 'week'
+    for the whole-week plan or the weekday name of a traded weekday's plan;
+    the hours where a fixed roster over-staffs show where a split or a shorter
+    shift would pay."""
+    covered = _weekly_covered(Inputs(spark, data_dir), year, week, growth)
+    return sh.hourly_slack(covered, WEEKLY, keep=("unit_id", "day", "role")).select(
+        "unit_id", "day", "role", "hour", "demand", "staffed", "slack"
+    )
+
+
 def _weekly_plan(inp: Inputs, year=None, week=None, growth=None) -> wp.WeeklyPlan:
     year = inp.params.plan_year if year is None else year
     week = inp.params.plan_week if week is None else week

@@ -91,3 +91,24 @@ def test_approximate_plan_lies_between_neighbouring_exact_quantiles(spark, data)
     assert approx.keys() == low.keys()
     outside = {k: (low[k], v, high[k]) for k, v in approx.items() if not low[k] <= v <= high[k]}
     assert outside == {}
+
+
+def test_weekly_slack_matches_plan_rows_on_covering_shifts(spark, data):
+    slack = jobs.weekly_plan_slack(spark, data)
+    assert slack.where(F.col("slack") < 0).count() == 0
+    coverage = jobs.unit_shift_coverage(spark, data).where(F.col("horizon") == WEEKLY)
+    week = jobs.plan_weekly(spark, data).withColumn("day", F.lit("week"))
+    days = jobs.plan_weekday(spark, data).withColumnRenamed("weekday", "day")
+    shifts = week.unionByName(days.select(*week.columns))
+    staffed = (
+        shifts.join(coverage, ["unit_id", "shift_id"])
+        .groupBy("unit_id", "day", "role", "hour")
+        .agg(F.sum("headcount").alias("staffed"))
+    )
+    got = slack.select("unit_id", "day", "role", "hour", "staffed")
+    assert _rows(got, "*") == _rows(staffed, "unit_id", "day", "role", "hour", "staffed")
+    demand = jobs.weekly_profile(spark, data)
+    week_rows = slack.where(F.col("day") == "week")
+    joined = week_rows.join(demand, ["unit_id", "hour"])
+    want = joined.select(F.when(F.col("role") == "waiters", F.col("waiters")).otherwise(F.col("cooks")))
+    assert _rows(joined, "demand") == _rows(want, "*")
