@@ -71,6 +71,15 @@ class Inputs:
         return tb.load_monthly_sales(self.spark, self.data_dir)
 
 
+def _staged(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """``df`` written once under the work folder and read back: a job that
+    reads an intermediate twice (a list of periods and the rows themselves)
+    computes it once, and its lineage is cut."""
+    path = f"{run_dir(spark, name)}/staged"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- inputs
 
 def load_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,8 +291,11 @@ def percentile_sensitivity(spark: SparkSession, data_dir: str,
 def monthly_plan_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly minimum headcount per calendar year instead of pooled."""
     inp = Inputs(spark, data_dir)
-    years = inp.current_listed.select(F.year("business_date").alias("year")).distinct()
-    prof = mp.monthly_profile_by_year(_monthly_need(inp), inp.units, years)
+    need = _staged(spark, "monthly_plan_by_year", _monthly_need(inp))
+    # Every current listed check lies in a stay bucket and so in a need row:
+    # the years of the need rows are the years of the current listed checks.
+    years = need.select(F.year("business_date").alias("year"))
+    prof = mp.monthly_profile_by_year(need, inp.units, years)
     covered = cover(prof, MONTHLY, by=("year", "month"))
     return covered.select("year", "unit_id", "month", "role", "headcount")
 
@@ -459,7 +471,8 @@ def weekday_shift_summary(spark: SparkSession, data_dir: str, year: int = DEFAUL
 def weekly_plans_all_weeks(spark: SparkSession, data_dir: str, growth=None) -> DataFrame:
     """Weekly minimum headcount of every traded week in one job."""
     inp = Inputs(spark, data_dir)
-    return wp.all_weeks_headcount(inp.current, inp.units, growth, inp.params).select(
+    need = _staged(spark, "weekly_plans_all_weeks", wp.all_weeks_need(inp.current, inp.units, growth, inp.params))
+    return wp.all_weeks_headcount(need, inp.units, inp.params).select(
         "year", "iso_week", "unit_id", "role", "headcount"
     )
 
@@ -560,9 +573,7 @@ def trend_fitted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     The points are written once to the work folder, so the chain from the
     checks runs once although the points feed the fits and the fitted values.
     """
-    path = f"{run_dir(spark, 'trend_fitted_values')}/points"
-    _points(Inputs(spark, data_dir)).write.mode("overwrite").parquet(path)
-    points = spark.read.parquet(path)
+    points = _staged(spark, "trend_fitted_values", _points(Inputs(spark, data_dir)))
     return tr.fitted_values(points, tr.fits(points))
 
 

@@ -141,24 +141,27 @@ def write_weekly_plan(spark: SparkSession, current: DataFrame, units: DataFrame,
     return write_once(spark, shifts, root, lambda rows: weekly_outputs(rows, units).tables())
 
 
-def all_weeks_headcount(current: DataFrame, units: DataFrame, growth=None,
-                        params: PlanParams = DEFAULT) -> DataFrame:
-    """Weekly minimum headcount of every (calendar year, ISO week) with trade,
-    all weeks in one job: the week is a grouping key from the stay buckets on.
+def all_weeks_need(current: DataFrame, units: DataFrame, growth=None,
+                   params: PlanParams = DEFAULT) -> DataFrame:
+    """Weekly staff need of every (calendar year, ISO week) at once: the week
+    is a grouping key from the stay buckets on."""
+    g = decimal_lit(params.growth if growth is None else growth)
+    keys = ("year", "iso_week")
+    dated = current.withColumns({"year": F.year("business_date"), "iso_week": iso_week("business_date")})
+    return need_from_checks(dated, units, keys, g, params)
+
+
+def all_weeks_headcount(need: DataFrame, units: DataFrame, params: PlanParams = DEFAULT) -> DataFrame:
+    """Weekly minimum headcount of every traded week from ``all_weeks_need``.
 
     The traded weeks - at most 53 per calendar year, so bounded whatever the
     data size - are gathered by a scalar subquery into one array, and every
-    listed unit gets a row per traded week, zero where it did not trade.
+    listed unit gets a row per traded week, zero where it did not trade. Every
+    current listed check lies in a stay bucket and so in a need row, so the
+    need rows name exactly the traded weeks.
     """
-    g = decimal_lit(params.growth if growth is None else growth)
     keys = ("year", "iso_week")
-    dated = current.withColumns({"year": F.year("business_date"), "iso_week": iso_week("business_date")})
-    traded = (
-        dated.join(units.select("unit_id"), "unit_id", "left_semi")
-        .select(F.sort_array(F.collect_set(F.struct(*keys))))
-        .scalar()
-    )
-    need = need_from_checks(dated, units, keys, g, params)
+    traded = need.select(F.sort_array(F.collect_set(F.struct(*keys)))).scalar()
     frame = units.select("unit_id", "profile", F.inline(traded))
     prof = hourly_profile(need, frame, WEEKLY, keys=keys, params=params)
     covered = cover_shifts(demand_series(prof, WEEKLY, keys=keys, params=params), WEEKLY, params)
