@@ -23,6 +23,48 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.BY_NAME[name]).parquet(table_path(data_dir, name))
 
 
+def read_database_table(spark: SparkSession, url: str, table: str, name: str,
+                        partition_column: str | None = None, partitions: int | None = None,
+                        properties: dict[str, str] | None = None, quote: str = '"') -> DataFrame:
+    """Input table ``name`` read from database table ``table`` over JDBC and
+    cast to the declared schema (column names matched without regard to case).
+
+    With an integral ``partition_column`` (``check_id`` for checks) and
+    ``partitions``, the executors read the table as that many range queries in
+    parallel. The range bounds are the column's minimum and maximum, asked of
+    the database in one aggregate query, so every row falls in some range;
+    the first and last ranges are open-ended. ``quote`` quotes the column in
+    that query (ANSI double quotes; a backtick for MySQL). Without a partition
+    column the table is read by one query.
+    """
+    options = {"url": url, "dbtable": table, "preferTimestampNTZ": "true", "fetchsize": "10000",
+               **(properties or {})}
+    raw = spark.read.format("jdbc").options(**options).load()
+    by_lower = {c.lower(): c for c in raw.columns}
+    if partition_column and partitions and partitions > 1:
+        column = by_lower[partition_column.lower()]
+        quoted = f"{quote}{column}{quote}"
+        # One aggregate query run by the database; only two numbers come back.
+        lo, hi = (
+            spark.read.format("jdbc")
+            .options(**{k: v for k, v in options.items() if k != "dbtable"})
+            .option("query", f"SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}")
+            .load()
+            .first()
+        )
+        if lo is not None:
+            raw = (
+                spark.read.format("jdbc").options(**options)
+                .options(partitionColumn=column, lowerBound=str(lo), upperBound=str(int(hi) + 1),
+                         numPartitions=str(partitions))
+                .load()
+            )
+    return raw.select(*[
+        F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name)
+        for f in schemas.BY_NAME[name].fields
+    ])
+
+
 def scan_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed check rows, every version and copy included."""
     return read_table(spark, data_dir, "checks")
