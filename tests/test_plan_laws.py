@@ -112,3 +112,32 @@ def test_weekly_slack_matches_plan_rows_on_covering_shifts(spark, data):
     joined = week_rows.join(demand, ["unit_id", "hour"])
     want = joined.select(F.when(F.col("role") == "waiters", F.col("waiters")).otherwise(F.col("cooks")))
     assert _rows(joined, "demand") == _rows(want, "*")
+
+
+def test_planning_units_together_equals_one_at_a_time(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    current, units, _ = _inputs(spark, data)
+    together = mp.monthly_headcount(
+        mp.monthly_profile(mp.monthly_need(current, units), units, baseline=False))
+    alone = None
+    for row in units.select("unit_id").collect():
+        one = units.where(F.col("unit_id") == row.unit_id)
+        plan = mp.monthly_headcount(mp.monthly_profile(mp.monthly_need(current, one), one, baseline=False))
+        alone = plan if alone is None else alone.unionByName(plan)
+    cols = ("unit_id", "month", "role", "headcount")
+    assert _rows(together, *cols) == _rows(alone, *cols)
+
+
+def test_row_order_and_partitioning_do_not_change_the_plan(spark, data_root):
+    data = f"{data_root}/odd"
+    checks = tb.scan_checks(spark, data)
+    units = tb.load_units(spark, data)
+
+    def plan(c):
+        current = ck.current_versions(c)
+        return _rows(mp.monthly_headcount(mp.monthly_profile(mp.monthly_need(current, units), units,
+                                                             baseline=False)), "*")
+
+    base = plan(checks)
+    assert plan(checks.repartition(1)) == base
+    assert plan(checks.repartition(13, "net_sales").sortWithinPartitions(F.rand(7))) == base
