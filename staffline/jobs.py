@@ -49,6 +49,16 @@ class Inputs:
     def current(self) -> DataFrame:
         return ck.current_versions(self.checks)
 
+    @property
+    def facts(self) -> DataFrame:
+        """Stay facts of every current check, chosen by a narrow hash
+        aggregation; the input of the demand chain."""
+        return ck.current_facts(self.checks, self.params)
+
+    def facts_week(self, year: int, week: int) -> DataFrame:
+        """Stay facts of the current checks of one ISO week of one year."""
+        return ck.current_facts_in_week(self.checks, year, week, self.params)
+
     def current_week(self, year: int, week: int) -> DataFrame:
         """Current checks of one ISO week of one calendar year, with only the
         versions of that week's checks shuffled to choose them."""
@@ -153,7 +163,7 @@ def monthly_sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 # ---------------------------------------------------------------- demand chain
 
 def _buckets(inp: Inputs) -> DataFrame:
-    return dm.sales_by_stay(inp.current).join(inp.units.select("unit_id", "profile"), "unit_id")
+    return dm.sales_by_stay(inp.facts).join(inp.units.select("unit_id", "profile"), "unit_id")
 
 
 def sales_by_stay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +185,7 @@ def stay_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _monthly_need(inp: Inputs) -> DataFrame:
-    return mp.monthly_need(inp.current, inp.units, inp.params)
+    return mp.monthly_need(inp.facts, inp.units, inp.params)
 
 
 def hourly_staff_need(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,14 +259,14 @@ def approx_min_headcount_monthly(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _monthly_plan(inp: Inputs) -> mp.MonthlyPlan:
-    return mp.plan_monthly(inp.current, inp.units, inp.labels, inp.params)
+    return mp.plan_monthly(inp.facts, inp.units, inp.labels, inp.params)
 
 
 def plan_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly shift plan; the plan and both summaries are written as
     tables and the written plan is returned."""
     inp = Inputs(spark, data_dir)
-    paths = mp.write_monthly_plan(spark, inp.current, inp.units, inp.labels,
+    paths = mp.write_monthly_plan(spark, inp.facts, inp.units, inp.labels,
                                   run_dir(spark, "plan_monthly"), inp.params)
     return spark.read.parquet(paths["plan"])
 
@@ -344,7 +354,7 @@ def unit_floor_guests(spark: SparkSession, data_dir: str, growth=None) -> DataFr
 
 
 def _weekly_need(inp: Inputs, year: int, week: int, growth) -> DataFrame:
-    return wp.weekly_need(inp.current_week(year, week), inp.units, year, week, growth, inp.params)
+    return wp.weekly_need(inp.facts_week(year, week), inp.units, year, week, growth, inp.params)
 
 
 def weekly_staff_need(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
@@ -392,7 +402,7 @@ def weekday_profile(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan
 
 
 def _weekly_covered(inp: Inputs, year: int, week: int, growth) -> DataFrame:
-    return wp.covered_week(inp.current_week(year, week), inp.units, year, week, growth, inp.params)
+    return wp.covered_week(inp.facts_week(year, week), inp.units, year, week, growth, inp.params)
 
 
 def demand_series_weekly(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
@@ -429,7 +439,7 @@ def weekly_plan_slack(spark: SparkSession, data_dir: str, year: int = DEFAULT.pl
 def _weekly_plan(inp: Inputs, year=None, week=None, growth=None) -> wp.WeeklyPlan:
     year = inp.params.plan_year if year is None else year
     week = inp.params.plan_week if week is None else week
-    return wp.plan_weekly(inp.current_week(year, week), inp.units, inp.labels, year, week, growth, inp.params)
+    return wp.plan_weekly(inp.facts_week(year, week), inp.units, inp.labels, year, week, growth, inp.params)
 
 
 def plan_weekly(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
@@ -437,7 +447,7 @@ def plan_weekly(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_yea
     """The weekly shift plan; plan, weekday plan and summaries are written as
     tables and the written weekly plan is returned."""
     inp = Inputs(spark, data_dir)
-    paths = wp.write_weekly_plan(spark, inp.current_week(year, week), inp.units, inp.labels,
+    paths = wp.write_weekly_plan(spark, inp.facts_week(year, week), inp.units, inp.labels,
                                  run_dir(spark, "plan_weekly"), year, week, growth, inp.params)
     return spark.read.parquet(paths["plan"])
 
@@ -471,7 +481,7 @@ def weekday_shift_summary(spark: SparkSession, data_dir: str, year: int = DEFAUL
 def weekly_plans_all_weeks(spark: SparkSession, data_dir: str, growth=None) -> DataFrame:
     """Weekly minimum headcount of every traded week in one job."""
     inp = Inputs(spark, data_dir)
-    need = _staged(spark, "weekly_plans_all_weeks", wp.all_weeks_need(inp.current, inp.units, growth, inp.params))
+    need = _staged(spark, "weekly_plans_all_weeks", wp.all_weeks_need(inp.facts, inp.units, growth, inp.params))
     return wp.all_weeks_headcount(need, inp.units, inp.params).select(
         "year", "iso_week", "unit_id", "role", "headcount"
     )
@@ -481,7 +491,7 @@ def growth_scenarios(spark: SparkSession, data_dir: str,
                      growths=("0.8", "0.9", "1", "1.1", "1.2", "1.5")) -> DataFrame:
     """Weekly minimum headcount under several sales growth factors."""
     inp = Inputs(spark, data_dir)
-    week = inp.current_week(inp.params.plan_year, inp.params.plan_week)
+    week = inp.facts_week(inp.params.plan_year, inp.params.plan_week)
     return wp.growth_headcount(week, inp.units, growths, params=inp.params).select(
         "growth", "unit_id", "role", "headcount"
     )
@@ -527,7 +537,7 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the weekly, weekday and monthly reports and reports what was written."""
     inp = Inputs(spark, data_dir)
     root = run_dir(spark, "export_reports")
-    week = inp.current_week(inp.params.plan_year, inp.params.plan_week)
+    week = inp.facts_week(inp.params.plan_year, inp.params.plan_week)
     paths = wp.write_weekly_plan(spark, week, inp.units, inp.labels, f"{root}/_weekly_plan",
                                  params=inp.params)
     reports = {

@@ -38,6 +38,36 @@ def current_versions(checks: DataFrame) -> DataFrame:
     )
 
 
+# What the stay buckets read of a check: all fixed-width values.
+STAY_FACTS = ["unit_id", "business_date", "open_hour", "close_hour", "net_sales", "dine_in"]
+
+
+def stay_facts(rows: DataFrame, params: PlanParams = DEFAULT) -> DataFrame:
+    """Adds the clock hours and the dine-in flag to check rows; rows that
+    already carry them (from ``current_facts``) pass through unchanged."""
+    if {"open_hour", "close_hour", "dine_in"} <= set(rows.columns):
+        return rows
+    return rows.withColumns({
+        "open_hour": clock_hour("opened_at"),
+        "close_hour": clock_hour("closed_at"),
+        "dine_in": is_dine_in(params),
+    })
+
+
+def current_facts(checks: DataFrame, params: PlanParams = DEFAULT) -> DataFrame:
+    """The stay facts of the current version of every check, one row per
+    check_id: the same rows as the facts of ``current_versions``.
+
+    One aggregation on check_id takes each fact from the version with the
+    greatest loaded_at (``max_by``); versions equal in loaded_at are copies, so
+    ties give equal values. The facts are fixed-width, so Spark aggregates in a
+    hash map and combines copies map-side, with no sort of the check rows, and
+    the shuffle carries six narrow columns instead of whole checks.
+    """
+    facts = stay_facts(checks, params)
+    return facts.groupBy("check_id").agg(*[F.max_by(c, "loaded_at").alias(c) for c in STAY_FACTS])
+
+
 def versions_dated(checks: DataFrame, start, end) -> DataFrame:
     """Every version of the checks that have at least one version with a
     business date from ``start`` to ``end``.
@@ -64,6 +94,17 @@ def current_in_week(checks: DataFrame, year: int, week: int) -> DataFrame:
     return in_week(current_versions(versions_dated(checks, *rng)), year, week)
 
 
+def current_facts_in_week(checks: DataFrame, year: int, week: int,
+                          params: PlanParams = DEFAULT) -> DataFrame:
+    """``current_facts`` of the checks whose current business date lies in ISO
+    week ``week`` of calendar year ``year``, choosing among the week's checks'
+    versions only (see ``versions_dated``)."""
+    rng = week_date_range(year, week)
+    if rng is None:
+        return current_facts(checks.where(F.lit(False)), params)
+    return in_week(current_facts(versions_dated(checks, *rng), params), year, week)
+
+
 def listed(checks: DataFrame, units: DataFrame) -> DataFrame:
     """Checks of restaurants on the planning list (a left semi join, which
     Spark broadcasts while the unit list is below its broadcast threshold)."""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from staffline.functions.calendar import clock_hour
 from staffline.functions.money import ceil_div
+from staffline.operators.checks import stay_facts
 from staffline.functions.staff import (
     cooks_for, is_dine_in, people_present, spend, stay_rate, waiters_for,
 )
@@ -28,23 +29,19 @@ BUCKET = ["unit_id", "business_date", "open_hour", "close_hour"]
 def sales_by_stay(current: DataFrame, keys=(), params: PlanParams = DEFAULT) -> DataFrame:
     """All and dine-in sales per unit, business date, opening and closing hour.
 
-    A null hour is its own bucket. floor_sales is null when the bucket has no
-    dine-in sales. The aggregation is combined map-side, so a restaurant with a
+    ``current`` holds current check rows, or their facts from
+    ``checks.current_facts``. A null hour is its own bucket. floor_sales is
+    null when the bucket has no dine-in sales. The aggregation is combined map-side, so a restaurant with a
     large share of the checks sends at most one partial row per bucket from
     each task.
     """
-    dine_in = is_dine_in(params)
     return (
-        current.select(
-            *keys, "unit_id", "business_date",
-            clock_hour("opened_at").alias("open_hour"),
-            clock_hour("closed_at").alias("close_hour"),
-            "net_sales", dine_in.alias("_dine_in"),
-        )
+        stay_facts(current, params)
+        .select(*keys, *BUCKET, "net_sales", "dine_in")
         .groupBy(*keys, *BUCKET)
         .agg(
             F.sum("net_sales").alias("sales"),
-            F.sum(F.when(F.col("_dine_in"), F.col("net_sales"))).alias("floor_sales"),
+            F.sum(F.when(F.col("dine_in"), F.col("net_sales"))).alias("floor_sales"),
         )
     )
 

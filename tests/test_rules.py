@@ -89,3 +89,14 @@ def test_channel(spark, table, tip, expected):
     day = dt.date(2019, 5, 1)
     df = checks_df(spark, [(1, 1, day, "10:00", "11:00", table, tip, 100)])
     assert ck.with_channel(df).collect()[0].channel == expected
+
+
+def test_current_facts_are_the_facts_of_the_current_versions(spark, data_root):
+    from staffline.sources import tables as tb
+
+    checks = tb.scan_checks(spark, f"{data_root}/odd")
+    cols = ["check_id", *ck.STAY_FACTS]
+    by_hash = ck.current_facts(checks).select(*cols).collect()
+    by_window = ck.stay_facts(ck.current_versions(checks)).select(*cols).collect()
+    assert sorted(map(tuple, by_hash), key=repr) == sorted(map(tuple, by_window), key=repr)
+    assert len(by_hash) == checks.select("check_id").distinct().count()
