@@ -538,11 +538,12 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     root = run_dir(spark, "export_reports")
     week = inp.facts_week(inp.params.plan_year, inp.params.plan_week)
-    paths = wp.write_weekly_plan(spark, week, inp.units, inp.labels, f"{root}/_weekly_plan",
-                                 params=inp.params)
+    # Both weekly reports read the same shift rows: written once, read twice.
+    shifts = _staged(spark, "export_reports", wp.weekly_shifts(week, inp.units, inp.labels, params=inp.params))
+    weekly = wp.weekly_outputs(shifts, inp.units)
     reports = {
-        "weekly": rp.shift_report(spark.read.parquet(paths["unit_summary"]), inp.units),
-        "weekday": rp.shift_report(spark.read.parquet(paths["weekday_summary"]), inp.units, by=("weekday",)),
+        "weekly": rp.shift_report(weekly.unit_summary, inp.units),
+        "weekday": rp.shift_report(weekly.weekday_summary, inp.units, by=("weekday",)),
         "monthly": _monthly_report(inp),
     }
     return sinks.write_reports(spark, reports, root)
