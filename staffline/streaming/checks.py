@@ -8,9 +8,9 @@ micro-batch writes under its own batch label with partition overwrite:
 * ``current_checks_stream`` upserts each batch into the check version store
   (see ``staffline.sources.ingest``);
 * ``check_changes`` turns the stream into signed changes: a per-check state
-  keeps the current version, and a newer version emits the old version with
-  sign -1 and the new one with sign +1. A version older than the stored one
-  changes nothing, so late rows never undo newer ones;
+  keeps the stay facts of the current version, and a newer version emits the
+  old facts with sign -1 and the new ones with sign +1. A version older than
+  the stored one changes nothing, so late rows never undo newer ones;
 * ``stream_deltas`` sums the signed changes of each batch into per-key deltas
   of any aggregate, and ``read_totals`` adds the deltas up. Sums, counts and
   counts of non-null values are kept, so a total is null again when its last
@@ -28,16 +28,23 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from staffline.functions.calendar import clock_hour
-from staffline.functions.staff import is_dine_in
-from staffline.operators.checks import CHECK_COLUMNS
+from staffline.operators.checks import STAY_FACTS, stay_facts
 from staffline.sources import schemas
 from staffline.sources.ingest import BATCH, append_batch
 
 SIGN = "sign"
-CHANGE_SCHEMA = T.StructType([*schemas.CHECKS.fields, T.StructField(SIGN, T.IntegerType())])
-STATE_SCHEMA = T.StructType([f for f in schemas.CHECKS.fields if f.name != "check_id"])
-STATE_COLUMNS = [f.name for f in STATE_SCHEMA.fields]
+# What the change tracker keeps per check: the stay facts and the version time,
+# all fixed-width, so the state stays small however many checks there are.
+TRACKED = [*STAY_FACTS, "loaded_at"]
+_FACT_TYPES = {
+    "unit_id": T.LongType(), "business_date": T.DateType(), "open_hour": T.IntegerType(),
+    "close_hour": T.IntegerType(), "net_sales": schemas.MONEY, "dine_in": T.BooleanType(),
+    "loaded_at": T.TimestampNTZType(),
+}
+STATE_SCHEMA = T.StructType([T.StructField(c, _FACT_TYPES[c]) for c in TRACKED])
+CHANGE_SCHEMA = T.StructType([
+    T.StructField("check_id", T.LongType()), *STATE_SCHEMA.fields, T.StructField(SIGN, T.IntegerType()),
+])
 
 
 def check_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -65,9 +72,14 @@ def current_checks_stream(stream: DataFrame, store: str, progress: str,
     return _run(stream.writeStream.foreachBatch(upsert), progress, available_now)
 
 
-def _value(v):
+def _value(v, dtype):
+    """A pandas cell as the Python value of its Spark type (null-safe)."""
     if v is None or (not isinstance(v, str) and pd.isna(v)):
         return None
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
+        return int(v)
+    if isinstance(dtype, T.BooleanType):
+        return bool(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
     return v
@@ -80,22 +92,25 @@ def _track_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
     rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
     # Versions equal in loaded_at are copies, so any row with the greatest one will do.
     newest = rows.loc[rows["loaded_at"].idxmax()]
-    new_values = [_value(newest[c]) for c in STATE_COLUMNS]
+    new_values = [_value(newest[f.name], f.dataType) for f in STATE_SCHEMA.fields]
     out = []
     if state.exists:
         old_values = list(state.get)
         if newest["loaded_at"] <= pd.Timestamp(old_values[-1]):
             return
-        out.append([key[0], *old_values, -1])
-    out.append([key[0], *new_values, 1])
+        out.append([int(key[0]), *old_values, -1])
+    out.append([int(key[0]), *new_values, 1])
     state.update(tuple(new_values))
-    yield pd.DataFrame(out, columns=[*CHECK_COLUMNS, SIGN])
+    yield pd.DataFrame(out, columns=[f.name for f in CHANGE_SCHEMA.fields])
 
 
 def check_changes(stream: DataFrame) -> DataFrame:
     """Signed check versions: +1 for each version that becomes current, -1 for
-    the version it replaces. State holds one row per check."""
-    return stream.select(*CHECK_COLUMNS).groupBy("check_id").applyInPandasWithState(
+    the version it replaces, as stay facts. The facts are computed in the JVM
+    before the Python step, which sees and keeps only fixed-width values; state
+    holds one row per check."""
+    facts = stay_facts(stream).select("check_id", *TRACKED)
+    return facts.groupBy("check_id").applyInPandasWithState(
         _track_versions, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
@@ -103,7 +118,7 @@ def check_changes(stream: DataFrame) -> DataFrame:
 def signed_day_totals(changes: DataFrame) -> DataFrame:
     """Per-batch deltas of the daily trading totals from signed changes."""
     sign = F.col(SIGN)
-    dine = is_dine_in()
+    dine = F.col("dine_in")
     has_sales = F.col("net_sales").isNotNull()
     return changes.groupBy("unit_id", "business_date").agg(
         F.sum(sign).alias("checks"),
@@ -118,12 +133,9 @@ def signed_day_totals(changes: DataFrame) -> DataFrame:
 def signed_stay_sales(changes: DataFrame) -> DataFrame:
     """Per-batch deltas of the stay-bucket sales from signed changes."""
     sign = F.col(SIGN)
-    dine = is_dine_in()
+    dine = F.col("dine_in")
     has_sales = F.col("net_sales").isNotNull()
-    return changes.groupBy(
-        "unit_id", "business_date",
-        clock_hour("opened_at").alias("open_hour"), clock_hour("closed_at").alias("close_hour"),
-    ).agg(
+    return changes.groupBy("unit_id", "business_date", "open_hour", "close_hour").agg(
         F.sum(sign).alias("checks"),
         F.sum(F.col("net_sales") * sign).alias("sales"),
         F.sum(F.when(has_sales, sign).otherwise(0)).alias("sales_n"),
