@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staffline.operators.checks import listed
+from staffline.operators.checks import current_facts, listed
 from staffline.params import DEFAULT, ROLES, PlanParams
 from staffline.plans.monthly import monthly_headcount, monthly_need, monthly_profile
-from staffline.sources.ingest import BATCH, append_batch, read_current, read_versions
+from staffline.sources.ingest import BATCH, append_batch, read_versions
 
 
 def plan_path(root: str) -> str:
@@ -37,13 +37,15 @@ def replan_batch(spark: SparkSession, batch: DataFrame, label: str, root: str, u
     """Upserts one batch of checks and replans the units it touches."""
     store = store_path(root)
     append_batch(batch, store, label)
+    versions = read_versions(spark, store).drop(BATCH)
     touched_checks = batch.select("check_id").distinct()
-    touched_units = (
-        read_versions(spark, store).join(touched_checks, "check_id", "left_semi")
-        .select("unit_id").distinct()
-    )
+    touched_units = versions.join(touched_checks, "check_id", "left_semi").select("unit_id").distinct()
     plan_units = listed(units, touched_units)
-    current = read_current(spark, store).join(touched_units, "unit_id", "left_semi")
+    # Only the versions of checks that ever belonged to a touched unit are
+    # shuffled to choose current versions, not the whole store.
+    ever_touched = versions.join(touched_units, "unit_id", "left_semi").select("check_id")
+    current = current_facts(versions.join(ever_touched, "check_id", "left_semi"), params)
+    current = current.join(touched_units, "unit_id", "left_semi")
     need = monthly_need(current, plan_units, params)
     headcount = monthly_headcount(monthly_profile(need, plan_units, baseline=False, params=params))
     (
