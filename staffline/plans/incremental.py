@@ -14,7 +14,7 @@ within batches gives the same stored plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -75,9 +75,10 @@ def stored_plan(spark: SparkSession, root: str, units: DataFrame) -> DataFrame:
     """The stored monthly plan: each unit's rows from the latest batch that
     planned it, and zeros for listed units never planned."""
     rows = spark.read.parquet(plan_path(root))
-    latest = rows.withColumn(
-        "_last", F.max(BATCH).over(Window.partitionBy("unit_id"))
-    ).where(F.col(BATCH) == F.col("_last"))
+    # The latest batch per unit by an aggregation that combines map-side: a unit
+    # replanned by many batches never gathers its stored rows in one task.
+    last = rows.groupBy("unit_id").agg(F.max(BATCH).alias(BATCH))
+    latest = rows.join(last, ["unit_id", BATCH])
     frame = units.select(
         "unit_id",
         F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"),
