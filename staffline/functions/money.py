@@ -34,8 +34,3 @@ def ceil_div(num, den) -> Column:
     quotient = F.call_function("div", num, den)
     remainder = num % den
     return (quotient + F.when(remainder > 0, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
-
-
-def ceil_decimal(x) -> Column:
-    """Exact ceiling of a decimal value as bigint."""
-    return ceil_div(x, 1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from staffline.functions.money import ceil_div
 from staffline.functions.quantile import ceil_approx_quantile, ceil_quantile
-from staffline.params import CAFE, COOKS, DEFAULT, MONTHLY, STANDARD, WAITERS, PlanParams
+from staffline.params import CAFE, COOKS, DEFAULT, STANDARD, WAITERS, PlanParams
 
 
 def service_bound(horizon: str, which: str, profile_col="profile", params: PlanParams = DEFAULT) -> Column:

@@ -47,13 +47,3 @@ def write_reports(spark: SparkSession, reports: dict[str, DataFrame], root: str)
         )
         out = back if out is None else out.unionByName(back)
     return out
-
-
-def write_tables(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
-    """Writes result tables as Parquet under ``root/<name>``, replacing them."""
-    paths = {}
-    for name, df in tables.items():
-        path = f"{root.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
-    return paths

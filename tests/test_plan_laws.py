@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staffline import jobs
-from staffline.params import DEFAULT, MONTHLY, WEEKLY
+from staffline.params import MONTHLY, WEEKLY
 from staffline.plans import monthly as mp
 from staffline.plans import weekly as wp
 from staffline.plans.common import cover, min_headcount
