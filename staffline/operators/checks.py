@@ -134,6 +134,11 @@ def with_calendar(checks: DataFrame) -> DataFrame:
     )
 
 
+def with_channel(checks: DataFrame, params: PlanParams = DEFAULT) -> DataFrame:
+    """Adds ``channel``: 'dine_in' or 'takeaway' from the table and the tip."""
+    return checks.withColumn("channel", channel(params))
+
+
 def in_week(checks: DataFrame, year: int, week: int) -> DataFrame:
     """Checks whose business date has ISO week ``week`` and calendar year
     ``year``. A plain date range is added so the predicate reaches the scan."""
