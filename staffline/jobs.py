@@ -9,9 +9,10 @@ progress do so under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staffline.functions.calendar import weekday_name
 from staffline.functions.money import decimal_lit
 from staffline.functions.staff import channel
 from staffline.operators import checks as ck
@@ -318,6 +319,37 @@ def shift_plan_slack(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def occupancy_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean people present, waiters and cooks per listed unit, weekday and
+    hour over all occupancy rows: the typical week planners hold a profile
+    against. ``rows`` counts the occupancy rows behind each mean; cooks are
+    averaged over rows where they are known."""
+    need = _monthly_need(Inputs(spark, data_dir))
+    return (
+        need.groupBy("unit_id", weekday_name("business_date").alias("weekday"), "hour")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg("people").alias("mean_people"),
+            F.avg("waiters").alias("mean_waiters"),
+            F.avg("cooks").alias("mean_cooks"),
+        )
+    )
+
+
+def plan_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of the monthly minimum headcount from the previous month per
+    listed unit and role: months 2-12 against 1-11, so plans that swing stand
+    out. The window holds the 12 months of one unit and role."""
+    heads = min_headcount(_monthly_covered(Inputs(spark, data_dir)), by=("month",))
+    previous = F.lag("headcount").over(Window.partitionBy("unit_id", "role").orderBy("month"))
+    return (
+        heads.withColumn("previous", previous)
+        .where(F.col("previous").isNotNull())
+        .select("unit_id", "role", "month", "headcount", "previous",
+                (F.col("headcount") - F.col("previous")).alias("change"))
+    )
+
+
 # ---------------------------------------------------------------- weekly
 
 def _growth(growth) -> F.Column:

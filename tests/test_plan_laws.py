@@ -1,6 +1,7 @@
 """Laws of the plans, summaries and reports, whose shift split is open: the
 totals, the coverage of every service hour and the written outputs."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,3 +142,30 @@ def test_row_order_and_partitioning_do_not_change_the_plan(spark, data_root):
     base = plan(checks)
     assert plan(checks.repartition(1)) == base
     assert plan(checks.repartition(13, "net_sales").sortWithinPartitions(F.rand(7))) == base
+
+
+def test_occupancy_heatmap_against_pandas(spark, data):
+    need = jobs.hourly_staff_need(spark, data).toPandas()
+    need["weekday"] = [d.strftime("%A") for d in need["business_date"]]
+    need["hour"] = need["hour"].astype("Int64")
+    groups = need.groupby(["unit_id", "weekday", "hour"], dropna=False)
+    want = {}
+    for (unit, day, hour), g in groups:
+        cooks = g["cooks"].dropna().astype(float)
+        want[(unit, day, None if pd.isna(hour) else int(hour))] = (
+            len(g), round(g["people"].astype(float).mean(), 6), round(g["waiters"].astype(float).mean(), 6),
+            round(cooks.mean(), 6) if len(cooks) else None)
+    got = {(r.unit_id, r.weekday, r.hour): (r.rows, round(r.mean_people, 6), round(r.mean_waiters, 6),
+                                            None if r.mean_cooks is None else round(r.mean_cooks, 6))
+           for r in jobs.occupancy_heatmap(spark, data).collect()}
+    assert got == want
+
+
+def test_plan_stability_against_consecutive_months(spark, data):
+    heads = {(r.unit_id, r.role, r.month): r.headcount
+             for r in jobs.min_headcount_monthly(spark, data).collect()}
+    want = {(u, role, m): (h, heads[(u, role, m - 1)], h - heads[(u, role, m - 1)])
+            for (u, role, m), h in heads.items() if m > 1}
+    got = {(r.unit_id, r.role, r.month): (r.headcount, r.previous, r.change)
+           for r in jobs.plan_stability(spark, data).collect()}
+    assert got == want
