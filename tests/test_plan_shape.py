@@ -15,6 +15,7 @@ BATCH_JOBS = [
     jobs.weekly_plan_slack, jobs.growth_scenarios, jobs.check_quality_report, jobs.duplicate_checks,
     jobs.late_checks, jobs.unit_day_totals, jobs.monthly_sales_reconciliation, jobs.unit_floor_guests,
     jobs.role_summary_monthly, jobs.unit_shift_summary_weekly, jobs.trend_linear,
+    jobs.occupancy_heatmap, jobs.plan_stability,
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
