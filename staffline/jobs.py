@@ -152,13 +152,14 @@ def late_checks(spark: SparkSession, data_dir: str, days: int = 3) -> DataFrame:
 
 def unit_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trading summary per listed restaurant."""
-    return ck.day_totals(Inputs(spark, data_dir).current_listed)
+    inp = Inputs(spark, data_dir)
+    return ck.day_totals(ck.listed(inp.facts, inp.units))
 
 
 def monthly_sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly ledger against the monthly sums of the checks."""
     inp = Inputs(spark, data_dir)
-    return ck.sales_reconciliation(inp.ledger, ck.day_totals(inp.current_listed), inp.units)
+    return ck.sales_reconciliation(inp.ledger, ck.day_totals(ck.listed(inp.facts, inp.units)), inp.units)
 
 
 # ---------------------------------------------------------------- demand chain

@@ -236,10 +236,11 @@ def late_checks(current: DataFrame, days: int = 3) -> DataFrame:
 
 def day_totals(current: DataFrame, params: PlanParams = DEFAULT) -> DataFrame:
     """Daily trading summary per restaurant: checks, dine-in checks, sales,
-    dine-in sales and dine-in share."""
-    dine_in = is_dine_in(params)
+    dine-in sales and dine-in share. ``current`` holds current check rows or
+    their facts from ``current_facts``."""
+    dine_in = F.col("dine_in")
     return (
-        current.groupBy("unit_id", "business_date")
+        stay_facts(current, params).groupBy("unit_id", "business_date")
         .agg(
             F.count(F.lit(1)).alias("checks"),
             F.count(F.when(dine_in, F.lit(1))).alias("dine_in_checks"),
