@@ -147,7 +147,7 @@ def duplicate_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_checks(spark: SparkSession, data_dir: str, days: int = 3) -> DataFrame:
     """Late-landing current checks per restaurant and month."""
-    return ck.late_checks(Inputs(spark, data_dir).current, days)
+    return ck.late_checks(Inputs(spark, data_dir).facts, days)
 
 
 def unit_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,8 +55,8 @@ def stay_facts(rows: DataFrame, params: PlanParams = DEFAULT) -> DataFrame:
 
 
 def current_facts(checks: DataFrame, params: PlanParams = DEFAULT) -> DataFrame:
-    """The stay facts of the current version of every check, one row per
-    check_id: the same rows as the facts of ``current_versions``.
+    """The stay facts and ``loaded_at`` of the current version of every check,
+    one row per check_id: the same rows as the facts of ``current_versions``.
 
     One aggregation on check_id takes each fact from the version with the
     greatest loaded_at (``max_by``); versions equal in loaded_at are copies, so
@@ -65,7 +65,10 @@ def current_facts(checks: DataFrame, params: PlanParams = DEFAULT) -> DataFrame:
     the shuffle carries six narrow columns instead of whole checks.
     """
     facts = stay_facts(checks, params)
-    return facts.groupBy("check_id").agg(*[F.max_by(c, "loaded_at").alias(c) for c in STAY_FACTS])
+    return facts.groupBy("check_id").agg(
+        *[F.max_by(c, "loaded_at").alias(c) for c in STAY_FACTS],
+        F.max("loaded_at").alias("loaded_at"),
+    )
 
 
 def versions_dated(checks: DataFrame, start, end) -> DataFrame:
