@@ -69,12 +69,9 @@ def drop_shared_lines(
     keys = staged(_line_keys(rows, min_chars).withColumn("hash", F.xxhash64("key")), "line-keys")
     repeated = seen_filter(keys, "hash", filter_bits(keys.count()), times=2)
     suspects = staged(keys.where(in_filter(keys, "hash", repeated)).select("key", "id"), "repeated-lines")
-    shared = (
-        suspects.distinct()
-        .groupBy("key")
-        .agg(F.count("*").alias("documents"), F.max("id").alias("keeper"))
-        .where(F.col("documents") >= min_documents)
-    )
+    shared = suspects.distinct().groupBy("key").agg(F.count("*").alias("documents"), F.max("id").alias("keeper"))
+    # Written, so that the join below can split a line that a third of all rows hold.
+    shared = staged(shared.where(F.col("documents") >= min_documents), "shared-lines")
     dropped = (
         suspects.join(shared, "key").where("id < keeper").groupBy("id").agg(F.collect_set("key").alias("drop"))
     )
