@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline.llm.bloom import filter_bits, has, seen_filter
+from staffline.llm.hashing import WordHashes
 from staffline.llm.tables import staged
 
 #: ASCII letters and digits and all bytes of non-ASCII characters are word bytes.
@@ -27,18 +27,6 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PRINTS = "array<struct<at:long,size:int,whole:boolean,hash:long,before:int,words:string>>"
 
 
-class _WordHashes(dict):
-    """The hash of each word, kept for words that come again."""
-
-    MOST = 1 << 20
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.MOST:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
 def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_WORD_BYTES).split()
 
@@ -78,10 +66,10 @@ def _item_prints(items: DataFrame, window: int, gram: int) -> DataFrame:
 
     @F.pandas_udf(_PRINTS)
     def prints(texts: pd.Series) -> pd.Series:
-        hashes, out = _WordHashes(), []
+        hashes, out = WordHashes(), []
         for text in texts:
             words = split_words(text)
-            hashed = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+            hashed = hashes.of(words)
             if 0 < len(words) < window:
                 grams = _grams(hashed, len(words), whole=True)
                 out.append(_prints(words, np.zeros(1, np.int64), grams, len(words), len(words)))
@@ -120,10 +108,10 @@ def find_leaks(
 
     @F.pandas_udf(f"n_words long, prints {_PRINTS}")
     def scan(texts: pd.Series) -> pd.DataFrame:
-        hashes, counts, out = _WordHashes(), [], []
+        hashes, counts, out = WordHashes(), [], []
         for text in texts:
             words = split_words(text)
-            hashed = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+            hashed = hashes.of(words)
             grams = _grams(hashed, gram)
             at = _winnow(grams, window - gram + 1)
             found = _prints(words, at[has(shared.value, grams[at])], grams, gram, window)

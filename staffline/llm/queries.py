@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffline.llm.katz import score_texts
 from staffline.llm.labels import fold
 from staffline.llm.leaks import find_leaks
 from staffline.llm.lines import drop_shared_lines
@@ -105,6 +106,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _scored(docs, held_out, toxicity(model, F.col("text")))
 
 
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is, learned from six sevenths of the documents."""
+    scores = score_texts(read(spark, folder, "documents"), "doc_id", "text", fold("doc_id", 7) == 2)
+    return scores.withColumnRenamed("id", "doc_id")
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that stand in a passage of a benchmark item."""
     leaks = find_leaks(
