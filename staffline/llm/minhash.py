@@ -46,7 +46,7 @@ def with_fingerprint(docs: DataFrame, text_col: str, name: str) -> DataFrame:
     shingle = lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(SHINGLE_WORDS)])
     shingles = F.transform(F.sequence(F.lit(0), F.greatest(count - SHINGLE_WORDS, F.lit(0))), shingle)
     docs = docs.withColumn(h, F.transform(words(ascii_lower(F.col(text_col))), lambda w: F.xxhash64(w)))
-    docs = docs.withColumn(h, F.when(count > 0, F.array_sort(shingles)))
+    docs = docs.withColumn(h, F.when(count > 0, F.sort_array(shingles)))
     first = lambda x, i: (i == 0) | (_bin(x) != _bin(F.get(h, i - 1)))
     docs = docs.withColumn(low, F.filter(h, first)).drop(h)
     docs = docs.withColumn(f"{name}_map", F.map_from_arrays(F.transform(low, _bin), low))
