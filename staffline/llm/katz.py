@@ -111,8 +111,8 @@ def _word_list(words: DataFrame, total: int, most_words: int, slice_tokens: int,
         if (listed := listed + sizes[count]) > most_words:
             break
         least = count
-    found = words.where(F.col("count") >= least).toPandas()
-    hashes, counts = found["word"].to_numpy(np.int64).view(np.uint64), found["count"].to_numpy(np.int64)
+    found = words.where(F.col("count") >= least).select("word", "count").toArrow()
+    hashes, counts = found["word"].to_numpy().view(np.uint64), found["count"].to_numpy()
     order = np.argsort(hashes)
     hashes, counts = hashes[order], counts[order]
     shares = discounts(sizes)[np.minimum(counts, DISCOUNTED + 1)] * counts / max(1, total)
