@@ -9,6 +9,8 @@ bin is stored; likeness corrects for bytes that agree by chance.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,22 +19,29 @@ from staffline.llm.text import ascii_lower, words
 BIN_BITS = 7
 BINS = 1 << BIN_BITS
 SHINGLE_WORDS = 5
+FIRST_STEPS = 6
 
 
 def _bin(value: Column) -> Column:
     return F.shiftrightunsigned(value, 64 - BIN_BITS).cast("int")
 
 
-def _borrowed(filled: Column, empty: Column) -> Column:
+def _borrowed(by_bin: Column, filled: Column, empty: Column) -> Column:
     """The smallest hash of the filled bin that comes first in the order of bin
-    ``empty``. An odd factor and an offset give each bin its own order."""
-    draw = F.xxhash64(empty)
-    factor, offset = draw.bitwiseAND(63).cast("int") * 2 + 1, F.shiftright(draw, 8).bitwiseAND(BINS - 1).cast("int")
-    ranked = F.transform(
-        filled,
-        lambda x: F.struct((_bin(x) * factor + offset).bitwiseAND(BINS - 1).alias("rank"), x.alias("value")),
-    )
-    return F.array_min(ranked)["value"]
+    ``empty``. The order visits bin (factor * step + offset) mod BINS at each step.
+
+    The first steps are looked up one by one, which nearly always suffices. Else the
+    step of every filled bin is computed and the earliest one taken."""
+    draw = random.Random(1)
+    factors = [2 * draw.randrange(BINS // 2) + 1 for _ in range(BINS)]
+    offsets = [draw.randrange(BINS) for _ in range(BINS)]
+    of = lambda numbers: F.get(F.array(*map(F.lit, numbers)), empty)
+    factor, offset, back = of(factors), of(offsets), of([pow(f, -1, BINS) for f in factors])
+    steps = [F.try_element_at(by_bin, (factor * k + offset).bitwiseAND(BINS - 1)) for k in range(FIRST_STEPS)]
+    step = lambda x: ((_bin(x) - offset) * back).bitwiseAND(BINS - 1).cast("long")
+    # The step goes above the hash's low bits, so the least number has the least step.
+    ranked = F.transform(filled, lambda x: F.shiftleft(step(x), 48) + x.bitwiseAND((1 << 48) - 1))
+    return F.coalesce(*steps, F.array_min(ranked))
 
 
 def with_fingerprint(docs: DataFrame, text_col: str, name: str) -> DataFrame:
@@ -50,7 +59,8 @@ def with_fingerprint(docs: DataFrame, text_col: str, name: str) -> DataFrame:
     first = lambda x, i: (i == 0) | (_bin(x) != _bin(F.get(h, i - 1)))
     docs = docs.withColumn(low, F.filter(h, first)).drop(h)
     docs = docs.withColumn(f"{name}_map", F.map_from_arrays(F.transform(low, _bin), low))
-    value = lambda b: F.coalesce(F.try_element_at(f"{name}_map", b), _borrowed(F.col(low), b))
+    by_bin = F.col(f"{name}_map")
+    value = lambda b: F.coalesce(F.try_element_at(by_bin, b), _borrowed(by_bin, F.col(low), b))
     byte = lambda b: F.lpad(F.hex(value(b).bitwiseAND(255)), 2, "0")
     packed = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), byte), "")
     return docs.withColumn(name, F.coalesce(F.lower(packed), F.lit("00" * BINS))).drop(low, f"{name}_map")
