@@ -23,17 +23,13 @@ def weekday_name(d) -> Column:
     return F.date_format(d, "EEEE")
 
 
-def week_date_range(year: int, week: int) -> tuple[dt.date, dt.date] | None:
-    """First and last date of calendar year ``year`` whose ISO week is ``week``.
+def week_dates(year: int, week: int) -> list[dt.date]:
+    """The dates of calendar year ``year`` whose ISO week is ``week``, at most nine.
 
     The calendar year and the ISO week are paired as given, so days of that ISO
-    week lying in another calendar year are not part of it. Used to give the
-    Parquet scan a plain date range it can prune with.
+    week lying in another calendar year are not part of it. Listed one by one, they
+    let the Parquet scan skip everything else even when week 1 holds days of both
+    January and December.
     """
-    days = [
-        d for d in (dt.date(year, 1, 1) + dt.timedelta(n) for n in range(366))
-        if d.year == year and d.isocalendar()[1] == week
-    ]
-    if not days:
-        return None
-    return min(days), max(days)
+    days = (dt.date(year, 1, 1) + dt.timedelta(n) for n in range(366))
+    return [d for d in days if d.year == year and d.isocalendar()[1] == week]

@@ -10,7 +10,7 @@ values, so a hot restaurant costs no more than a small one.
 
 from __future__ import annotations
 
-from fractions import Fraction
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,30 +32,8 @@ def ceil_quantile(col: str, q, params: PlanParams = DEFAULT) -> Column:
     return ceil_rounded(F.percentile(F.col(col), F.lit(float(q))), params.quantile_digits)
 
 
-# Groups of at most this many values are answered exactly from the sketch.
-EXACT_UP_TO = 100
-
-
-def _rank_table(q: float, up_to: int):
-    """For group sizes 1..up_to: the sketch quantiles that return the two
-    order statistics around position q * (n - 1), and the interpolation weight.
-
-    The sketch answers quantile p with the value of 1-based rank ceil(p * n),
-    so rank r is asked for as (r - 0.5) / n, which no rounding can push to a
-    neighbouring rank.
-    """
-    qf = Fraction(str(q))
-    asks: list[float] = []
-    lo_at, hi_at, weight = [], [], []
-    for n in range(1, up_to + 1):
-        pos = qf * (n - 1)
-        a = int(pos)
-        lo, hi = a + 1, min(a + 2, n)
-        for rank, into in ((lo, lo_at), (hi, hi_at)):
-            asks.append((rank - 0.5) / n)
-            into.append(len(asks))
-        weight.append(float(pos - a))
-    return asks, lo_at, hi_at, weight
+#: Steps of the grid of quantiles asked of one sketch.
+GRID = 400
 
 
 def approx_quantile(col: str, q: float, params: PlanParams = DEFAULT) -> Column:
@@ -63,29 +41,26 @@ def approx_quantile(col: str, q: float, params: PlanParams = DEFAULT) -> Column:
     sketch per group (``percentile_approx``): memory per group depends on the
     accuracy, not on the number of rows, and partial sketches merge map-side.
 
-    A group of at most ``EXACT_UP_TO`` values is held whole by the sketch, so
-    its two order statistics around q * (n - 1) are read exactly and
-    interpolated as the exact quantile does: in a small group no value need
-    lie near the q rank, as neighbouring values can be far apart. Larger
-    groups take the sketch's value at the q rank, whose rank error
-    (n / accuracy) lies far inside one hundredth of n. Null for no values.
+    As in the exact quantile, the two order statistics around position
+    q * (n - 1) are interpolated, for groups of every size. The sketch is asked for
+    a fixed grid of quantiles, and rank r of n is read at the grid point nearest
+    (r - 0.5) / n. That is off by half a grid step at most, an eighth of a hundredth
+    of n, and names the exact rank while n is under the number of steps. Null for
+    no values.
     """
-    asks, lo_at, hi_at, weight = _rank_table(q, EXACT_UP_TO)
     x = F.col(col).cast("double")
-    values = F.percentile_approx(x, F.array(*[F.lit(a) for a in [*asks, float(q)]]),
-                                 params.approx_accuracy)
     n = F.count(x)
+    grid = F.array(*[F.lit(k / GRID) for k in range(GRID + 1)])
+    values = F.percentile_approx(x, grid, params.approx_accuracy)
+    # In decimals, so that a whole position stays whole.
+    position = (F.lit(Decimal(str(q))) * (n - 1)).cast("decimal(38,10)")
+    below = F.floor(position)
 
-    def by_size(table) -> Column:
-        return F.try_element_at(F.array(*[F.lit(v) for v in table]), n.cast("int"))
+    def ranked(rank: Column) -> Column:
+        return F.try_element_at(values, F.round((rank - 0.5) / n * GRID).cast("int") + 1)
 
-    low = F.try_element_at(values, by_size(lo_at))
-    high = F.try_element_at(values, by_size(hi_at))
-    return (
-        F.when(n == 0, F.lit(None).cast("double"))
-        .when(n <= EXACT_UP_TO, low + by_size(weight) * (high - low))
-        .otherwise(F.element_at(values, len(asks) + 1))
-    )
+    low, high = ranked(below + 1), ranked(F.least(below + 2, n))
+    return F.when(n > 0, low + (position - below).cast("double") * (high - low))
 
 
 def ceil_approx_quantile(col: str, q: float, params: PlanParams = DEFAULT) -> Column:

@@ -9,10 +9,10 @@ are copies, so any one of them stands for all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffline.functions.calendar import clock_hour, iso_week, week_date_range, weekday_name
+from staffline.functions.calendar import clock_hour, iso_week, week_dates, weekday_name
 from staffline.functions.staff import channel, is_dine_in
 from staffline.params import DEFAULT, PlanParams
 
@@ -71,41 +71,43 @@ def current_facts(checks: DataFrame, params: PlanParams = DEFAULT) -> DataFrame:
     )
 
 
-def versions_dated(checks: DataFrame, start, end) -> DataFrame:
-    """Every version of the checks that have at least one version with a
-    business date from ``start`` to ``end``.
+def on_dates(dates: list) -> Column:
+    """Whether the business date is one of ``dates``, with their range spelled out
+    for scans that skip by ranges only."""
+    day = F.col("business_date")
+    return day.between(F.lit(min(dates)), F.lit(max(dates))) & day.isin(dates) if dates else F.lit(False)
 
-    The current version of such a check may lie outside the range, and a
-    check whose current version lies inside always has a version there, so
-    the current versions of these rows, cut to the range, are exactly the
-    current checks of the range. The date filter reaches the Parquet scan, and
-    the semi join on check_id lets Spark broadcast the range's ids or push a
-    runtime bloom filter into the full scan, so only the range's versions are
-    shuffled for the version choice.
+
+def versions_dated(checks: DataFrame, dates: list) -> DataFrame:
+    """The versions that can be current of every check that has a version dated on
+    one of ``dates``.
+
+    A check whose current version has such a date is among them, and one that was
+    moved away keeps its newer version, so the current versions of these rows, cut
+    to the dates, are exactly the current checks of those dates. A current version
+    never landed before the same check's version on those dates. So rows landed
+    before the first of these are skipped at the scan, whatever the semi join does.
     """
-    dated = checks.where(F.col("business_date").between(F.lit(start), F.lit(end))).select("check_id")
-    return checks.join(dated, "check_id", "left_semi")
+    dated = checks.where(on_dates(dates))
+    # One value, asked for now so that the scan below can skip files by it.
+    first = F.lit(dated.agg(F.min("loaded_at").cast("string")).first()[0]).cast("timestamp_ntz")
+    return checks.where(F.col("loaded_at") >= first).join(dated.select("check_id"), "check_id", "left_semi")
 
 
 def current_in_week(checks: DataFrame, year: int, week: int) -> DataFrame:
     """Current versions of the checks whose current business date lies in ISO
     week ``week`` of calendar year ``year``; the versions of other weeks are
     dropped before the shuffle that picks the current version."""
-    rng = week_date_range(year, week)
-    if rng is None:
-        return checks.where(F.lit(False))
-    return in_week(current_versions(versions_dated(checks, *rng)), year, week)
+    return in_week(current_versions(versions_dated(checks, week_dates(year, week))), year, week)
 
 
 def current_facts_in_week(checks: DataFrame, year: int, week: int,
                           params: PlanParams = DEFAULT) -> DataFrame:
     """``current_facts`` of the checks whose current business date lies in ISO
     week ``week`` of calendar year ``year``, choosing among the week's checks'
-    versions only (see ``versions_dated``)."""
-    rng = week_date_range(year, week)
-    if rng is None:
-        return current_facts(checks.where(F.lit(False)), params)
-    return in_week(current_facts(versions_dated(checks, *rng), params), year, week)
+    versions only (see ``versions_dated``). Only the fixed-width facts are joined."""
+    facts = stay_facts(checks, params).select("check_id", *STAY_FACTS, "loaded_at")
+    return in_week(current_facts(versions_dated(facts, week_dates(year, week)), params), year, week)
 
 
 def listed(checks: DataFrame, units: DataFrame) -> DataFrame:
@@ -144,16 +146,8 @@ def with_channel(checks: DataFrame, params: PlanParams = DEFAULT) -> DataFrame:
 
 def in_week(checks: DataFrame, year: int, week: int) -> DataFrame:
     """Checks whose business date has ISO week ``week`` and calendar year
-    ``year``. A plain date range is added so the predicate reaches the scan."""
-    rng = week_date_range(year, week)
-    if rng is None:
-        return checks.where(F.lit(False))
-    start, end = rng
-    return checks.where(
-        F.col("business_date").between(F.lit(start), F.lit(end))
-        & (iso_week("business_date") == week)
-        & (F.year("business_date") == year)
-    )
+    ``year``, as a list of dates that the Parquet scan can skip by."""
+    return checks.where(on_dates(week_dates(year, week)))
 
 
 # Defect reasons of the check quality report, in report order.
@@ -161,6 +155,8 @@ DEFECT_REASONS = (
     "no_open_time", "no_close_time", "closed_before_open", "no_sales", "refund",
     "no_table_tip", "unknown_unit",
 )
+# Reasons reported at landing; a table check without a tip is only of interest later.
+LANDING_REASONS = tuple(r for r in DEFECT_REASONS if r != "no_table_tip")
 
 
 def defects(current: DataFrame, units: DataFrame, reasons=DEFECT_REASONS) -> DataFrame:

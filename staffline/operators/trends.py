@@ -40,23 +40,24 @@ def waiter_points(report: DataFrame, format_detail: str | None = None,
 
 
 def _centred(points: DataFrame) -> DataFrame:
-    """Points with their series mean of x and y, and u = x - mean(x)."""
-    usable = points.where(F.col("x").isNotNull())
-    means = usable.groupBy("series").agg(
-        F.avg("x").alias("_mx"), F.avg(F.col("y").cast("double")).alias("_my"),
-        F.count(F.lit(1)).alias("n"), F.count_distinct("x").alias("_distinct"),
+    """Points with the means of their series and u = x - mean(x), v = y - mean(y),
+    over the points with an x. A point without one keeps null u and v, so a series
+    without any x still has its row."""
+    y = F.when(F.col("x").isNotNull(), F.col("y").cast("double"))
+    means = points.groupBy("series").agg(
+        F.avg("x").alias("_mx"), F.avg(y).alias("_my"),
+        F.count("x").alias("n"), F.count_distinct("x").alias("_distinct"),
+    )
+    return points.join(means, "series").withColumns(
+        {"_u": F.col("x") - F.col("_mx"), "_v": y - F.col("_my"), "_yd": y}
     )
-    return usable.join(means, "series").withColumn("_u", F.col("x") - F.col("_mx"))
 
 
 def fit_sums(points: DataFrame) -> DataFrame:
     """Per series, in one aggregation: n, means, distinct x and the centred
     sums both fits are solved from (u = x - mean(x), v = y - mean(y))."""
-    c = _centred(points).withColumns({
-        "_v": F.col("y") - F.col("_my"), "_yd": F.col("y").cast("double"),
-    })
     u, v, yd = F.col("_u"), F.col("_v"), F.col("_yd")
-    return c.groupBy("series", "n", "_mx", "_my", "_distinct").agg(
+    return _centred(points).groupBy("series", "n", "_mx", "_my", "_distinct").agg(
         F.sum(u * u).alias("s2"), F.sum(u * u * u).alias("s3"), F.sum(u * u * u * u).alias("s4"),
         F.sum(u * v).alias("_suv"), F.sum(v * v).alias("_svv"),
         F.sum(u * yd).alias("t1"), F.sum(u * u * yd).alias("t2raw"),

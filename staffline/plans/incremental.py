@@ -14,6 +14,7 @@ within batches gives the same stored plan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -74,7 +75,12 @@ def incremental_plan(stream: DataFrame, root: str, progress: str, units: DataFra
 def stored_plan(spark: SparkSession, root: str, units: DataFrame) -> DataFrame:
     """The stored monthly plan: each unit's rows from the latest batch that
     planned it, and zeros for listed units never planned."""
-    rows = spark.read.parquet(plan_path(root))
+    try:
+        rows = spark.read.parquet(plan_path(root))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = spark.createDataFrame([], f"unit_id long, month int, role string, headcount long, {BATCH} string")
     # The latest batch per unit by an aggregation that combines map-side: a unit
     # replanned by many batches never gathers its stored rows in one task.
     last = rows.groupBy("unit_id").agg(F.max(BATCH).alias(BATCH))

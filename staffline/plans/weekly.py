@@ -4,6 +4,8 @@ growth factor applied to the week's checks."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -174,6 +176,9 @@ def growth_headcount(current: DataFrame, units: DataFrame, growths, year: int |
     week's stay buckets are aggregated once and replicated per factor."""
     year = params.plan_year if year is None else year
     week = params.plan_week if week is None else week
+    unfit = [g for g in growths if not 0 <= Decimal(str(g)) < 100 or Decimal(str(g)) % Decimal("0.01")]
+    if unfit:
+        raise ValueError(f"growth factors have at most two decimals and lie under 100: {unfit}")
     factors = F.array(*[decimal_lit(g).cast("decimal(4,2)") for g in growths])
     buckets = (
         sales_by_stay(in_week(current, year, week), (), params)

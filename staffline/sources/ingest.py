@@ -7,9 +7,10 @@ the latest version of every check across the store.
 
 Why this layout survives reloads, out-of-order loads and stops:
 
-* a batch is written with dynamic partition overwrite under its own label, so
-  loading the same files again replaces that partition instead of adding
-  rows, and a stop part way is repaired by running the batch again;
+* a batch is written with dynamic partition overwrite under its own label, made
+  of its files' paths, sizes and times. Loading the same files again replaces
+  that partition, and a stop part way is repaired by running the batch again. A
+  new file under an old name gets a new partition and deletes nothing;
 * "latest loaded_at wins, copies count once" does not depend on the order in
   which batches arrive, so any order and any split into batches give the
   same current table.
@@ -19,13 +20,11 @@ A defect report of the current checks is written beside the store.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staffline.operators.checks import CHECK_COLUMNS, current_versions, defects
+from staffline.operators.checks import CHECK_COLUMNS, LANDING_REASONS, current_versions, defects
 from staffline.sources import schemas
 
 BATCH = "batch"
@@ -39,14 +38,22 @@ def defects_path(store: str) -> str:
     return f"{store.rstrip('/')}/defects"
 
 
-def batch_label(paths) -> str:
-    """A stable label for a set of landed files, the same whatever their order."""
-    digest = hashlib.sha1("\n".join(sorted(paths)).encode()).hexdigest()[:16]
-    return f"files-{digest}"
+def batch_label(spark: SparkSession, paths) -> str:
+    """A label for the landed files in ``paths`` as they are now: the same for any
+    order, another one once a file is replaced. The files are listed, not read."""
+    files = (
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(list(paths))
+        .select("path", F.col("modificationTime").cast("double").alias("changed"), "length")
+    )
+    mixed = F.expr("coalesce(bit_xor(xxhash64(path, length, changed)), 0L)")
+    count, mixed = files.agg(F.count(F.lit(1)), mixed).first()
+    return f"files-{count}-{mixed & (2**64 - 1):016x}"
 
 
 def read_landed(spark: SparkSession, paths) -> DataFrame:
-    """Landed check files read with the declared checks schema."""
+    """Landed check files read with the declared checks schema; fails if they lack
+    one of its columns or hold it as another type."""
+    schemas.require(spark.read.parquet(*paths).schema, schemas.CHECKS)
     return spark.read.schema(schemas.CHECKS).parquet(*paths)
 
 
@@ -79,7 +86,7 @@ def ingest_checks(spark: SparkSession, paths, store: str, units: DataFrame,
     """Loads landed check files into the store, rewrites the defect report of
     the current checks and returns the current checks table."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    append_batch(read_landed(spark, paths), store, label or batch_label(paths))
+    append_batch(read_landed(spark, paths), store, label or batch_label(spark, paths))
     current = read_current(spark, store)
-    defects(current, units).write.mode("overwrite").parquet(defects_path(store))
+    defects(current, units, LANDING_REASONS).write.mode("overwrite").parquet(defects_path(store))
     return read_current(spark, store)

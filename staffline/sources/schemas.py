@@ -47,3 +47,12 @@ BY_NAME = {
     "shift_codes": SHIFT_CODES,
     "monthly_sales": MONTHLY_SALES,
 }
+
+
+def require(found: T.StructType, declared: T.StructType) -> None:
+    """Fails if a table lacks a declared column or holds it as another type. Read
+    with the declared schema alone, such a column would be silently null."""
+    types = {f.name: f.dataType for f in found.fields}
+    wrong = [f"{f.name} {f.dataType.simpleString()}" for f in declared.fields if types.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"table lacks the declared columns: {', '.join(wrong)}")

@@ -1,9 +1,10 @@
 """Writing staffing reports as datasets planners can open.
 
 Reports are written as CSV with a header row, one dataset per report. Values
-are written as stored: leading and trailing spaces are kept, a null is an
-empty field and an empty string a quoted empty field, so a report read back
-with its schema equals the report. Writing again replaces the dataset.
+are written as stored: leading and trailing spaces are kept, a null is written as
+``\\N`` and an empty string as a quoted empty field, so a report read back with its
+schema equals the report. A text that is itself ``\\N`` would read back as null and
+fails. Writing again replaces the dataset.
 """
 
 from __future__ import annotations
@@ -11,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+NULL = "\\N"
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": NULL,
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
@@ -25,14 +26,19 @@ CSV_OPTIONS = {
 
 
 def write_report(df: DataFrame, path: str, partition_by=()) -> None:
-    writer = df.write.mode("overwrite").options(**CSV_OPTIONS)
+    texts = {
+        name: F.when(F.col(name) == NULL, F.raise_error(F.lit(f"{name} holds the text for null"))).otherwise(F.col(name))
+        for name, kind in df.dtypes
+        if kind == "string"
+    }
+    writer = df.withColumns(texts).write.mode("overwrite").options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
 
 
 def read_report(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue="").csv(path)
 
 
 def write_reports(spark: SparkSession, reports: dict[str, DataFrame], root: str) -> DataFrame:

@@ -19,8 +19,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its declared schema."""
-    return spark.read.schema(schemas.BY_NAME[name]).parquet(table_path(data_dir, name))
+    """Read table ``name`` from ``data_dir`` with its declared schema; fails if the
+    table lacks one of its columns."""
+    path = table_path(data_dir, name)
+    schemas.require(spark.read.parquet(path).schema, schemas.BY_NAME[name])
+    return spark.read.schema(schemas.BY_NAME[name]).parquet(path)
 
 
 def read_database_table(spark: SparkSession, url: str, table: str, name: str,

@@ -111,3 +111,25 @@ def test_incremental_plan_equals_full_plan(spark, tmp_path, units):
     full = monthly_headcount(monthly_profile(monthly_need(current, units), units, baseline=False))
     got = stored_plan(spark, f"{tmp_path}/plan", units)
     assert _rows(got) == _rows(full.select("unit_id", "month", "role", "headcount"))
+
+
+def test_a_new_file_under_an_old_name_adds_to_the_store(spark, tmp_path, units):
+    landed, store = f"{tmp_path}/landing/checks", f"{tmp_path}/store"
+    checks_df(spark, LANDINGS[0][:1]).coalesce(1).write.parquet(landed)
+    ingest_checks(spark, landed, store, units)
+    checks_df(spark, LANDINGS[0][1:]).coalesce(1).write.mode("overwrite").parquet(landed)
+    ingest_checks(spark, landed, store, units)
+    again = ingest_checks(spark, landed, store, units)
+    assert _rows(again) == _rows(checks_df(spark, LANDINGS[0]))
+    assert read_versions(spark, store).count() == len(LANDINGS[0])
+
+
+def test_landed_files_without_a_declared_column_are_refused(spark, tmp_path, units):
+    checks_df(spark, LANDINGS[0]).drop("tip").write.parquet(f"{tmp_path}/landed")
+    with pytest.raises(ValueError, match="tip"):
+        ingest_checks(spark, f"{tmp_path}/landed", f"{tmp_path}/store", units)
+
+
+def test_a_plan_before_any_batch_is_zero(spark, tmp_path, units):
+    plan = stored_plan(spark, f"{tmp_path}/never", units).collect()
+    assert len(plan) == 2 * 12 * 2 and {r["headcount"] for r in plan} == {0}

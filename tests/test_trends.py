@@ -39,7 +39,7 @@ def test_against_numpy_and_degenerate_series(spark):
     assert lin["flat_x"].slope is None and lin["flat_x"].r2 is None
     assert lin["two_x"].slope == pytest.approx(2) and quad["two_x"].a is None
     assert lin["flat_y"].slope == pytest.approx(0) and lin["flat_y"].r2 is None
-    assert "nulls" not in lin or lin["nulls"].n == 0
+    assert lin["nulls"].n == 0 and lin["nulls"].slope is None and quad["nulls"].a is None
 
 
 def test_fitted_value_laws(spark):
