@@ -9,7 +9,7 @@ import xxhash
 class WordHashes(dict):
     """The hash of each word, kept for words that come again."""
 
-    MOST = 1 << 20
+    MOST = 1 << 18
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.MOST:

@@ -136,10 +136,11 @@ def _blocks(docs: DataFrame, shared) -> DataFrame:
             found = [hashes.of(_tokens(text)) for text in batch["text"]]
             sizes = np.array([len(f) for f in found])
             tokens = np.concatenate(found)
+            del found
             second, ends = words.places(tokens), sizes.cumsum()
             first = np.concatenate([[start], second[:-1]])
             first[ends[:-1]] = start
-            doc = np.repeat(np.arange(len(batch)), sizes)
+            doc = np.repeat(np.arange(len(batch), dtype=np.int32), sizes)
             known = second < unknown
             rare = np.split(tokens[~known].view(np.int64), np.bincount(doc[~known], minlength=len(batch)).cumsum()[:-1])
             yield pd.DataFrame(
@@ -155,10 +156,16 @@ def _blocks(docs: DataFrame, shared) -> DataFrame:
                     **dict.fromkeys(("slice", "keys", "trained", "runs", "places")),
                 }
             )
+            # One block's tokens fill a task's memory, so arrays go once they are used.
+            del tokens, rare, known
             keys = first * words.width + second
+            del first, second
             order = np.argsort(keys, kind="stable")
             keys, doc = keys[order], doc[order]
-            pairs, at, runs = np.unique(keys, return_index=True, return_counts=True)
+            del order
+            at = np.flatnonzero(np.diff(keys, prepend=-1))
+            pairs, runs = keys[at], np.diff(at, append=len(keys))
+            del keys
             trained = np.add.reduceat((~batch["held_out"].to_numpy(bool))[doc], at, dtype=np.int64)
             of = words.slice_of(pairs)
             of_doc = np.repeat(of, runs)
