@@ -30,6 +30,8 @@ from staffline.llm.tables import staged
 END = b""
 #: Counts above this are not discounted.
 DISCOUNTED = 5
+#: Texts whose pairs are listed together, in one task's memory.
+BLOCK_TEXTS = 4000
 
 _BLOCKS = (
     "block long, place int, id long, held_out boolean, n_tokens long, listed long, log_counts double, "
@@ -38,11 +40,14 @@ _BLOCKS = (
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.diff(values.astype(np.int64), prepend=0).tobytes(), 1)
+    """Differences, all their lowest bytes first, so the high bytes compress away."""
+    steps = np.diff(values.astype(np.int64), prepend=0)
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), np.int64).cumsum()
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel().cumsum()
 
 
 def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
@@ -131,7 +136,8 @@ def _blocks(docs: DataFrame, shared) -> DataFrame:
         words, hashes = shared.value, WordHashes()
         start, unknown = len(words.hashes) + 1, len(words.hashes)
         log_counts = np.log10(np.append(words.counts, 0) + 1.0)
-        for number, batch in enumerate(batches):
+        parts = (b.iloc[i : i + BLOCK_TEXTS] for b in batches for i in range(0, len(b), BLOCK_TEXTS))
+        for number, batch in enumerate(parts):
             block = (TaskContext.get().partitionId() << 32) + number
             found = [hashes.of(_tokens(text)) for text in batch["text"]]
             sizes = np.array([len(f) for f in found])
@@ -147,8 +153,8 @@ def _blocks(docs: DataFrame, shared) -> DataFrame:
                 {
                     "block": block,
                     "place": np.arange(len(batch)),
-                    "id": batch["id"],
-                    "held_out": batch["held_out"],
+                    "id": batch["id"].to_numpy(),
+                    "held_out": batch["held_out"].to_numpy(),
                     "n_tokens": sizes,
                     "listed": np.bincount(doc, known, len(batch)).astype(np.int64),
                     "log_counts": np.bincount(doc, log_counts[second], len(batch)),
