@@ -30,8 +30,9 @@ from staffline.llm.tables import staged
 END = b""
 #: Counts above this are not discounted.
 DISCOUNTED = 5
-#: Texts whose pairs are listed together, in one task's memory.
-BLOCK_TEXTS = 4000
+#: Characters of text whose tokens are held together in one task's memory. A longer
+#: text makes a block of its own.
+BLOCK_CHARS = 1 << 22
 
 _BLOCKS = (
     "block long, place int, id long, held_out boolean, n_tokens long, listed long, log_counts double, "
@@ -96,10 +97,18 @@ def _tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in order, cut so that each part has about BLOCK_CHARS at most."""
+    for batch in batches:
+        block = batch["text"].str.len().fillna(0).cumsum() // BLOCK_CHARS
+        for _, part in batch.groupby(block.to_numpy(), sort=False):
+            yield part
+
+
 def _word_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in _parts(batches):
             found = np.concatenate([hashes.of(_tokens(text)) for text in batch["text"]])
             words, counts = np.unique(found, return_counts=True)
             yield pd.DataFrame({"word": words.view(np.int64), "count": counts})
@@ -136,8 +145,7 @@ def _blocks(docs: DataFrame, shared) -> DataFrame:
         words, hashes = shared.value, WordHashes()
         start, unknown = len(words.hashes) + 1, len(words.hashes)
         log_counts = np.log10(np.append(words.counts, 0) + 1.0)
-        parts = (b.iloc[i : i + BLOCK_TEXTS] for b in batches for i in range(0, len(b), BLOCK_TEXTS))
-        for number, batch in enumerate(parts):
+        for number, batch in enumerate(_parts(batches)):
             block = (TaskContext.get().partitionId() << 32) + number
             found = [hashes.of(_tokens(text)) for text in batch["text"]]
             sizes = np.array([len(f) for f in found])
@@ -242,7 +250,7 @@ def score_texts(
     text_col: str,
     held_out,
     most_words: int = 1 << 21,
-    slice_tokens: int = 1 << 22,
+    slice_tokens: int = 1 << 21,
 ) -> DataFrame:
     """Scores every text with a model learned from the rows where ``held_out`` (a
     Boolean column expression) is not true.
@@ -306,7 +314,9 @@ def score_texts(
             scores[: len(part)] += part
         return pd.DataFrame({"block": block["block"].iloc[0], "place": np.arange(len(scores)), "score": scores})
 
-    scores = parts.groupBy("block").applyInPandas(add, "block long, place int, score double")
+    scores = staged(parts.groupBy("block").applyInPandas(add, "block long, place int, score double"), "text-scores")
+    # All scores are written, so no task asks for the word list again.
+    shared.destroy()
     # Words outside the list still get their exact counts, from the table of all words.
     unlisted = (
         blocks.where("slice is null")
