@@ -4,8 +4,10 @@ A pair seen in training keeps its Good-Turing discounted share of its first word
 occurrences. What the discounts free goes to unseen pairs in proportion to the
 words' own probabilities, so the probabilities after every word sum to one.
 
-The word list is bounded (``most_words``) and sent to every task; rarer words count
-as one unknown word in the model. Pairs are not bounded. Each block of documents
+Words that make up at least ``least_share`` of all tokens have pairs of their own. So
+the list sent to every task has at most 1 / ``least_share`` words, and a corpus of any
+size is treated alike. Rarer words share one class's pairs, and within the class each
+has a probability by its own count. Pairs are not bounded. Each block of documents
 lists its distinct pairs once, cut into slices by first word, and a slice of all
 blocks is counted and scored in one task. A first word that would fill a slice
 alone is dealt over all slices by its second word.
@@ -117,15 +119,10 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _word_list(words: DataFrame, total: int, most_words: int, slice_tokens: int, texts: int) -> Words:
-    """All words with at least the smallest count that ``most_words`` allow."""
+def _word_list(words: DataFrame, total: int, least_share: float, slice_tokens: int, texts: int) -> Words:
+    """All words that make up at least ``least_share`` of ``total`` tokens."""
     sizes = {r["count"]: r["n"] for r in words.groupBy("count").agg(F.count("*").alias("n")).collect()}
-    least, listed = 1 << 62, 0
-    for count in sorted(sizes, reverse=True):
-        if (listed := listed + sizes[count]) > most_words:
-            break
-        least = count
-    found = words.where(F.col("count") >= least).select("word", "count").toArrow()
+    found = words.where(F.col("count") >= least_share * total).select("word", "count").toArrow()
     hashes, counts = found["word"].to_numpy().view(np.uint64), found["count"].to_numpy()
     order = np.argsort(hashes)
     hashes, counts = hashes[order], counts[order]
@@ -249,7 +246,7 @@ def score_texts(
     id_col: str,
     text_col: str,
     held_out,
-    most_words: int = 1 << 21,
+    least_share: float = 1 / (1 << 21),
     slice_tokens: int = 1 << 21,
 ) -> DataFrame:
     """Scores every text with a model learned from the rows where ``held_out`` (a
@@ -270,7 +267,8 @@ def score_texts(
     words = staged(_word_counts(rows.where("not held_out")), "words")
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     texts = rows.where("not held_out").count()
-    listed = _word_list(words, total, most_words, slice_tokens, texts)
+    listed = _word_list(words, total, least_share, slice_tokens, texts)
+    unlisted_tokens = total - int(listed.counts.sum())
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(listed)
 
@@ -317,13 +315,18 @@ def score_texts(
     scores = staged(parts.groupBy("block").applyInPandas(add, "block long, place int, score double"), "text-scores")
     # All scores are written, so no task asks for the word list again.
     shared.destroy()
-    # Words outside the list still get their exact counts, from the table of all words.
+    # Words outside the list get their exact counts from the table of all words. In
+    # their class a word has its count's share; all unseen words together count once.
     unlisted = (
         blocks.where("slice is null")
         .select("block", "place", F.explode("rare").alias("word"))
         .join(words, "word")
         .groupBy("block", "place")
-        .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
+        .agg(
+            F.count("*").alias("found"),
+            F.sum(F.log10(F.col("count") + 1)).alias("logs"),
+            F.sum(F.log10("count")).alias("in_class"),
+        )
     )
     none = F.lit(0)
     return (
@@ -341,6 +344,10 @@ def score_texts(
                 + F.coalesce("logs", F.lit(0.0))
                 - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
             ).alias("base_score"),
-            "score",
+            (
+                F.col("score")
+                + F.coalesce("in_class", F.lit(0.0))
+                - (F.col("n_tokens") - F.col("listed")) * F.log10(F.lit(float(unlisted_tokens + 1)))
+            ).alias("score"),
         )
     )

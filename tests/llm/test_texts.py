@@ -178,3 +178,18 @@ def test_trees_learn_and_survive_little_data():
     assert ((model.probability(rows[1500:]) > 0.5) == labels[1500:]).mean() > 0.95
     assert fit_trees(rows[:0], labels[:0]).probability(rows[:2]).tolist() == [0.5, 0.5]
     assert all(a == b for a, b in pairwise(fit_trees(rows[:1], labels[:1]).probability(rows[:3])))
+
+
+def test_rare_words_keep_their_own_counts(spark):
+    # Made-up texts: "a" fills the corpus, the other words are rare.
+    texts = ["a " * 200] * 3 + ["b b b b", "c", "c"] + ["b", "c", "new"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held_out = F.col("doc_id") >= 6
+    every = {r.id: r for r in score_texts(docs, "doc_id", "text", held_out, least_share=0).collect()}
+    some = {r.id: r for r in score_texts(docs, "doc_id", "text", held_out, least_share=0.05).collect()}
+    for id, row in some.items():
+        assert row.n_known == every[id].n_known
+        assert row.base_score == pytest.approx(every[id].base_score)
+    # All three follow the same path through the class, so only their counts differ.
+    assert some[6].score - some[7].score == pytest.approx(np.log10(4 / 2))
+    assert some[7].score - some[8].score == pytest.approx(np.log10(2))
