@@ -9,6 +9,8 @@ progress do so under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,12 +23,14 @@ from staffline.operators import profiles as pf
 from staffline.operators import shifts as sh
 from staffline.operators import trends as tr
 from staffline.params import COOKS, DEFAULT, MONTHLY, WAITERS, WEEKLY, PlanParams
+from staffline.plans import coming, issued, review
 from staffline.plans import monthly as mp
 from staffline.plans import reports as rp
 from staffline.plans import weekly as wp
 from staffline.plans.common import cover, min_headcount
+from staffline.plans.formats import OWN_FORMATS, FormatRules, headcount_by_format
 from staffline.session import run_dir
-from staffline.sources import sinks
+from staffline.sources import runs, sinks
 from staffline.sources import tables as tb
 
 NEED_COLUMNS = [
@@ -300,10 +304,14 @@ def percentile_sensitivity(spark: SparkSession, data_dir: str,
     return min_headcount(covered, by=("month",), keys=("q",))
 
 
-def monthly_plan_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly minimum headcount per calendar year instead of pooled."""
+def monthly_plan_by_year(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """Monthly minimum headcount per calendar year instead of pooled; of all years
+    or of one."""
     inp = Inputs(spark, data_dir)
-    need = _staged(spark, "monthly_plan_by_year", _monthly_need(inp))
+    need = _monthly_need(inp)
+    if year is not None:
+        need = need.where(F.year("business_date") == year)
+    need = _staged(spark, "monthly_plan_by_year", need)
     # Every current listed check lies in a stay bucket and so in a need row:
     # the years of the need rows are the years of the current listed checks.
     years = need.select(F.year("business_date").alias("year"))
@@ -351,8 +359,82 @@ def plan_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def paid_hours_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People and paid hours per listed unit, month, role and shift length, beside
+    the roster of as many people that pays the fewest hours."""
+    series = pf.demand_series(_monthly_profile_plain(Inputs(spark, data_dir)), MONTHLY, by=("month",))
+    return sh.paid_hours(series, MONTHLY, keep=("unit_id", "month", "role"))
+
+
+def plan_own_formats(spark: SparkSession, data_dir: str,
+                     formats: tuple[FormatRules, ...] = OWN_FORMATS) -> DataFrame:
+    """Monthly minimum headcount where the given restaurant formats have their own
+    hours, stay rate, guests per waiter and spend per head."""
+    inp = Inputs(spark, data_dir)
+    # Every format reads the buckets, so they are summed from the checks once.
+    buckets = _staged(spark, "plan_own_formats", dm.sales_by_stay(inp.facts))
+    return headcount_by_format(buckets, inp.units, formats)
+
+
+def profile_backtest(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
+    """How often, and by how many people, the hourly profile of ``year`` would have
+    left each restaurant short in the next year."""
+    inp = Inputs(spark, data_dir)
+    both = inp.facts.where(F.year("business_date").isin(year, year + 1))
+    need = _staged(spark, "profile_backtest", mp.monthly_need(both, inp.units))
+    return review.profile_backtest(need, inp.units, year)
+
+
+def new_unit_headcount(spark: SparkSession, data_dir: str, year: int = DEFAULT.report_year) -> DataFrame:
+    """Estimated monthly headcount of listed restaurants without any checks, from
+    their ledger sales and the trend of the others."""
+    inp = Inputs(spark, data_dir)
+    report = _staged(spark, "new_unit_headcount", _monthly_report(inp, year))
+    return review.new_unit_headcount(report, inp.facts.select("unit_id").distinct())
+
+
 # ---------------------------------------------------------------- weekly
 
+def plan_coming_week(spark: SparkSession, data_dir: str, monday: dt.date = dt.date(2020, 9, 7),
+                     destination: str | None = None) -> DataFrame:
+    """Headcount for a week that has not traded yet, from the same week a year
+    earlier and each restaurant's recent growth.
+
+    The people per shift are added to the table ``destination`` (default: a new one
+    in the work folder), where the latest plan of a week replaces earlier ones.
+    """
+    inp = Inputs(spark, data_dir)
+    path = destination or run_dir(spark, "plan_coming_week")
+    shifts = coming.coming_week_shifts(inp.checks, inp.units, inp.labels, monday, inp.params)
+    runs.add_run(shifts, path)
+    plan = runs.latest(spark, path, shifts.schema, ["monday"]).where(F.col("monday") == F.lit(monday))
+    return plan.groupBy("unit_id", "day", "role", "growth").agg(F.sum("headcount").alias("headcount"))
+
+
+def issued_weekly_plans(spark: SparkSession, data_dir: str, store: str | None = None,
+                        reissue: tuple[tuple[int, int], ...] = ()) -> DataFrame:
+    """Every weekly plan as issued, beside what today's checks would give.
+
+    Issued plans are kept in the table ``store`` (default: a new one in the work
+    folder). Only weeks that it lacks, and the (year, week) pairs in ``reissue``, are
+    added; all others stay as they were issued.
+    """
+    inp = Inputs(spark, data_dir)
+    path = store or run_dir(spark, "issued_weekly_plans/store")
+    found = _staged(spark, "issued_weekly_plans", issued.issued_and_current(inp.checks, inp.units, inp.params))
+    plans = found.drop("current_headcount")
+    kept = runs.latest(spark, path, plans.schema, issued.WEEK_KEYS).select(*issued.WEEK_KEYS).distinct()
+    for year, week in reissue:
+        kept = kept.where((F.col("year") != year) | (F.col("iso_week") != week))
+    runs.add_run(plans.join(kept, issued.WEEK_KEYS, "left_anti"), path)
+    key = [*issued.WEEK_KEYS, "unit_id", "role"]
+    stored = runs.latest(spark, path, plans.schema, issued.WEEK_KEYS).withColumnRenamed("issued_headcount", "_stored")
+    # A restaurant listed after a week was issued is not in that week's plan.
+    return found.join(stored, key, "left").select(
+        *key, F.coalesce("_stored", "issued_headcount").alias("issued_headcount"), "current_headcount"
+    )
+
+
 def _growth(growth) -> F.Column:
     return decimal_lit(DEFAULT.growth if growth is None else growth)
 
@@ -382,8 +464,15 @@ def weekly_hourly_flow(spark: SparkSession, data_dir: str, year: int = DEFAULT.p
 
 
 def unit_floor_guests(spark: SparkSession, data_dir: str, growth=None) -> DataFrame:
-    """Each check with its restaurant's all-time dine-in sales over its spend."""
-    return dm.unit_floor_guests(Inputs(spark, data_dir).current_listed, _growth(growth))
+    """Each check with its restaurant's all-time dine-in sales over its spend.
+
+    The facts are written once and read for the totals and for the checks. The
+    totals are written too, so that Spark knows their size when it joins them.
+    """
+    inp = Inputs(spark, data_dir)
+    facts = _staged(spark, "unit_floor_guests", ck.listed(inp.facts, inp.units))
+    totals = _staged(spark, "unit_floor_guests", dm.unit_floor_sales(facts))
+    return dm.unit_floor_guests(facts, totals, _growth(growth))
 
 
 def _weekly_need(inp: Inputs, year: int, week: int, growth) -> DataFrame:

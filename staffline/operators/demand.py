@@ -209,25 +209,17 @@ def hourly_flow(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
     )
 
 
-def unit_floor_guests(current: DataFrame, growth: Column, params: PlanParams = DEFAULT) -> DataFrame:
-    """Each check with its restaurant's all-time dine-in sales, scaled by
-    growth and divided by the check's spend per head.
+def unit_floor_sales(facts: DataFrame) -> DataFrame:
+    """All-time dine-in sales of each restaurant with dine-in checks."""
+    return facts.where("dine_in").groupBy("unit_id").agg(F.sum("net_sales").alias("unit_floor_sales"))
 
-    The per-unit total is an aggregation joined back on unit_id rather than a
-    window over the unit, so no task has to hold a whole restaurant.
-    """
-    totals = (
-        current.where(is_dine_in(params))
-        .groupBy("unit_id")
-        .agg(F.sum("net_sales").alias("unit_floor_sales"))
-    )
-    per_head = spend(clock_hour("opened_at"), params)
-    return (
-        current.select("check_id", "unit_id", "opened_at")
-        .join(totals, "unit_id", "left")
-        .select(
-            "check_id", "unit_id", "unit_floor_sales",
-            (F.col("unit_floor_sales").cast("double") * growth.cast("double")
-             / per_head.cast("double")).alias("floor_guests"),
-        )
+
+def unit_floor_guests(facts: DataFrame, totals: DataFrame, growth: Column,
+                      params: PlanParams = DEFAULT) -> DataFrame:
+    """Each check with its restaurant's all-time dine-in sales (``totals``), scaled
+    by growth and divided by the check's spend per head."""
+    return facts.select("check_id", "unit_id", "open_hour").join(totals, "unit_id", "left").select(
+        "check_id", "unit_id", "unit_floor_sales",
+        (F.col("unit_floor_sales").cast("double") * growth.cast("double")
+         / spend("open_hour", params).cast("double")).alias("floor_guests"),
     )

@@ -51,42 +51,49 @@ def unit_shift_coverage(units: DataFrame, params: PlanParams = DEFAULT) -> DataF
 def _profile_arrays(horizon: str, profile: str, params: PlanParams):
     """Shift ids, first and last hour offsets from the profile's first hour,
     and for each hour offset the shift that receives a shortfall (-1 when no
-    shift covers the hour)."""
+    shift covers the hour), once preferring the earliest and once the latest start
+    among shifts that end together."""
     p = params.profile(horizon, profile)
     shifts = params.shift_hours(horizon, profile)
     ids = [s for s, _, _ in shifts]
     starts = [a - p.open_from for _, a, _ in shifts]
     ends = [b - p.open_from for _, _, b in shifts]
-    best = []
+    best, short = [], []
     for h in range(p.open_to - p.open_from + 1):
         covering = [k for k in range(len(shifts)) if starts[k] <= h <= ends[k]]
-        best.append(min(covering, key=lambda k: (-ends[k], starts[k], k)) if covering else -1)
-    return ids, starts, ends, best
+        best.append(min(covering, key=lambda k: (-ends[k], starts[k], k), default=-1))
+        short.append(min(covering, key=lambda k: (-ends[k], -starts[k], k), default=-1))
+    return ids, starts, ends, best, short
 
 
-def _by_profile(horizon: str, params: PlanParams, pick) -> Column:
+def _by_profile(horizon: str, params: PlanParams, pick, kind: str = "int") -> Column:
     cafe = pick(_profile_arrays(horizon, CAFE, params))
     standard = pick(_profile_arrays(horizon, STANDARD, params))
 
-    def arr(values, kind):
-        return F.array(*[F.lit(v).cast(kind) for v in values])
+    def arr(values):
+        return F.array(*map(F.lit, values)).cast(f"array<{kind}>")
 
-    kind = "string" if isinstance(cafe[0], str) else "int"
-    return F.when(F.col("profile") == F.lit(CAFE), arr(cafe, kind)).otherwise(arr(standard, kind))
+    return F.when(F.col("profile") == F.lit(CAFE), arr(cafe)).otherwise(arr(standard))
 
 
-def cover_shifts(series: DataFrame, horizon: str, params: PlanParams = DEFAULT) -> DataFrame:
+def cover_shifts(series: DataFrame, horizon: str, params: PlanParams = DEFAULT,
+                 fewest_hours: bool = False) -> DataFrame:
     """Adds ``shift_ids`` and ``headcounts`` (people per shift, in the same
     order) and ``headcount`` (their total) to each demand series row.
 
     ``series`` has a ``profile`` and a ``demand`` array ordered by service hour
     from the profile's first hour. The job fails when an hour with demand has
     no covering shift.
+
+    With ``fewest_hours``, people go to the latest start among shifts that end
+    together. Where shifts that start later never end earlier, as in the monthly
+    pattern, everyone then starts as late as the demand allows. So the fewest
+    people work the early, longer shifts, and the same total pays the fewest hours.
     """
-    ids = _by_profile(horizon, params, lambda a: a[0])
+    ids = _by_profile(horizon, params, lambda a: a[0], "string")
     starts = _by_profile(horizon, params, lambda a: a[1])
     ends = _by_profile(horizon, params, lambda a: a[2])
-    best = _by_profile(horizon, params, lambda a: a[3])
+    best = _by_profile(horizon, params, lambda a: a[4 if fewest_hours else 3])
     zero = F.lit(0).cast("bigint")
     staged = series.withColumns({
         "_starts": starts, "_ends": ends, "_best": best, "shift_ids": ids,
@@ -132,6 +139,34 @@ def shift_rows(covered: DataFrame, keep=()) -> DataFrame:
     )
 
 
+def paid_hours(series: DataFrame, horizon: str, keep=(), params: PlanParams = DEFAULT) -> DataFrame:
+    """People and paid hours of a day by shift length, for the planned roster and for
+    the one with as many people that pays the fewest hours. Lengths without people
+    have zeros. Both rosters are taken on the series' own row, without a shuffle."""
+    planned = cover_shifts(series, horizon, params).withColumnRenamed("headcounts", "_planned").drop("headcount")
+    rosters = cover_shifts(planned, horizon, params, fewest_hours=True)
+    lengths: dict[int, list[str]] = {}
+    for shift, first, last in params.pattern.shifts():
+        lengths.setdefault(last - first + 1, []).append(shift)
+
+    def people(counts: str, shifts: list[str]) -> Column:
+        zero = F.lit(0).cast("bigint")
+        of_length = F.zip_with("shift_ids", counts, lambda s, n: F.when(s.isin(shifts), n).otherwise(zero))
+        return F.aggregate(of_length, zero, lambda total, n: total + n)
+
+    per_length = F.array(*[
+        F.struct(
+            F.lit(hours).alias("shift_hours"),
+            people("_planned", shifts).alias("headcount"),
+            (people("_planned", shifts) * hours).alias("paid_hours"),
+            people("headcounts", shifts).alias("least_headcount"),
+            (people("headcounts", shifts) * hours).alias("least_paid_hours"),
+        )
+        for hours, shifts in sorted(lengths.items())
+    ])
+    return rosters.select(*keep, F.inline(per_length))
+
+
 def hourly_slack(covered: DataFrame, horizon: str, keep=(), params: PlanParams = DEFAULT) -> DataFrame:
     """Per service hour of each covered series: demand, people on covering
     shifts and the idle difference."""
