@@ -3,7 +3,8 @@
 Each function takes a Spark session and the folder holding the input tables
 (``checks``, ``units``, ``shift_codes``, ``monthly_sales`` as Parquet) and
 returns the job's result as a lazy DataFrame. Parameters have the planner's
-defaults and can be passed as keywords. Jobs that write tables or keep stream
+defaults and can be passed as keywords. In place of the folder, jobs take ``Inputs``
+with ready DataFrames or other planning constants. Jobs that write tables or keep stream
 progress do so under the session's ``spark.checkpoint.dir``.
 """
 
@@ -30,7 +31,7 @@ from staffline.plans import weekly as wp
 from staffline.plans.common import cover, min_headcount
 from staffline.plans.formats import OWN_FORMATS, FormatRules, headcount_by_format
 from staffline.session import run_dir
-from staffline.sources import runs, sinks
+from staffline.sources import runs, schemas, sinks
 from staffline.sources import tables as tb
 
 NEED_COLUMNS = [
@@ -41,14 +42,33 @@ PROFILE_MEASURES = ["sales", "waiters", "cooks", "baseline_waiters"]
 
 
 class Inputs:
-    """Lazily read input tables of one data folder."""
+    """The input tables of a job, read lazily, and the constants it plans with.
 
-    def __init__(self, spark: SparkSession, data_dir: str, params: PlanParams = DEFAULT):
-        self.spark, self.data_dir, self.params = spark, data_dir, params
+    Tables come from ``data_dir``, except those given as DataFrames in ``tables``
+    (``checks``, ``units``, ``shift_codes``, ``monthly_sales``), such as tables read
+    from a database. Every job takes such inputs in place of a data folder.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, params: PlanParams = DEFAULT,
+                 tables: dict[str, DataFrame] | None = None):
+        self.spark, self.data_dir, self.params, self.tables = spark, data_dir, params, tables or {}
+
+    def _table(self, name: str) -> DataFrame:
+        if name in self.tables:
+            schemas.require(self.tables[name].schema, schemas.BY_NAME[name])
+            return self.tables[name]
+        if self.data_dir is None:
+            raise ValueError(f"neither a table {name} nor a data folder was given")
+        return tb.read_table(self.spark, self.data_dir, name)
+
+    def planned(self, year: int | None, week: int | None) -> tuple[int, int]:
+        """The year and ISO week to plan, those of the constants where not given."""
+        return (self.params.plan_year if year is None else year,
+                self.params.plan_week if week is None else week)
 
     @property
     def checks(self) -> DataFrame:
-        return tb.scan_checks(self.spark, self.data_dir)
+        return self._table("checks")
 
     @property
     def current(self) -> DataFrame:
@@ -71,7 +91,7 @@ class Inputs:
 
     @property
     def units(self) -> DataFrame:
-        return tb.load_units(self.spark, self.data_dir)
+        return tb.units_dimension(self._table("units"))
 
     @property
     def current_listed(self) -> DataFrame:
@@ -79,11 +99,15 @@ class Inputs:
 
     @property
     def labels(self) -> DataFrame:
-        return tb.load_shift_codes(self.spark, self.data_dir)
+        return tb.shift_labels(self._table("shift_codes"))
 
     @property
     def ledger(self) -> DataFrame:
-        return tb.load_monthly_sales(self.spark, self.data_dir)
+        return tb.monthly_ledger(self._table("monthly_sales"))
+
+
+def _inputs(spark: SparkSession, data: str | Inputs) -> Inputs:
+    return data if isinstance(data, Inputs) else Inputs(spark, data)
 
 
 def _staged(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -97,72 +121,81 @@ def _staged(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- inputs
 
-def load_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The planning list with each unit's planning profile."""
-    return Inputs(spark, data_dir).units
+def _written_table(spark: SparkSession, name: str, df: DataFrame, destination: str | None) -> DataFrame:
+    """``df`` written to ``destination``, which must not exist yet, or to a new folder
+    of the work folder, and read back."""
+    path = destination or run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def load_units(spark: SparkSession, data_dir: str | Inputs, destination: str | None = None) -> DataFrame:
+    """The planning list with each unit's planning profile, written as a table."""
+    return _written_table(spark, "units", _inputs(spark, data_dir).units, destination)
 
 
-def load_shift_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shift codes with 12-hour start and end labels."""
-    return Inputs(spark, data_dir).labels
+def load_shift_codes(spark: SparkSession, data_dir: str | Inputs, destination: str | None = None) -> DataFrame:
+    """Shift codes with 12-hour start and end labels, written as a table."""
+    return _written_table(spark, "shift_codes", _inputs(spark, data_dir).labels, destination)
 
 
-def load_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly sales ledger, one row per unit and month."""
-    return Inputs(spark, data_dir).ledger
+def load_monthly_sales(spark: SparkSession, data_dir: str | Inputs, destination: str | None = None) -> DataFrame:
+    """The monthly sales ledger, one row per unit and month, written as a table."""
+    return _written_table(spark, "monthly_sales", _inputs(spark, data_dir).ledger, destination)
 
 
-def listed_unit_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def listed_unit_checks(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Current checks of restaurants on the planning list."""
-    return Inputs(spark, data_dir).current_listed.select(*ck.CHECK_COLUMNS)
+    return _inputs(spark, data_dir).current_listed.select(*ck.CHECK_COLUMNS)
 
 
-def check_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_calendar(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Clock hours and calendar of every current listed check."""
-    return ck.with_calendar(Inputs(spark, data_dir).current_listed).select(
+    return ck.with_calendar(_inputs(spark, data_dir).current_listed).select(
         "check_id", "unit_id", "business_date", "open_hour", "close_hour",
         "month", "year", "iso_week", "weekday",
     )
 
 
-def check_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_channel(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Dine-in or takeaway for every current listed check."""
-    return Inputs(spark, data_dir).current_listed.select("check_id", "unit_id", channel().alias("channel"))
+    inp = _inputs(spark, data_dir)
+    return inp.current_listed.select("check_id", "unit_id", channel(inp.params).alias("channel"))
 
 
-def week_checks(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
-                week: int = DEFAULT.plan_week) -> DataFrame:
+def week_checks(spark: SparkSession, data_dir: str | Inputs, year: int | None = None,
+                week: int | None = None) -> DataFrame:
     """Current listed checks of one ISO week of one calendar year."""
-    return _week(Inputs(spark, data_dir), year, week).select(*ck.CHECK_COLUMNS)
+    return _week(_inputs(spark, data_dir), year, week).select(*ck.CHECK_COLUMNS)
 
 
 # ---------------------------------------------------------------- check quality
 
-def check_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_quality_report(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Current checks per restaurant and defect reason."""
-    inp = Inputs(spark, data_dir)
+    inp = _inputs(spark, data_dir)
     return ck.quality_report(inp.current, inp.units)
 
 
-def duplicate_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_checks(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Checks that landed more than once."""
-    return ck.duplicate_checks(Inputs(spark, data_dir).checks)
+    return ck.duplicate_checks(_inputs(spark, data_dir).checks)
 
 
-def late_checks(spark: SparkSession, data_dir: str, days: int = 3) -> DataFrame:
+def late_checks(spark: SparkSession, data_dir: str | Inputs, days: int = 3) -> DataFrame:
     """Late-landing current checks per restaurant and month."""
-    return ck.late_checks(Inputs(spark, data_dir).facts, days)
+    return ck.late_checks(_inputs(spark, data_dir).facts, days)
 
 
-def unit_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_day_totals(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Daily trading summary per listed restaurant."""
-    inp = Inputs(spark, data_dir)
+    inp = _inputs(spark, data_dir)
     return ck.day_totals(ck.listed(inp.facts, inp.units))
 
 
-def monthly_sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_sales_reconciliation(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """The monthly ledger against the monthly sums of the checks."""
-    inp = Inputs(spark, data_dir)
+    inp = _inputs(spark, data_dir)
     return ck.sales_reconciliation(inp.ledger, ck.day_totals(ck.listed(inp.facts, inp.units)), inp.units)
 
 
@@ -172,21 +205,23 @@ def _buckets(inp: Inputs) -> DataFrame:
     return dm.sales_by_stay(inp.facts).join(inp.units.select("unit_id", "profile"), "unit_id")
 
 
-def sales_by_stay(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_stay(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """All and dine-in sales per listed unit, day, opening and closing hour."""
-    return _buckets(Inputs(spark, data_dir)).select(*dm.BUCKET, "sales", "floor_sales")
+    return _buckets(_inputs(spark, data_dir)).select(*dm.BUCKET, "sales", "floor_sales")
 
 
-def stay_covers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stay_covers(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Dishes and seated guests of every stay bucket."""
-    return dm.stay_covers(_buckets(Inputs(spark, data_dir))).select(
+    inp = _inputs(spark, data_dir)
+    return dm.stay_covers(_buckets(inp), params=inp.params).select(
         *dm.BUCKET, "sales", "floor_sales", "dishes", "guests"
     )
 
 
-def stay_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def stay_occupancy(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Occupancy rows from arrivals matched with departures."""
-    covers = dm.stay_covers(_buckets(Inputs(spark, data_dir)))
+    inp = _inputs(spark, data_dir)
+    covers = dm.stay_covers(_buckets(inp), params=inp.params)
     return dm.stay_occupancy(covers, ("profile",)).select(*NEED_COLUMNS[:7])
 
 
@@ -194,120 +229,123 @@ def _monthly_need(inp: Inputs) -> DataFrame:
     return mp.monthly_need(inp.facts, inp.units, inp.params)
 
 
-def hourly_staff_need(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_staff_need(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """People, waiters and cooks of every occupancy row."""
-    return _monthly_need(Inputs(spark, data_dir)).select(*NEED_COLUMNS)
+    return _monthly_need(_inputs(spark, data_dir)).select(*NEED_COLUMNS)
 
 
-def unit_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_profiles(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Service hours and stay rate per listed unit and horizon."""
-    return pf.unit_profiles(Inputs(spark, data_dir).units)
+    inp = _inputs(spark, data_dir)
+    return pf.unit_profiles(inp.units, inp.params)
 
 
-def unit_shift_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_shift_coverage(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Which shift covers which service hour per unit and horizon."""
-    return sh.unit_shift_coverage(Inputs(spark, data_dir).units)
+    inp = _inputs(spark, data_dir)
+    return sh.unit_shift_coverage(inp.units, inp.params)
 
 
-def baseline_waiters_monthly(spark: SparkSession, data_dir: str,
-                             year: int = DEFAULT.monthly_baseline_year) -> DataFrame:
+def baseline_waiters_monthly(spark: SparkSession, data_dir: str | Inputs,
+                             year: int | None = None) -> DataFrame:
     """Rounded-up mean waiter need per unit and hour in the baseline year."""
-    need = _monthly_need(Inputs(spark, data_dir))
-    return pf.baseline_waiters(need, MONTHLY, year, DEFAULT.monthly_baseline_to)
+    inp = _inputs(spark, data_dir)
+    year = inp.params.monthly_baseline_year if year is None else year
+    return pf.baseline_waiters(_monthly_need(inp), MONTHLY, year, inp.params.monthly_baseline_to, params=inp.params)
 
 
-def monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_profile(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Hourly 95th-percentile staffing profile per unit and calendar month."""
-    inp = Inputs(spark, data_dir)
-    return mp.monthly_profile(_monthly_need(inp), inp.units).select(
+    inp = _inputs(spark, data_dir)
+    return mp.monthly_profile(_monthly_need(inp), inp.units, params=inp.params).select(
         "unit_id", "month", "hour", *PROFILE_MEASURES
     )
 
 
-def approx_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_monthly_profile(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Monthly profile with approximate percentiles of waiters and cooks."""
-    inp = Inputs(spark, data_dir)
-    return mp.monthly_profile(_monthly_need(inp), inp.units, approx=True).select(
+    inp = _inputs(spark, data_dir)
+    return mp.monthly_profile(_monthly_need(inp), inp.units, approx=True, params=inp.params).select(
         "unit_id", "month", "hour", *PROFILE_MEASURES
     )
 
 
 def _monthly_profile_plain(inp: Inputs, approx: bool = False) -> DataFrame:
-    return mp.monthly_profile(_monthly_need(inp), inp.units, approx=approx, baseline=False)
+    return mp.monthly_profile(_monthly_need(inp), inp.units, approx=approx, baseline=False, params=inp.params)
 
 
-def demand_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_by_role(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Monthly profile as one demand value per unit, month, hour and role."""
-    prof = _monthly_profile_plain(Inputs(spark, data_dir))
+    prof = _monthly_profile_plain(_inputs(spark, data_dir))
     return pf.demand_by_role(prof, by=("month",))
 
 
-def demand_series_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_series_monthly(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Monthly demand per unit, month and role as an hour-ordered series."""
-    prof = _monthly_profile_plain(Inputs(spark, data_dir))
-    return pf.demand_series(prof, MONTHLY, by=("month",)).select(
+    inp = _inputs(spark, data_dir)
+    return pf.demand_series(_monthly_profile_plain(inp), MONTHLY, by=("month",), params=inp.params).select(
         "unit_id", "month", "role", "first_hour", "demand"
     )
 
 
 def _monthly_covered(inp: Inputs, approx: bool = False) -> DataFrame:
-    return cover(_monthly_profile_plain(inp, approx), MONTHLY, by=("month",))
+    return cover(_monthly_profile_plain(inp, approx), MONTHLY, by=("month",), params=inp.params)
 
 
-def min_headcount_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def min_headcount_monthly(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Fewest waiters and cooks per unit and month covering every hour."""
-    return min_headcount(_monthly_covered(Inputs(spark, data_dir)), by=("month",))
+    return min_headcount(_monthly_covered(_inputs(spark, data_dir)), by=("month",))
 
 
-def approx_min_headcount_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_min_headcount_monthly(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Monthly minimum headcount from the approximate profile."""
-    return min_headcount(_monthly_covered(Inputs(spark, data_dir), approx=True), by=("month",))
+    return min_headcount(_monthly_covered(_inputs(spark, data_dir), approx=True), by=("month",))
 
 
 def _monthly_plan(inp: Inputs) -> mp.MonthlyPlan:
     return mp.plan_monthly(inp.facts, inp.units, inp.labels, inp.params)
 
 
-def plan_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_monthly(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """The monthly shift plan; the plan and both summaries are written as
     tables and the written plan is returned."""
-    inp = Inputs(spark, data_dir)
+    inp = _inputs(spark, data_dir)
     paths = mp.write_monthly_plan(spark, inp.facts, inp.units, inp.labels,
                                   run_dir(spark, "plan_monthly"), inp.params)
     return spark.read.parquet(paths["plan"])
 
 
-def role_summary_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_summary_monthly(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """People per planning profile, role and month."""
-    return _monthly_plan(Inputs(spark, data_dir)).role_summary
+    return _monthly_plan(_inputs(spark, data_dir)).role_summary
 
 
-def unit_shift_summary_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_shift_summary_monthly(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """People per unit, role, shift labels and month."""
-    return _monthly_plan(Inputs(spark, data_dir)).unit_summary
+    return _monthly_plan(_inputs(spark, data_dir)).unit_summary
 
 
-def percentile_sensitivity(spark: SparkSession, data_dir: str,
+def percentile_sensitivity(spark: SparkSession, data_dir: str | Inputs,
                            quantiles=(0.5, 0.75, 0.9, 0.95, 0.99)) -> DataFrame:
     """Monthly minimum headcount for several service percentiles, all taken
     in the same aggregation."""
-    inp = Inputs(spark, data_dir)
+    inp = _inputs(spark, data_dir)
     qs = [float(q) for q in quantiles]
     prof = pf.hourly_profile(_monthly_need(inp), pf.month_frame(inp.units), MONTHLY,
-                             by=("month",), q=qs)
+                             by=("month",), q=qs, params=inp.params)
     per_q = prof.select(
         "unit_id", "profile", "month", "hour",
         F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"),
                               F.col("waiters").alias(WAITERS), F.col("cooks").alias(COOKS))),
     )
-    covered = cover(per_q, MONTHLY, by=("month",), keys=("q",))
+    covered = cover(per_q, MONTHLY, by=("month",), keys=("q",), params=inp.params)
     return min_headcount(covered, by=("month",), keys=("q",))
 
 
-def monthly_plan_by_year(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+def monthly_plan_by_year(spark: SparkSession, data_dir: str | Inputs, year: int | None = None) -> DataFrame:
     """Monthly minimum headcount per calendar year instead of pooled; of all years
     or of one."""
-    inp = Inputs(spark, data_dir)
+    inp = _inputs(spark, data_dir)
     need = _monthly_need(inp)
     if year is not None:
         need = need.where(F.year("business_date") == year)
@@ -315,25 +353,25 @@ def monthly_plan_by_year(spark: SparkSession, data_dir: str, year: int | None =
     # Every current listed check lies in a stay bucket and so in a need row:
     # the years of the need rows are the years of the current listed checks.
     years = need.select(F.year("business_date").alias("year"))
-    prof = mp.monthly_profile_by_year(need, inp.units, years)
-    covered = cover(prof, MONTHLY, by=("year", "month"))
+    prof = mp.monthly_profile_by_year(need, inp.units, years, inp.params)
+    covered = cover(prof, MONTHLY, by=("year", "month"), params=inp.params)
     return covered.select("year", "unit_id", "month", "role", "headcount")
 
 
-def shift_plan_slack(spark: SparkSession, data_dir: str) -> DataFrame:
+def shift_plan_slack(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Idle people per unit, month, role and hour of the monthly plan."""
-    covered = _monthly_covered(Inputs(spark, data_dir))
-    return sh.hourly_slack(covered, MONTHLY, keep=("unit_id", "month", "role")).select(
+    inp = _inputs(spark, data_dir)
+    return sh.hourly_slack(_monthly_covered(inp), MONTHLY, ("unit_id", "month", "role"), inp.params).select(
         "unit_id", "month", "role", "hour", "demand", "staffed", "slack"
     )
 
 
-def occupancy_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def occupancy_heatmap(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Mean people present, waiters and cooks per listed unit, weekday and
     hour over all occupancy rows: the typical week planners hold a profile
     against. ``rows`` counts the occupancy rows behind each mean; cooks are
     averaged over rows where they are known."""
-    need = _monthly_need(Inputs(spark, data_dir))
+    need = _monthly_need(_inputs(spark, data_dir))
     return (
         need.groupBy("unit_id", weekday_name("business_date").alias("weekday"), "hour")
         .agg(
@@ -345,11 +383,11 @@ def occupancy_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def plan_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_stability(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Change of the monthly minimum headcount from the previous month per
     listed unit and role: months 2-12 against 1-11, so plans that swing stand
     out. The window holds the 12 months of one unit and role."""
-    heads = min_headcount(_monthly_covered(Inputs(spark, data_dir)), by=("month",))
+    heads = min_headcount(_monthly_covered(_inputs(spark, data_dir)), by=("month",))
     previous = F.lag("headcount").over(Window.partitionBy("unit_id", "role").orderBy("month"))
     return (
         heads.withColumn("previous", previous)
@@ -359,43 +397,44 @@ def plan_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def paid_hours_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def paid_hours_plan(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """People and paid hours per listed unit, month, role and shift length, beside
     the roster of as many people that pays the fewest hours."""
-    series = pf.demand_series(_monthly_profile_plain(Inputs(spark, data_dir)), MONTHLY, by=("month",))
-    return sh.paid_hours(series, MONTHLY, keep=("unit_id", "month", "role"))
+    inp = _inputs(spark, data_dir)
+    series = pf.demand_series(_monthly_profile_plain(inp), MONTHLY, by=("month",), params=inp.params)
+    return sh.paid_hours(series, MONTHLY, ("unit_id", "month", "role"), inp.params)
 
 
-def plan_own_formats(spark: SparkSession, data_dir: str,
+def plan_own_formats(spark: SparkSession, data_dir: str | Inputs,
                      formats: tuple[FormatRules, ...] = OWN_FORMATS) -> DataFrame:
     """Monthly minimum headcount where the given restaurant formats have their own
     hours, stay rate, guests per waiter and spend per head."""
-    inp = Inputs(spark, data_dir)
+    inp = _inputs(spark, data_dir)
     # Every format reads the buckets, so they are summed from the checks once.
     buckets = _staged(spark, "plan_own_formats", dm.sales_by_stay(inp.facts))
-    return headcount_by_format(buckets, inp.units, formats)
+    return headcount_by_format(buckets, inp.units, formats, inp.params)
 
 
-def profile_backtest(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
+def profile_backtest(spark: SparkSession, data_dir: str | Inputs, year: int = 2019) -> DataFrame:
     """How often, and by how many people, the hourly profile of ``year`` would have
     left each restaurant short in the next year."""
-    inp = Inputs(spark, data_dir)
+    inp = _inputs(spark, data_dir)
     both = inp.facts.where(F.year("business_date").isin(year, year + 1))
-    need = _staged(spark, "profile_backtest", mp.monthly_need(both, inp.units))
-    return review.profile_backtest(need, inp.units, year)
+    need = _staged(spark, "profile_backtest", mp.monthly_need(both, inp.units, inp.params))
+    return review.profile_backtest(need, inp.units, year, inp.params)
 
 
-def new_unit_headcount(spark: SparkSession, data_dir: str, year: int = DEFAULT.report_year) -> DataFrame:
+def new_unit_headcount(spark: SparkSession, data_dir: str | Inputs, year: int | None = None) -> DataFrame:
     """Estimated monthly headcount of listed restaurants without any checks, from
     their ledger sales and the trend of the others."""
-    inp = Inputs(spark, data_dir)
+    inp = _inputs(spark, data_dir)
     report = _staged(spark, "new_unit_headcount", _monthly_report(inp, year))
-    return review.new_unit_headcount(report, inp.facts.select("unit_id").distinct())
+    return review.new_unit_headcount(report, inp.facts.select("unit_id").distinct(), inp.params)
 
 
 # ---------------------------------------------------------------- weekly
 
-def plan_coming_week(spark: SparkSession, data_dir: str, monday: dt.date = dt.date(2020, 9, 7),
+def plan_coming_week(spark: SparkSession, data_dir: str | Inputs, monday: dt.date = dt.date(2020, 9, 7),
                      destination: str | None = None) -> DataFrame:
     """Headcount for a week that has not traded yet, from the same week a year
     earlier and each restaurant's recent growth.
@@ -403,7 +442,7 @@ def plan_coming_week(spark: SparkSession, data_dir: str, monday: dt.date = dt.da
     The people per shift are added to the table ``destination`` (default: a new one
     in the work folder), where the latest plan of a week replaces earlier ones.
     """
-    inp = Inputs(spark, data_dir)
+    inp = _inputs(spark, data_dir)
     path = destination or run_dir(spark, "plan_coming_week")
     shifts = coming.coming_week_shifts(inp.checks, inp.units, inp.labels, monday, inp.params)
     runs.add_run(shifts, path)
@@ -411,7 +450,7 @@ def plan_coming_week(spark: SparkSession, data_dir: str, monday: dt.date = dt.da
     return plan.groupBy("unit_id", "day", "role", "growth").agg(F.sum("headcount").alias("headcount"))
 
 
-def issued_weekly_plans(spark: SparkSession, data_dir: str, store: str | None = None,
+def issued_weekly_plans(spark: SparkSession, data_dir: str | Inputs, store: str | None = None,
                         reissue: tuple[tuple[int, int], ...] = ()) -> DataFrame:
     """Every weekly plan as issued, beside what today's checks would give.
 
@@ -419,7 +458,7 @@ def issued_weekly_plans(spark: SparkSession, data_dir: str, store: str | None =
     folder). Only weeks that it lacks, and the (year, week) pairs in ``reissue``, are
     added; all others stay as they were issued.
     """
-    inp = Inputs(spark, data_dir)
+    inp = _inputs(spark, data_dir)
     path = store or run_dir(spark, "issued_weekly_plans/store")
     found = _staged(spark, "issued_weekly_plans", issued.issued_and_current(inp.checks, inp.units, inp.params))
     plans = found.drop("current_headcount")
@@ -435,184 +474,194 @@ def issued_weekly_plans(spark: SparkSession, data_dir: str, store: str | None =
     )
 
 
-def _growth(growth) -> F.Column:
-    return decimal_lit(DEFAULT.growth if growth is None else growth)
+def _growth(inp: Inputs, growth) -> F.Column:
+    return decimal_lit(inp.params.growth if growth is None else growth)
 
 
 def _week(inp: Inputs, year: int, week: int) -> DataFrame:
-    return ck.listed(inp.current_week(year, week), inp.units)
+    return ck.listed(inp.current_week(*inp.planned(year, week)), inp.units)
 
 
-def weekly_arrivals(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
-                    week: int = DEFAULT.plan_week, growth=None) -> DataFrame:
+def weekly_arrivals(spark: SparkSession, data_dir: str | Inputs, year: int | None = None,
+                    week: int | None = None, growth=None) -> DataFrame:
     """Dishes and arriving guests per unit, day and opening hour of the week."""
-    return dm.weekly_arrivals(_week(Inputs(spark, data_dir), year, week), _growth(growth))
+    inp = _inputs(spark, data_dir)
+    return dm.weekly_arrivals(_week(inp, year, week), _growth(inp, growth), inp.params)
 
 
-def weekly_departures(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
-                      week: int = DEFAULT.plan_week, growth=None) -> DataFrame:
+def weekly_departures(spark: SparkSession, data_dir: str | Inputs, year: int | None = None,
+                      week: int | None = None, growth=None) -> DataFrame:
     """Seated guests leaving per unit, day and closing hour of the week."""
-    return dm.weekly_departures(_week(Inputs(spark, data_dir), year, week), _growth(growth))
+    inp = _inputs(spark, data_dir)
+    return dm.weekly_departures(_week(inp, year, week), _growth(inp, growth), inp.params)
 
 
-def weekly_hourly_flow(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
-                       week: int = DEFAULT.plan_week, growth=None) -> DataFrame:
+def weekly_hourly_flow(spark: SparkSession, data_dir: str | Inputs, year: int | None = None,
+                       week: int | None = None, growth=None) -> DataFrame:
     """Arrivals with the same hour's departures beside them."""
-    wk = _week(Inputs(spark, data_dir), year, week)
-    g = _growth(growth)
-    return dm.hourly_flow(dm.weekly_arrivals(wk, g), dm.weekly_departures(wk, g))
+    inp = _inputs(spark, data_dir)
+    wk, g = _week(inp, year, week), _growth(inp, growth)
+    return dm.hourly_flow(dm.weekly_arrivals(wk, g, inp.params), dm.weekly_departures(wk, g, inp.params))
 
 
-def unit_floor_guests(spark: SparkSession, data_dir: str, growth=None) -> DataFrame:
+def unit_floor_guests(spark: SparkSession, data_dir: str | Inputs, growth=None) -> DataFrame:
     """Each check with its restaurant's all-time dine-in sales over its spend.
 
     The facts are written once and read for the totals and for the checks. The
     totals are written too, so that Spark knows their size when it joins them.
     """
-    inp = Inputs(spark, data_dir)
+    inp = _inputs(spark, data_dir)
     facts = _staged(spark, "unit_floor_guests", ck.listed(inp.facts, inp.units))
     totals = _staged(spark, "unit_floor_guests", dm.unit_floor_sales(facts))
-    return dm.unit_floor_guests(facts, totals, _growth(growth))
+    return dm.unit_floor_guests(facts, totals, _growth(inp, growth), inp.params)
 
 
 def _weekly_need(inp: Inputs, year: int, week: int, growth) -> DataFrame:
+    year, week = inp.planned(year, week)
     return wp.weekly_need(inp.facts_week(year, week), inp.units, year, week, growth, inp.params)
 
 
-def weekly_staff_need(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
-                      week: int = DEFAULT.plan_week, growth=None) -> DataFrame:
+def weekly_staff_need(spark: SparkSession, data_dir: str | Inputs, year: int | None = None,
+                      week: int | None = None, growth=None) -> DataFrame:
     """Occupancy rows with people, waiters and cooks for one week."""
-    return _weekly_need(Inputs(spark, data_dir), year, week, growth).select(*NEED_COLUMNS)
+    return _weekly_need(_inputs(spark, data_dir), year, week, growth).select(*NEED_COLUMNS)
 
 
-def baseline_waiters_weekly(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
-                            week: int = DEFAULT.plan_week, growth=None) -> DataFrame:
+def baseline_waiters_weekly(spark: SparkSession, data_dir: str | Inputs, year: int | None = None,
+                            week: int | None = None, growth=None) -> DataFrame:
     """Rounded-up mean waiter need per unit and hour over the planned week."""
-    return wp.weekly_baseline(_weekly_need(Inputs(spark, data_dir), year, week, growth))
+    inp = _inputs(spark, data_dir)
+    return wp.weekly_baseline(_weekly_need(inp, year, week, growth), params=inp.params)
 
 
-def weekly_profile(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
-                   week: int = DEFAULT.plan_week, growth=None) -> DataFrame:
+def weekly_profile(spark: SparkSession, data_dir: str | Inputs, year: int | None = None,
+                   week: int | None = None, growth=None) -> DataFrame:
     """Hourly 95th-percentile profile of each unit over the planned week."""
-    inp = Inputs(spark, data_dir)
-    return wp.weekly_profile(_weekly_need(inp, year, week, growth), inp.units).select(
+    inp = _inputs(spark, data_dir)
+    return wp.weekly_profile(_weekly_need(inp, year, week, growth), inp.units, params=inp.params).select(
         "unit_id", "hour", *PROFILE_MEASURES
     )
 
 
-def approx_weekly_profile(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
-                          week: int = DEFAULT.plan_week, growth=None) -> DataFrame:
+def approx_weekly_profile(spark: SparkSession, data_dir: str | Inputs, year: int | None = None,
+                          week: int | None = None, growth=None) -> DataFrame:
     """Weekly profile with approximate percentiles."""
-    inp = Inputs(spark, data_dir)
-    return wp.weekly_profile(_weekly_need(inp, year, week, growth), inp.units, approx=True).select(
+    inp = _inputs(spark, data_dir)
+    return wp.weekly_profile(
+        _weekly_need(inp, year, week, growth), inp.units, approx=True, params=inp.params
+    ).select(
         "unit_id", "hour", *PROFILE_MEASURES
     )
 
 
-def active_weekdays(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
-                    week: int = DEFAULT.plan_week, growth=None) -> DataFrame:
+def active_weekdays(spark: SparkSession, data_dir: str | Inputs, year: int | None = None,
+                    week: int | None = None, growth=None) -> DataFrame:
     """Weekdays on which each unit traded in the planned week."""
-    need = _weekly_need(Inputs(spark, data_dir), year, week, growth)
-    return pf.active_days(need, WEEKLY).select("unit_id", "weekday")
+    inp = _inputs(spark, data_dir)
+    return pf.active_days(_weekly_need(inp, year, week, growth), WEEKLY, params=inp.params).select("unit_id", "weekday")
 
 
-def weekday_profile(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
-                    week: int = DEFAULT.plan_week, growth=None) -> DataFrame:
+def weekday_profile(spark: SparkSession, data_dir: str | Inputs, year: int | None = None,
+                    week: int | None = None, growth=None) -> DataFrame:
     """Hourly profile per unit and traded weekday of the planned week."""
-    need = _weekly_need(Inputs(spark, data_dir), year, week, growth)
-    return wp.weekday_profile(need).select("unit_id", "weekday", "hour", *PROFILE_MEASURES)
+    inp = _inputs(spark, data_dir)
+    return wp.weekday_profile(_weekly_need(inp, year, week, growth), params=inp.params).select("unit_id", "weekday", "hour", *PROFILE_MEASURES)
 
 
 def _weekly_covered(inp: Inputs, year: int, week: int, growth) -> DataFrame:
+    year, week = inp.planned(year, week)
     return wp.covered_week(inp.facts_week(year, week), inp.units, year, week, growth, inp.params)
 
 
-def demand_series_weekly(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
-                         week: int = DEFAULT.plan_week, growth=None) -> DataFrame:
+def demand_series_weekly(spark: SparkSession, data_dir: str | Inputs, year: int | None = None,
+                         week: int | None = None, growth=None) -> DataFrame:
     """Weekly and weekday demand per unit and role as hour-ordered series."""
-    inp = Inputs(spark, data_dir)
+    inp = _inputs(spark, data_dir)
     need = _weekly_need(inp, year, week, growth)
     series = wp.weekly_series(
-        wp.weekly_profile(need, inp.units, baseline=False), wp.weekday_profile(need, baseline=False)
+        wp.weekly_profile(need, inp.units, baseline=False, params=inp.params),
+        wp.weekday_profile(need, baseline=False, params=inp.params),
+        inp.params,
     )
     return series.select("unit_id", "day", "role", "first_hour", "demand")
 
 
-def min_headcount_weekly(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
-                         week: int = DEFAULT.plan_week, growth=None) -> DataFrame:
+def min_headcount_weekly(spark: SparkSession, data_dir: str | Inputs, year: int | None = None,
+                         week: int | None = None, growth=None) -> DataFrame:
     """Fewest people per unit and role for the week and each traded weekday."""
-    covered = _weekly_covered(Inputs(spark, data_dir), year, week, growth)
+    covered = _weekly_covered(_inputs(spark, data_dir), year, week, growth)
     return covered.select("unit_id", "day", "role", "headcount")
 
 
-def weekly_plan_slack(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
-                      week: int = DEFAULT.plan_week, growth=None) -> DataFrame:
+def weekly_plan_slack(spark: SparkSession, data_dir: str | Inputs, year: int | None = None,
+                      week: int | None = None, growth=None) -> DataFrame:
     """Idle people per unit, day, role and weekly service hour: people on the
     covering shifts of the plan minus the hour's demand. ``day`` is 'week'
     for the whole-week plan or the weekday name of a traded weekday's plan;
     the hours where a fixed roster over-staffs show where a split or a shorter
     shift would pay."""
-    covered = _weekly_covered(Inputs(spark, data_dir), year, week, growth)
-    return sh.hourly_slack(covered, WEEKLY, keep=("unit_id", "day", "role")).select(
+    inp = _inputs(spark, data_dir)
+    covered = _weekly_covered(inp, year, week, growth)
+    return sh.hourly_slack(covered, WEEKLY, ("unit_id", "day", "role"), inp.params).select(
         "unit_id", "day", "role", "hour", "demand", "staffed", "slack"
     )
 
 
 def _weekly_plan(inp: Inputs, year=None, week=None, growth=None) -> wp.WeeklyPlan:
-    year = inp.params.plan_year if year is None else year
-    week = inp.params.plan_week if week is None else week
+    year, week = inp.planned(year, week)
     return wp.plan_weekly(inp.facts_week(year, week), inp.units, inp.labels, year, week, growth, inp.params)
 
 
-def plan_weekly(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
-                week: int = DEFAULT.plan_week, growth=None) -> DataFrame:
+def plan_weekly(spark: SparkSession, data_dir: str | Inputs, year: int | None = None,
+                week: int | None = None, growth=None) -> DataFrame:
     """The weekly shift plan; plan, weekday plan and summaries are written as
     tables and the written weekly plan is returned."""
-    inp = Inputs(spark, data_dir)
+    inp = _inputs(spark, data_dir)
+    year, week = inp.planned(year, week)
     paths = wp.write_weekly_plan(spark, inp.facts_week(year, week), inp.units, inp.labels,
                                  run_dir(spark, "plan_weekly"), year, week, growth, inp.params)
     return spark.read.parquet(paths["plan"])
 
 
-def plan_weekday(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
-                 week: int = DEFAULT.plan_week, growth=None) -> DataFrame:
+def plan_weekday(spark: SparkSession, data_dir: str | Inputs, year: int | None = None,
+                 week: int | None = None, growth=None) -> DataFrame:
     """People per unit, traded weekday, role and shift."""
-    return _weekly_plan(Inputs(spark, data_dir), year, week, growth).weekday_plan
+    return _weekly_plan(_inputs(spark, data_dir), year, week, growth).weekday_plan
 
 
-def role_summary_weekly(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
-                        week: int = DEFAULT.plan_week, growth=None) -> DataFrame:
+def role_summary_weekly(spark: SparkSession, data_dir: str | Inputs, year: int | None = None,
+                        week: int | None = None, growth=None) -> DataFrame:
     """People per planning profile and role for the planned week."""
-    return _weekly_plan(Inputs(spark, data_dir), year, week, growth).role_summary
+    return _weekly_plan(_inputs(spark, data_dir), year, week, growth).role_summary
 
 
-def unit_shift_summary_weekly(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
-                              week: int = DEFAULT.plan_week, growth=None) -> DataFrame:
+def unit_shift_summary_weekly(spark: SparkSession, data_dir: str | Inputs, year: int | None = None,
+                              week: int | None = None, growth=None) -> DataFrame:
     """People per unit, role and shift labels for the planned week."""
-    return _weekly_plan(Inputs(spark, data_dir), year, week, growth).unit_summary
+    return _weekly_plan(_inputs(spark, data_dir), year, week, growth).unit_summary
 
 
-def weekday_shift_summary(spark: SparkSession, data_dir: str, year: int = DEFAULT.plan_year,
-                          week: int = DEFAULT.plan_week, growth=None) -> DataFrame:
+def weekday_shift_summary(spark: SparkSession, data_dir: str | Inputs, year: int | None = None,
+                          week: int | None = None, growth=None) -> DataFrame:
     """People per unit, role, weekday and shift labels."""
-    return _weekly_plan(Inputs(spark, data_dir), year, week, growth).weekday_summary.select(
+    return _weekly_plan(_inputs(spark, data_dir), year, week, growth).weekday_summary.select(
         "unit_id", "role", "weekday", "start_label", "end_label", "headcount"
     )
 
 
-def weekly_plans_all_weeks(spark: SparkSession, data_dir: str, growth=None) -> DataFrame:
+def weekly_plans_all_weeks(spark: SparkSession, data_dir: str | Inputs, growth=None) -> DataFrame:
     """Weekly minimum headcount of every traded week in one job."""
-    inp = Inputs(spark, data_dir)
+    inp = _inputs(spark, data_dir)
     need = _staged(spark, "weekly_plans_all_weeks", wp.all_weeks_need(inp.facts, inp.units, growth, inp.params))
     return wp.all_weeks_headcount(need, inp.units, inp.params).select(
         "year", "iso_week", "unit_id", "role", "headcount"
     )
 
 
-def growth_scenarios(spark: SparkSession, data_dir: str,
+def growth_scenarios(spark: SparkSession, data_dir: str | Inputs,
                      growths=("0.8", "0.9", "1", "1.1", "1.2", "1.5")) -> DataFrame:
     """Weekly minimum headcount under several sales growth factors."""
-    inp = Inputs(spark, data_dir)
+    inp = _inputs(spark, data_dir)
     week = inp.facts_week(inp.params.plan_year, inp.params.plan_week)
     return wp.growth_headcount(week, inp.units, growths, params=inp.params).select(
         "growth", "unit_id", "role", "headcount"
@@ -631,7 +680,7 @@ def _weekday_report(inp: Inputs) -> DataFrame:
 
 def _monthly_report(inp: Inputs, year: int | None = None) -> DataFrame:
     headcount = min_headcount(_monthly_covered(inp), by=("month",))
-    return rp.monthly_report(headcount, inp.ledger, inp.units, year)
+    return rp.monthly_report(headcount, inp.ledger, inp.units, year, inp.params)
 
 
 def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -640,24 +689,24 @@ def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     return sinks.read_report(spark, path, df.schema)
 
 
-def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_report(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Weekly report per unit and shift label, written and read back."""
-    return _written(spark, "weekly_report", _weekly_report(Inputs(spark, data_dir)))
+    return _written(spark, "weekly_report", _weekly_report(_inputs(spark, data_dir)))
 
 
-def weekday_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_report(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Weekday report per unit, weekday and shift label, written and read back."""
-    return _written(spark, "weekday_report", _weekday_report(Inputs(spark, data_dir)))
+    return _written(spark, "weekday_report", _weekday_report(_inputs(spark, data_dir)))
 
 
-def monthly_report(spark: SparkSession, data_dir: str, year: int = DEFAULT.report_year) -> DataFrame:
+def monthly_report(spark: SparkSession, data_dir: str | Inputs, year: int | None = None) -> DataFrame:
     """Monthly headcount beside ledger sales, written and read back."""
-    return _written(spark, "monthly_report", _monthly_report(Inputs(spark, data_dir), year))
+    return _written(spark, "monthly_report", _monthly_report(_inputs(spark, data_dir), year))
 
 
-def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_reports(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Writes the weekly, weekday and monthly reports and reports what was written."""
-    inp = Inputs(spark, data_dir)
+    inp = _inputs(spark, data_dir)
     root = run_dir(spark, "export_reports")
     week = inp.facts_week(inp.params.plan_year, inp.params.plan_week)
     # Both weekly reports read the same shift rows: written once, read twice.
@@ -675,38 +724,40 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _points(inp: Inputs, pattern=None, format_detail=None) -> DataFrame:
     report = _monthly_report(inp)
-    cooks = tr.cook_points(report, pattern).withColumn("series", F.lit(COOKS))
-    waiters = tr.waiter_points(report, format_detail).withColumn("series", F.lit(WAITERS))
+    cooks = tr.cook_points(report, pattern, inp.params).withColumn("series", F.lit(COOKS))
+    waiters = tr.waiter_points(report, format_detail, inp.params).withColumn("series", F.lit(WAITERS))
     return cooks.unionByName(waiters)
 
 
-def cook_sales_points(spark: SparkSession, data_dir: str, pattern: str = DEFAULT.cook_name_pattern) -> DataFrame:
+def cook_sales_points(spark: SparkSession, data_dir: str | Inputs, pattern: str | None = None) -> DataFrame:
     """Weekly sales in thousands against cook headcount for matching names."""
-    return tr.cook_points(_monthly_report(Inputs(spark, data_dir)), pattern)
+    inp = _inputs(spark, data_dir)
+    return tr.cook_points(_monthly_report(inp), pattern, inp.params)
 
 
-def waiter_sales_points(spark: SparkSession, data_dir: str, format_detail: str | None = None) -> DataFrame:
+def waiter_sales_points(spark: SparkSession, data_dir: str | Inputs, format_detail: str | None = None) -> DataFrame:
     """Monthly dine-in sales in thousands against waiter headcount."""
-    return tr.waiter_points(_monthly_report(Inputs(spark, data_dir)), format_detail)
+    inp = _inputs(spark, data_dir)
+    return tr.waiter_points(_monthly_report(inp), format_detail, inp.params)
 
 
-def trend_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_linear(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Least-squares line of headcount on sales per series."""
-    return tr.linear_fit(_points(Inputs(spark, data_dir)))
+    return tr.linear_fit(_points(_inputs(spark, data_dir)))
 
 
-def trend_quadratic(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_quadratic(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Least-squares parabola of headcount on sales per series."""
-    return tr.quadratic_fit(_points(Inputs(spark, data_dir)))
+    return tr.quadratic_fit(_points(_inputs(spark, data_dir)))
 
 
-def trend_fitted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_fitted_values(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Fitted linear and quadratic headcount at every sales point.
 
     The points are written once to the work folder, so the chain from the
     checks runs once although the points feed the fits and the fitted values.
     """
-    points = _staged(spark, "trend_fitted_values", _points(Inputs(spark, data_dir)))
+    points = _staged(spark, "trend_fitted_values", _points(_inputs(spark, data_dir)))
     return tr.fitted_values(points, tr.fits(points))
 
 
@@ -719,7 +770,7 @@ def ingest_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     from staffline.sources.ingest import ingest_checks as ingest
 
     store = run_dir(spark, "ingest_checks")
-    return ingest(spark, [tb.table_path(data_dir, "checks")], store, Inputs(spark, data_dir).units)
+    return ingest(spark, [tb.table_path(data_dir, "checks")], store, _inputs(spark, data_dir).units)
 
 
 def _stream_source(spark: SparkSession, landing: str) -> DataFrame:
@@ -740,7 +791,7 @@ def ingest_checks_stream(spark: SparkSession, landing: str) -> DataFrame:
     return read_current(spark, f"{root}/checks")
 
 
-def _streamed_totals(spark: SparkSession, landing: str, data_dir: str, name: str, to_deltas,
+def _streamed_totals(spark: SparkSession, landing: str, data_dir: str | Inputs, name: str, to_deltas,
                      keys) -> DataFrame:
     from staffline.streaming.checks import check_changes, read_totals, stream_deltas
 
@@ -748,10 +799,10 @@ def _streamed_totals(spark: SparkSession, landing: str, data_dir: str, name: str
     changes = check_changes(_stream_source(spark, landing))
     stream_deltas(changes, to_deltas, f"{root}/deltas", f"{root}/_progress").awaitTermination()
     totals = read_totals(spark, f"{root}/deltas", keys)
-    return ck.listed(totals, Inputs(spark, data_dir).units)
+    return ck.listed(totals, _inputs(spark, data_dir).units)
 
 
-def stream_sales_by_stay(spark: SparkSession, landing: str, data_dir: str) -> DataFrame:
+def stream_sales_by_stay(spark: SparkSession, landing: str, data_dir: str | Inputs) -> DataFrame:
     """Stay-bucket sales of listed units kept current from the check files
     landing in ``landing``; units come from ``data_dir``."""
     from staffline.streaming.checks import signed_stay_sales
@@ -760,7 +811,7 @@ def stream_sales_by_stay(spark: SparkSession, landing: str, data_dir: str) -> Da
     return totals.select(*dm.BUCKET, "sales", "floor_sales")
 
 
-def stream_unit_day_totals(spark: SparkSession, landing: str, data_dir: str) -> DataFrame:
+def stream_unit_day_totals(spark: SparkSession, landing: str, data_dir: str | Inputs) -> DataFrame:
     """Daily trading totals of listed units kept current from the check files
     landing in ``landing``; units come from ``data_dir``."""
     from staffline.streaming.checks import signed_day_totals
@@ -773,12 +824,13 @@ def stream_unit_day_totals(spark: SparkSession, landing: str, data_dir: str) ->
     )
 
 
-def plan_monthly_incremental(spark: SparkSession, landing: str, data_dir: str) -> DataFrame:
+def plan_monthly_incremental(spark: SparkSession, landing: str, data_dir: str | Inputs) -> DataFrame:
     """A stored monthly plan kept current from the check files landing in
     ``landing``, replanning only the restaurants whose checks changed."""
     from staffline.plans.incremental import incremental_plan, stored_plan
 
-    inp = Inputs(spark, data_dir)
+    inp = _inputs(spark, data_dir)
     root = run_dir(spark, "plan_monthly_incremental")
-    incremental_plan(_stream_source(spark, landing), root, f"{root}/_progress", inp.units).awaitTermination()
+    incremental_plan(_stream_source(spark, landing), root, f"{root}/_progress", inp.units,
+                     inp.params).awaitTermination()
     return stored_plan(spark, root, inp.units)
