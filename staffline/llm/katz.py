@@ -4,13 +4,12 @@ A pair seen in training keeps its Good-Turing discounted share of its first word
 occurrences. What the discounts free goes to unseen pairs in proportion to the
 words' own probabilities, so the probabilities after every word sum to one.
 
-Words that make up at least ``least_share`` of all tokens have pairs of their own. So
-the list sent to every task has at most 1 / ``least_share`` words, and a corpus of any
-size is treated alike. Rarer words share one class's pairs, and within the class each
-has a probability by its own count. Pairs are not bounded. Each block of documents
-lists its distinct pairs once, cut into slices by first word, and a slice of all
-blocks is counted and scored in one task. A first word that would fill a slice
-alone is dealt over all slices by its second word.
+Every word seen in training has pairs of its own. Pairs are keyed by the 64-bit hashes
+of their words, so no task needs a list of all words. Each block of documents lists
+its distinct pairs once, cut into slices by first word, and a slice of all blocks is
+counted and scored in one task, which gets the counts of the slice's words from the
+table of all words. A first word that would fill a slice alone is dealt over all
+slices by its second word.
 """
 
 from __future__ import annotations
@@ -36,10 +35,16 @@ DISCOUNTED = 5
 #: text makes a block of its own.
 BLOCK_CHARS = 1 << 22
 
+_DOCUMENTS = "ids array<string>, held_out array<boolean>, n_tokens array<long>"
 _BLOCKS = (
-    "block long, place int, id long, held_out boolean, n_tokens long, listed long, log_counts double, "
-    "rare array<long>, slice int, keys binary, trained binary, runs binary, places binary"
+    "slice int, block long, firsts binary, seconds binary, keys binary, trained binary, runs binary, places binary, "
+    + _DOCUMENTS
 )
+_SLICES = (
+    "slice int, firsts binary, seconds array<long>, keys binary, counts binary, sizes array<long>, "
+    "block long, pairs binary, runs binary, places binary, " + _DOCUMENTS
+)
+_SCORES = "block long, places binary, known binary, base array<double>, score array<double>, " + _DOCUMENTS
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -69,30 +74,27 @@ def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class Words:
-    """The word list: hashes in ascending order, training counts, and the model's
-    probability of each word, that of the unknown word last."""
+class WordShares:
+    """The model's probability of a single word, given its training count. All words
+    with count zero are one unknown word."""
 
-    hashes: np.ndarray
-    counts: np.ndarray
-    shares: np.ndarray
-    hot: np.ndarray  # first words that are dealt over all slices
-    slices: int
+    kept: np.ndarray
+    total: int
+    scale: float
+    unknown: float
 
-    @property
-    def width(self) -> int:
-        """A pair is first * width + second; after the words come unknown and start."""
-        return len(self.hashes) + 2
+    @classmethod
+    def learn(cls, sizes: dict[int, int], total: int) -> WordShares:
+        """From the number of words with each count."""
+        kept = discounts(sizes)
+        left = sum(n * kept[min(r, DISCOUNTED + 1)] * r for r, n in sizes.items()) / max(1, total)
+        # At least one unseen token in the whole text is expected.
+        scale = min(1.0, (1 - 1 / (total + 1)) / max(left, 1e-300))
+        return cls(kept, total, scale, 1 - scale * left)
 
-    def places(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at, len(self.hashes))
-
-    def slice_of(self, keys: np.ndarray) -> np.ndarray:
-        first, second = np.divmod(keys, self.width)
-        return (first + np.where(np.isin(first, self.hot), second, 0)) * 2654435761 % self.slices
+    def of(self, counts: np.ndarray) -> np.ndarray:
+        known = self.scale * self.kept[np.minimum(counts, DISCOUNTED + 1)] * counts / max(1, self.total)
+        return np.where(counts > 0, known, self.unknown)
 
 
 def _tokens(text: str | None) -> list[bytes]:
@@ -119,98 +121,106 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _word_list(words: DataFrame, total: int, least_share: float, slice_tokens: int, texts: int) -> Words:
-    """All words that make up at least ``least_share`` of ``total`` tokens."""
-    sizes = {r["count"]: r["n"] for r in words.groupBy("count").agg(F.count("*").alias("n")).collect()}
-    found = words.where(F.col("count") >= least_share * total).select("word", "count").toArrow()
-    hashes, counts = found["word"].to_numpy().view(np.uint64), found["count"].to_numpy()
-    order = np.argsort(hashes)
-    hashes, counts = hashes[order], counts[order]
-    shares = discounts(sizes)[np.minimum(counts, DISCOUNTED + 1)] * counts / max(1, total)
-    # At least one unseen token in the whole text is expected.
-    shares *= min(1.0, (1 - 1 / (total + 1)) / max(shares.sum(), 1e-300))
-    slices = max(1, -(-total // slice_tokens))
-    contexts = np.append(counts, [total - counts.sum(), texts])
-    hot = np.flatnonzero(contexts > total / slices) if slices > 1 else np.zeros(0, np.int64)
-    return Words(hashes, counts, np.append(shares, 1 - shares.sum()), hot, slices)
+def _cuts(values: np.ndarray) -> list[np.ndarray]:
+    """The places of each distinct value, values and places in ascending order."""
+    order = np.argsort(values, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(values[order])) + 1)
 
 
-def _blocks(docs: DataFrame, shared) -> DataFrame:
-    """One row for each document and one for each slice of a block's pairs."""
+def _blocks(docs: DataFrame, hot: np.ndarray, slices: int) -> DataFrame:
+    """One row for each slice of a block's pairs. A block's first row also has its
+    documents. First words in ``hot`` are dealt over all slices."""
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, hashes = shared.value, WordHashes()
-        start, unknown = len(words.hashes) + 1, len(words.hashes)
-        log_counts = np.log10(np.append(words.counts, 0) + 1.0)
+        hashes = WordHashes()
         for number, batch in enumerate(_parts(batches)):
-            block = (TaskContext.get().partitionId() << 32) + number
             found = [hashes.of(_tokens(text)) for text in batch["text"]]
             sizes = np.array([len(f) for f in found])
-            tokens = np.concatenate(found)
+            words, second = np.unique(np.concatenate(found).view(np.int64), return_inverse=True)
             del found
-            second, ends = words.places(tokens), sizes.cumsum()
-            first = np.concatenate([[start], second[:-1]])
-            first[ends[:-1]] = start
-            doc = np.repeat(np.arange(len(batch), dtype=np.int32), sizes)
-            known = second < unknown
-            rare = np.split(tokens[~known].view(np.int64), np.bincount(doc[~known], minlength=len(batch)).cumsum()[:-1])
-            yield pd.DataFrame(
-                {
-                    "block": block,
-                    "place": np.arange(len(batch)),
-                    "id": batch["id"].to_numpy(),
-                    "held_out": batch["held_out"].to_numpy(),
-                    "n_tokens": sizes,
-                    "listed": np.bincount(doc, known, len(batch)).astype(np.int64),
-                    "log_counts": np.bincount(doc, log_counts[second], len(batch)),
-                    "rare": rare,
-                    **dict.fromkeys(("slice", "keys", "trained", "runs", "places")),
-                }
-            )
-            # One block's tokens fill a task's memory, so arrays go once they are used.
-            del tokens, rare, known
-            keys = first * words.width + second
-            del first, second
+            # A text's first word follows the end of the text before.
+            keys = np.concatenate([second[-1:], second[:-1]]) * len(words) + second
+            del second
             order = np.argsort(keys, kind="stable")
-            keys, doc = keys[order], doc[order]
+            keys, doc = keys[order], np.repeat(np.arange(len(batch), dtype=np.int32), sizes)[order]
             del order
             at = np.flatnonzero(np.diff(keys, prepend=-1))
-            pairs, runs = keys[at], np.diff(at, append=len(keys))
+            runs = np.diff(at, append=len(keys))
+            first, second = np.divmod(keys[at], len(words))
             del keys
             trained = np.add.reduceat((~batch["held_out"].to_numpy(bool))[doc], at, dtype=np.int64)
-            of = words.slice_of(pairs)
-            of_doc = np.repeat(of, runs)
-            rows = [
-                (int(s), _pack(pairs[own]), _pack(trained[own]), _pack(runs[own]), _pack(doc[of_doc == s]))
-                for s in np.unique(of)
-                for own in [of == s]
-            ]
-            columns = ["slice", "keys", "trained", "runs", "places"]
-            none = dict.fromkeys(("place", "id", "held_out", "n_tokens", "listed", "log_counts", "rare"))
-            yield pd.DataFrame(rows, columns=columns).assign(block=block, **none)
+            dealt = words[first] ^ np.where(np.isin(words, hot)[first], words[second], 0)
+            of = (dealt.view(np.uint64) % np.uint64(slices)).astype(np.int32)
+            rows = []
+            for own, tokens in zip(_cuts(of), _cuts(np.repeat(of, runs)), strict=True):
+                (firsts, a), (seconds, b) = (np.unique(x[own], return_inverse=True) for x in (first, second))
+                packed = (words[firsts], words[seconds], a * len(seconds) + b, trained[own], runs[own], doc[tokens])
+                rows.append((int(of[own[0]]), (TaskContext.get().partitionId() << 32) + number, *map(_pack, packed)))
+            documents = [(batch["id"].to_numpy(object), batch["held_out"].to_numpy(bool), sizes)]
+            documents += [(None, None, None)] * (len(rows) - 1)
+            columns = [c.split()[0] for c in _BLOCKS.split(", ")]
+            yield pd.DataFrame([r + d for r, d in zip(rows, documents, strict=True)], columns=columns)
 
     return docs.mapInPandas(split, _BLOCKS)
 
 
-def _pair_counts(slices: pd.DataFrame) -> pd.DataFrame:
-    """The training count of each pair in one slice of all blocks."""
-    keys = np.concatenate([_unpack(k) for k in slices["keys"]])
-    pairs, at = np.unique(keys, return_inverse=True)
-    counts = np.bincount(at, np.concatenate([_unpack(t) for t in slices["trained"]])).astype(np.int64)
-    pairs, counts = pairs[counts > 0], counts[counts > 0]
-    sizes = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
-    row = {"slice": slices["slice"].iloc[0], "pairs": _pack(pairs), "counts": _pack(counts)}
-    return pd.DataFrame([row | {"sizes": sizes[1 : DISCOUNTED + 2]}])
+def _pair_counts(blocks: pd.DataFrame) -> pd.DataFrame:
+    """The pairs in one slice of all blocks with their training counts, then for each
+    block which of them it has."""
+    own = [(_unpack(f), _unpack(s)) for f, s in zip(blocks["firsts"], blocks["seconds"], strict=True)]
+    firsts, seconds = (np.unique(np.concatenate(words)) for words in zip(*own, strict=True))
+    keys = []
+    for (a, b), packed in zip(own, blocks["keys"], strict=True):
+        first, second = np.divmod(_unpack(packed), len(b))
+        keys.append(np.searchsorted(firsts, a)[first] * len(seconds) + np.searchsorted(seconds, b)[second])
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    keys, at = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.bincount(at, np.concatenate([_unpack(t) for t in blocks["trained"]])).astype(np.int64)
+    sizes = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
+    model = {"firsts": _pack(firsts), "seconds": seconds, "keys": _pack(keys), "counts": _pack(counts), "sizes": sizes}
+    asked = blocks.drop(columns=["firsts", "seconds", "keys", "trained"])
+    asked["pairs"] = [_pack(pairs) for pairs in np.split(at, ends)]
+    rows = [{"slice": blocks["slice"].iloc[0], **model}, *asked.to_dict("records")]
+    columns = [c.split()[0] for c in _SLICES.split(", ")]
+    return pd.DataFrame({c: pd.Series([r.get(c) for r in rows], dtype=object) for c in columns})
 
 
-def _sums(pairs: np.ndarray, counts: np.ndarray, words: Words, kept: np.ndarray) -> pd.DataFrame:
-    """For each first word: its pairs, what the discounts leave of them, and the
+@dataclass(frozen=True)
+class Slice:
+    """The pairs of one slice: places of their words, training counts, and the
     probability of the second words on their own."""
-    first, second = np.divmod(pairs, words.width)
-    found, at = np.unique(first, return_inverse=True)
-    left = kept[np.minimum(counts, DISCOUNTED + 1)] * counts
-    sums = {"total": counts, "left": left, "seen": words.shares[second]}
-    return pd.DataFrame({"first": found, **{k: np.bincount(at, v, len(found)) for k, v in sums.items()}})
+
+    firsts: np.ndarray
+    first: np.ndarray
+    counts: np.ndarray
+    shares: np.ndarray
+
+    def sums(self, kept: np.ndarray) -> pd.DataFrame:
+        """For each first word: its pairs, what the discounts leave of them, and the
+        probability of the second words on their own."""
+        left = kept[np.minimum(self.counts, DISCOUNTED + 1)] * self.counts
+        sums = {"total": self.counts, "left": left, "seen": self.shares * (self.counts > 0)}
+        return pd.DataFrame({k: np.bincount(self.first, v, len(self.firsts)) for k, v in sums.items()}, self.firsts)
+
+    def log_shares(self, sums: pd.DataFrame, kept: np.ndarray) -> np.ndarray:
+        """log10 of each pair's probability: its own if it was seen, else the weight of
+        its first word times the second word's; the latter alone for a new first word."""
+        total, left, seen = (sums[c].to_numpy(float) for c in ("total", "left", "seen"))
+        factor, weight = np.ones(len(sums)), np.ones(len(sums))
+        old = total > 0
+        factor[old], weight[old] = backoff(total[old], left[old], seen[old])
+        own = factor[self.first] * kept[np.minimum(self.counts, DISCOUNTED + 1)] * self.counts
+        own /= np.maximum(total, 1)[self.first]
+        return np.log10(np.maximum(np.where(self.counts > 0, own, weight[self.first] * self.shares), 1e-300))
+
+
+def _slice(row, words: pd.DataFrame, shares: WordShares) -> tuple[Slice, np.ndarray]:
+    """A slice's pairs and the training counts of their second words. ``words`` has
+    the slice's words that were seen in training."""
+    seconds, known = np.asarray(row["seconds"], np.int64), np.zeros(len(row["seconds"]), np.int64)
+    known[np.searchsorted(seconds, words["word"].to_numpy(np.int64))] = words["count"]
+    first, second = np.divmod(_unpack(row["keys"]), len(seconds))
+    return Slice(_unpack(row["firsts"]), first, _unpack(row["counts"]), shares.of(known)[second]), known[second]
 
 
 def backoff(total: np.ndarray, left: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -224,29 +234,11 @@ def backoff(total: np.ndarray, left: np.ndarray, seen: np.ndarray) -> tuple[np.n
     return factor, np.where(rest > 1e-9, (1 - factor * share) / np.maximum(rest, 1e-9), 0)
 
 
-def _log_shares(keys: np.ndarray, model: tuple, sums: pd.DataFrame, words: Words, kept: np.ndarray) -> np.ndarray:
-    """log10 of each pair's probability: its own if it was seen, else the weight of
-    its first word times the second word's; the latter alone for a new first word."""
-    pairs, counts = model
-    first, second = np.divmod(keys, words.width)
-    share = words.shares[second].copy()
-    if len(pairs):
-        contexts = sums["first"].to_numpy()
-        factor, weight = backoff(*(sums[c].to_numpy(float) for c in ("total", "left", "seen")))
-        of = np.minimum(np.searchsorted(contexts, first), len(contexts) - 1)
-        at = np.minimum(np.searchsorted(pairs, keys), len(pairs) - 1)
-        count, total = counts[at], sums["total"].to_numpy()[of]
-        own = factor[of] * kept[np.minimum(count, DISCOUNTED + 1)] * count / total
-        share = np.where(contexts[of] == first, np.where(pairs[at] == keys, own, weight[of] * share), share)
-    return np.log10(np.maximum(share, 1e-300))
-
-
 def score_texts(
     docs: DataFrame,
     id_col: str,
     text_col: str,
     held_out,
-    least_share: float = 1 / (1 << 21),
     slice_tokens: int = 1 << 21,
 ) -> DataFrame:
     """Scores every text with a model learned from the rows where ``held_out`` (a
@@ -260,94 +252,69 @@ def score_texts(
     are scored, and learned from, one by one; other columns are ignored.
     """
     rows = docs.select(
-        F.col(id_col).cast("long").alias("id"),
+        # As text, since pandas would round large numbers next to a null.
+        F.col(id_col).cast("long").cast("string").alias("id"),
         F.col(text_col).alias("text"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
     )
     words = staged(_word_counts(rows.where("not held_out")), "words")
-    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    texts = rows.where("not held_out").count()
-    listed = _word_list(words, total, least_share, slice_tokens, texts)
-    unlisted_tokens = total - int(listed.counts.sum())
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast(listed)
-
-    blocks = staged(_blocks(rows, shared), "word-pairs")
-    slices = blocks.where("slice is not null").select("block", "slice", "keys", "trained", "runs", "places")
-    model = staged(
-        slices.select("slice", "keys", "trained")
-        .groupBy("slice")
-        .applyInPandas(_pair_counts, "slice int, pairs binary, counts binary, sizes array<long>"),
-        "pair-counts",
-    )
-    sizes = model.select(F.posexplode("sizes").alias("r", "n")).groupBy("r").agg(F.sum("n").alias("n")).collect()
-    kept = discounts({r["r"] + 1: r["n"] for r in sizes})
-
-    def hot_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for pairs, counts in zip(batch["pairs"], batch["counts"], strict=True):
-                sums = _sums(_unpack(pairs), _unpack(counts), shared.value, kept)
-                yield sums[np.isin(sums["first"], shared.value.hot)]
-
-    # At most one first word for each slice is that frequent.
-    hot = model.select("pairs", "counts").mapInPandas(hot_sums, "first long, total double, left double, seen double")
-    hot = hot.groupBy("first").agg(*[F.sum(c).alias(c) for c in ("total", "left", "seen")]).toPandas()
-
-    def score(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        pairs, counts = _unpack(known["pairs"].iloc[0]), _unpack(known["counts"].iloc[0])
-        sums = _sums(pairs, counts, shared.value, kept)
-        sums = pd.concat([sums[~sums["first"].isin(hot["first"])], hot]).sort_values("first")
+    sizes = {r["count"]: r["n"] for r in words.groupBy("count").agg(F.count("*").alias("n")).collect()}
+    total, distinct = sum(r * n for r, n in sizes.items()), sum(sizes.values())
+    shares = WordShares.learn(sizes, total)
+    slices = max(1, -(-total // slice_tokens))
+    # Fewer words than slices are that frequent.
+    hot = [r["word"] for r in words.where(F.col("count") > total / slices).collect()] if slices > 1 else []
+
+    blocks = _blocks(rows, np.array(hot, np.int64), slices)
+    pairs = staged(blocks.groupBy("slice").applyInPandas(_pair_counts, _SLICES), "word-pairs")
+    models = pairs.where("keys is not null")
+    found = models.select(F.posexplode("sizes").alias("r", "n")).groupBy("r").agg(F.sum("n").alias("n")).collect()
+    kept = discounts({r["r"] + 1: r["n"] for r in found})
+    known = staged(models.select("slice", F.explode("seconds").alias("word")).join(words, "word"), "slice-words")
+
+    def hot_sums(model: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        sums = _slice(model.iloc[0], words, shares)[0].sums(kept)
+        return sums[sums.index.isin(hot)].rename_axis("first").reset_index()
+
+    often = pd.DataFrame(columns=["total", "left", "seen"], dtype=float)
+    if hot:
+        parts = models.select("slice", "firsts", "seconds", "keys", "counts").groupBy("slice").cogroup(known.groupBy("slice"))
+        parts = parts.applyInPandas(hot_sums, "first long, total double, left double, seen double")
+        often = parts.groupBy("first").agg(*[F.sum(c).alias(c) for c in often.columns]).toPandas().set_index("first")
+
+    def score(rows: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        asked = rows["keys"].isna()
+        model, counts = _slice(rows[~asked].iloc[0], words, shares)
+        sums = model.sums(kept)
+        sums.update(often)
+        logs, base = model.log_shares(sums, kept), np.log10(counts + 1.0)
         out = []
-        for row in asked.itertuples():
-            logs = _log_shares(_unpack(row.keys), (pairs, counts), sums, shared.value, kept)
-            out.append((row.block, np.bincount(_unpack(row.places), np.repeat(logs, _unpack(row.runs)))))
-        return pd.DataFrame(out, columns=["block", "scores"])
-
-    asked = slices.select("block", "slice", "keys", "runs", "places")
-    parts = asked.groupBy("slice").cogroup(model.groupBy("slice")).applyInPandas(score, "block long, scores array<double>")
-
-    def add(block: pd.DataFrame) -> pd.DataFrame:
-        scores = np.zeros(max(map(len, block["scores"])))
-        for part in block["scores"]:
-            scores[: len(part)] += part
-        return pd.DataFrame({"block": block["block"].iloc[0], "place": np.arange(len(scores)), "score": scores})
-
-    scores = staged(parts.groupBy("block").applyInPandas(add, "block long, place int, score double"), "text-scores")
-    # All scores are written, so no task asks for the word list again.
-    shared.destroy()
-    # Words outside the list get their exact counts from the table of all words. In
-    # their class a word has its count's share; all unseen words together count once.
-    unlisted = (
-        blocks.where("slice is null")
-        .select("block", "place", F.explode("rare").alias("word"))
-        .join(words, "word")
-        .groupBy("block", "place")
-        .agg(
-            F.count("*").alias("found"),
-            F.sum(F.log10(F.col("count") + 1)).alias("logs"),
-            F.sum(F.log10("count")).alias("in_class"),
-        )
-    )
-    none = F.lit(0)
+        for row in rows[asked].itertuples():
+            at, places = np.repeat(_unpack(row.pairs), _unpack(row.runs)), _unpack(row.places)
+            docs = np.flatnonzero(np.bincount(places))
+            seen, *scores = (np.bincount(places, v[at])[docs] for v in (counts > 0, base, logs))
+            out.append((row.block, _pack(docs), _pack(seen), *scores, row.ids, row.held_out, row.n_tokens))
+        return pd.DataFrame(out, columns=[c.split()[0] for c in _SCORES.split(", ")])
+
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        own = parts[parts["ids"].notna()].iloc[0]
+        sums = np.zeros((3, len(own["ids"])))
+        for part in parts.itertuples():
+            sums[:, _unpack(part.places)] += [_unpack(part.known), part.base, part.score]
+        columns = {"id": own["ids"], "held_out": own["held_out"], "n_tokens": own["n_tokens"]}
+        return pd.DataFrame(columns | {"n_known": sums[0].astype(np.int64), "base": sums[1], "score": sums[2]})
+
+    scores = pairs.drop("sizes").groupBy("slice").cogroup(known.groupBy("slice")).applyInPandas(score, _SCORES)
     return (
-        blocks.where("slice is null")
-        .join(scores, ["block", "place"])
-        .join(unlisted, ["block", "place"], "left")
+        scores.groupBy("block")
+        .applyInPandas(add, "id string, held_out boolean, n_tokens long, n_known long, base double, score double")
         .select(
-            "id",
+            F.col("id").cast("long").alias("id"),
             "held_out",
             "n_tokens",
-            (F.col("listed") + F.coalesce("found", none)).alias("n_known"),
+            "n_known",
             F.lit(total).cast("long").alias("train_tokens"),
-            (
-                F.col("log_counts")
-                + F.coalesce("logs", F.lit(0.0))
-                - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
-            ).alias("base_score"),
-            (
-                F.col("score")
-                + F.coalesce("in_class", F.lit(0.0))
-                - (F.col("n_tokens") - F.col("listed")) * F.log10(F.lit(float(unlisted_tokens + 1)))
-            ).alias("score"),
+            (F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
+            "score",
         )
     )

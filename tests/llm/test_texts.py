@@ -151,7 +151,7 @@ def test_mix_meets_targets(spark):
 
 
 def test_language_model_is_normalised(spark):
-    """With every word on the list, the shares after each first word sum to one."""
+    """The shares after each first word sum to one, however the pairs are cut."""
     rng = random.Random(5)
     texts = [_sentence(rng, 30) for _ in range(40)] + ODD[:4]
     docs = _docs(spark, texts)
@@ -161,12 +161,10 @@ def test_language_model_is_normalised(spark):
     assert all(r["score"] < 0 for r in got.values()) and got[41]["n_tokens"] == 1
 
     shares = np.array([0.4, 0.3, 0.2, 0.1])
-    words = katz.Words(np.arange(3, dtype=np.uint64), np.ones(3, int), shares, np.zeros(0, int), 1)
     kept = katz.discounts({1: 5, 2: 2})
-    pairs, counts = np.array([0, 1, 5, 20, 21, 22, 23]), np.array([3, 1, 9, 1, 1, 1, 1])
-    sums = katz._sums(pairs, counts, words, kept)
-    for first in range(5):
-        logs = katz._log_shares(first * 5 + np.arange(4), (pairs, counts), sums, words, kept)
+    counts = np.array([[3, 1, 0, 0], [9, 0, 0, 0], [0, 0, 0, 0], [0, 0, 0, 0], [1, 1, 1, 1]])
+    model = katz.Slice(np.arange(5), np.repeat(np.arange(5), 4), counts.ravel(), np.tile(shares, 5))
+    for logs in model.log_shares(model.sums(kept), kept).reshape(5, 4):
         assert math.fsum(10**logs) == pytest.approx(1)
 
 
@@ -180,16 +178,23 @@ def test_trees_learn_and_survive_little_data():
     assert all(a == b for a, b in pairwise(fit_trees(rows[:1], labels[:1]).probability(rows[:3])))
 
 
-def test_rare_words_keep_their_own_counts(spark):
-    # Made-up texts: "a" fills the corpus, the other words are rare.
-    texts = ["a " * 200] * 3 + ["b b b b", "c", "c"] + ["b", "c", "new"]
+def test_rare_words_keep_their_own_pairs(spark):
+    # Made-up texts: "a" fills the corpus, every other word is rarer than one in 2^21.
+    texts = ["a " * 1_100_000] * 4 + ["b c", "d e", "b b b b"] + ["b c", "b e", "c", "new"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    held_out = F.col("doc_id") >= 6
-    every = {r.id: r for r in score_texts(docs, "doc_id", "text", held_out, least_share=0).collect()}
-    some = {r.id: r for r in score_texts(docs, "doc_id", "text", held_out, least_share=0.05).collect()}
-    for id, row in some.items():
-        assert row.n_known == every[id].n_known
-        assert row.base_score == pytest.approx(every[id].base_score)
-    # All three follow the same path through the class, so only their counts differ.
-    assert some[6].score - some[7].score == pytest.approx(np.log10(4 / 2))
-    assert some[7].score - some[8].score == pytest.approx(np.log10(2))
+    got = _by_id(score_texts(docs, "doc_id", "text", F.col("doc_id") >= 7))
+    counts = {"b": 5, "c": 1, "d": 1, "e": 1, "a": 4_400_000, "": 7}
+    total = sum(counts.values())
+    for i in range(7, 11):
+        words = [*texts[i].split(), ""]
+        assert got[i]["n_known"] == sum(w in counts for w in words)
+        base = sum(math.log10((counts.get(w, 0) + 1) / (total + len(counts) + 1)) for w in words)
+        assert got[i]["base_score"] == pytest.approx(base)
+    # Both have words of equal counts, but only "b c" was seen as a pair.
+    assert got[7]["score"] > got[8]["score"] + 1
+
+
+def test_null_and_large_ids_keep_their_scores(spark):
+    rows = [((1 << 60) + 1, "a b"), (None, "a b"), ((1 << 60) + 1, "a c")]
+    got = score_texts(spark.createDataFrame(rows, "id long, text string"), "id", "text", F.lit(False)).collect()
+    assert sorted((r["id"] or 0, r["n_tokens"]) for r in got) == [(0, 3), ((1 << 60) + 1, 3), ((1 << 60) + 1, 3)]
