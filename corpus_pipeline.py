@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, folder)``: the documents that the stage before
 kept and the data folder with the other tables. All but the last return documents
 with their own columns; the last adds how often and how far each one is used.
+
+The first stage numbers the rows (``ROW``), and its result must be written before
+the next one starts. The later stages tell rows apart by that number alone, so
+documents without an id or with a repeated one are treated like all others.
 """
 
 from __future__ import annotations
@@ -19,40 +23,49 @@ from staffline.llm.simhash import near_duplicates
 from staffline.llm.tables import read, staged
 
 
+#: The number of a row, in the order of the ids; rows without an id come last.
+ROW = "row_number"
+
+
+def number_rows(docs: DataFrame) -> DataFrame:
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return ordered.withColumn(ROW, F.monotonically_increasing_id())
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality classifier, trained on all labels, rejects."""
     labels = read(spark, folder, "labels").select(F.col("doc_id").alias("id"), "quality")
     model = train_quality(docs.select(F.col("doc_id").alias("id"), "text"), labels, "quality")
-    return docs.where(quality(model, F.col("text")) >= LABEL_FROM)
+    return number_rows(docs.where(quality(model, F.col("text")) >= LABEL_FROM))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops lines that many documents share and counts the characters anew."""
-    kept = drop_shared_lines(docs, "doc_id", "text")
+    kept = drop_shared_lines(docs, ROW, "text")
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return kept.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs, "doc_id", "text")
-    copies = groups.where("id <> component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document, that with the smallest id, of each near-duplicate group."""
+    groups = near_duplicates(docs, ROW, "text")
+    copies = groups.where("id <> component").select(F.col("id").alias(ROW))
+    return docs.join(copies.hint("shuffle_hash"), ROW, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
-    leaks = find_leaks(docs, "doc_id", "text", read(spark, folder, "benchmark"), "item_id", "text")
-    leaked = leaks.where("n_hit > 0").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(leaked.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    leaks = find_leaks(docs, ROW, "text", read(spark, folder, "benchmark"), "item_id", "text")
+    leaked = leaks.where("n_hit > 0").select(F.col("id").alias(ROW))
+    return docs.join(leaked.hint("shuffle_hash"), ROW, "left_anti").select(docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the documents that the source mix uses, with the words it takes of
     each (``taken``; above the document's size, it is used more than once)."""
-    mixed = mix_sources(docs, "doc_id", "text", "source").where("taken > 0")
-    taken = mixed.select(F.col("id").alias("doc_id"), "size", "taken")
-    return docs.join(taken.hint("shuffle_hash"), "doc_id").select(*docs.columns, "size", "taken")
+    mixed = mix_sources(docs, "doc_id", "text", "source", row_col=ROW).where("taken > 0")
+    taken = mixed.select(F.col("row").alias(ROW), "size", "taken")
+    return docs.join(taken.hint("shuffle_hash"), ROW).select(*docs.columns, "size", "taken").drop(ROW)
 
 
 STAGES = [

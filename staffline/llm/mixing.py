@@ -59,7 +59,13 @@ def source_targets(sizes: DataFrame, budget: float = BUDGET, most_epochs: float
 
 
 def mix_sources(
-    docs: DataFrame, id_col: str, text_col: str, source_col: str, weight: Column | None = None, seed: int = 7
+    docs: DataFrame,
+    id_col: str,
+    text_col: str,
+    source_col: str,
+    weight: Column | None = None,
+    seed: int = 7,
+    row_col: str | None = None,
 ) -> DataFrame:
     """How many words of each document the mix takes.
 
@@ -70,6 +76,7 @@ def mix_sources(
     default ``variety`` of the words. Keys depend on the id, the text and ``seed``
     alone, so a rerun takes the same words. Null and blank texts have size 0 and
     give nothing; null is a source of its own. Equal rows count one by one.
+    ``row_col``, a written unique number of each row, is returned as ``row``.
     """
     text = F.col(text_col)
     sized = staged(
@@ -79,8 +86,9 @@ def mix_sources(
             words(text).alias("words"),
             *([weight.alias("given")] if weight is not None else []),
             F.xxhash64(F.col(id_col), text, F.lit(seed)).alias("draw"),
+            *([F.col(row_col).alias("row")] if row_col else []),
         ).select(
-            F.monotonically_increasing_id().alias("row"),
+            F.col("row") if row_col else F.monotonically_increasing_id().alias("row"),
             "id",
             "source",
             F.size("words").cast("long").alias("size"),
@@ -118,4 +126,5 @@ def mix_sources(
         "source_size",
         "target",
         (F.col("epochs") * F.col("size") + sampled).cast("long").alias("taken"),
+        *(["row"] if row_col else []),
     )
