@@ -16,6 +16,32 @@ CONTEXT_CHARS = 40
 BLOCK = 256
 
 
+#: The length of an IBAN in each country.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN = "|".join(
+    rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?+[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_LENGTHS.items()
+)
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data. ``hint`` is a cheap pattern that every text with a
@@ -46,7 +72,8 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", "(?i)phone|tel|call|mobile|fax", 0.7),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?+[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+        # The country bounds the span, so it never reaches into the next word.
+        rf"(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Za-z0-9])",
         r"[A-Z]{2}[0-9]{2}",
         "(?i)iban|bank|account",
         0.8,

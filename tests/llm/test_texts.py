@@ -60,6 +60,16 @@ def test_personal_data_spans(spark):
     assert all(not found[i]["spans"] for i in range(1, 1 + len(ODD)))
 
 
+def test_iban_ends_before_the_next_word(spark):
+    # Made-up sentences around the IBANs that standards give as examples.
+    ibans = ["DE89370400440532013000", *["GB82 WEST 1234 5698 7654 32"] * 3, "NO93 8601 1117 947"]
+    after = [" Please", " BIC WESTGB22", " I paid", " 2024", " DE89 3704 0044 0532 0130 00"]
+    texts = [f"to {iban}{rest}" for iban, rest in zip(ibans, after, strict=True)] + ["DE89370400440532013000X"]
+    found = _by_id(find_personal_data(_docs(spark, texts), "doc_id", "text"))
+    got = [[t[s["start"] : s["end"]] for s in found[i]["spans"] if s["kind"] == "iban"] for i, t in enumerate(texts)]
+    assert got == [*[[iban] for iban in ibans[:4]], [ibans[4], after[4].strip()], []]
+
+
 def test_shared_lines_stay_once(spark):
     menu = "Home News Contact and everything else there is"
     texts = [f"own {i}\n {menu.upper() if i % 2 else menu}\t\nend" for i in range(6)] + ODD
