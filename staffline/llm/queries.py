@@ -9,12 +9,14 @@ from staffline.llm.katz import score_texts
 from staffline.llm.labels import fold
 from staffline.llm.leaks import find_leaks
 from staffline.llm.lines import drop_shared_lines
+from staffline.llm.manifest import manifest
 from staffline.llm.minhash import fingerprint_edits
 from staffline.llm.mixing import mix_sources
 from staffline.llm.pii import KINDS, find_personal_data
 from staffline.llm.quality import quality, train_quality
 from staffline.llm.simhash import near_duplicates
 from staffline.llm.tables import read
+from staffline.llm.text import ascii_lower
 from staffline.llm.toxicity import toxicity, train_toxicity
 from staffline.llm.urls import judge_urls
 
@@ -132,3 +134,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document taken into a mix of all sources."""
     mixed = mix_sources(read(spark, folder, "documents"), "doc_id", "text", "source")
     return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of all documents with a proof for each of them, and what the
+    proofs say when the texts of a fifth of the documents are lower-cased."""
+    text = F.when(fold("doc_id", 5) == 0, ascii_lower(F.col("text"))).otherwise(F.col("text"))
+    proven = manifest(
+        read(spark, folder, "documents"), "doc_id", "source", ["doc_id", "source", "lang", "n_chars", "text"], {"text": text}
+    )
+    return proven.withColumnRenamed("id", "doc_id").withColumn("verified", F.col("folded_root") == F.col("root"))
