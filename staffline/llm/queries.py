@@ -14,6 +14,7 @@ from staffline.llm.minhash import fingerprint_edits
 from staffline.llm.mixing import mix_sources
 from staffline.llm.pii import KINDS, find_personal_data
 from staffline.llm.quality import quality, train_quality
+from staffline.llm.search import rank_documents
 from staffline.llm.simhash import near_duplicates
 from staffline.llm.tables import read
 from staffline.llm.text import ascii_lower
@@ -144,3 +145,11 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
         read(spark, folder, "documents"), "doc_id", "source", ["doc_id", "source", "lang", "n_chars", "text"], {"text": text}
     )
     return proven.withColumnRenamed("id", "doc_id").withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    ranked = rank_documents(
+        read(spark, folder, "documents"), "doc_id", "text", read(spark, folder, "benchmark"), "item_id", "text"
+    )
+    return ranked.withColumnsRenamed({"item": "item_id", "id": "doc_id"})
