@@ -12,6 +12,7 @@ from staffline.llm.lines import drop_shared_lines
 from staffline.llm.manifest import manifest
 from staffline.llm.minhash import fingerprint_edits
 from staffline.llm.mixing import mix_sources
+from staffline.llm.packing import pack_documents
 from staffline.llm.pii import KINDS, find_personal_data
 from staffline.llm.quality import quality, train_quality
 from staffline.llm.search import rank_documents
@@ -153,3 +154,19 @@ def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
         read(spark, folder, "documents"), "doc_id", "text", read(spark, folder, "benchmark"), "item_id", "text"
     )
     return ranked.withColumnsRenamed({"item": "item_id", "id": "doc_id"})
+
+
+def packed_sequences(
+    spark: SparkSession, folder: str, tokenizer: str = "$TOKENIZER_DIR/word_bpe_49k.json", end: int = 2
+) -> DataFrame:
+    """All documents packed into sequences of 4,096 tokens, a row per piece."""
+    pieces = pack_documents(read(spark, folder, "documents"), "doc_id", "text", tokenizer, end)
+    return pieces.select(
+        F.col("id").alias("doc_id"),
+        "start",
+        (F.length("tokens") / 4).cast("long").alias("length"),
+        F.crc32("tokens").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )

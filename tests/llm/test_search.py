@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from staffline.llm import search
 from staffline.llm.queries import benchmark_search
 from staffline.llm.search import rank_documents
@@ -55,8 +57,6 @@ def test_equals_scoring_everything(spark, monkeypatch):
 
 def test_small_blocks_rank_alike():
     rng = random.Random(4)
-    import numpy as np
-
     item = lambda: search.Ranking(np.arange(70), np.arange(1, 71), 20)
     whole, cut = item(), item()
     ids, sizes = np.arange(300), np.array([rng.randrange(100, 200) for _ in range(300)])
