@@ -13,6 +13,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -23,17 +25,29 @@ from tokenizers import Tokenizer
 
 #: Tokens that are packed together; the rest is carried on.
 POOL = 1 << 20
+#: Characters of text that are split into tokens together.
+CHARS = 1 << 18
+#: Signs of ASCII.
+SIGNS = punctuation.encode()
 #: Bytes of a token's number.
 WIDTH = 4
 
 _PIECES = "id string, start long, tokens binary, doc_tokens long, sequence_id long, offset long"
 
 
-class WordTokens(dict):
-    """The token numbers of each word as little-endian 32-bit integers.
+def _cut(word: bytes) -> tuple[bytes, bytes] | None:
+    """A word and the signs at its end, if there are any after a Latin letter. No token
+    joins the two."""
+    own = word.rstrip(SIGNS)
+    last = own[-2:].decode(errors="ignore")[-1:]
+    return (own, word[len(own) :]) if len(own) < len(word) and last.isalpha() and last < "\u0250" else None
 
-    Made for tokenizers that drop white space, so that the tokens of a text are those
-    of its words one after another. Words seen before are not encoded again.
+
+class WordTokens:
+    """The token numbers of texts as little-endian 32-bit integers.
+
+    Made for tokenizers that ignore case and white space, so that the tokens of a text
+    are those of its words one after another. Words seen lately are not encoded again.
     """
 
     MOST = 1 << 19
@@ -43,28 +57,51 @@ class WordTokens(dict):
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         (self.mark,) = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
+        self.special = [str(t).encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.lately, self.before = {}, {}
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, f"<u{WIDTH}")
 
     def _learn(self, words: list[bytes]) -> None:
-        texts = [w.decode() for w in words]
-        tokens = self._encode("".join(f"{text} {self.MARK} " for text in texts))
-        ends = np.flatnonzero(tokens == self.mark)
+        tokens = self._encode("".join(f"{w.decode()} {self.MARK} " for w in words))
+        ends = np.flatnonzero(tokens == self.mark).tolist()
         if len(ends) == len(words):
-            data, starts = tokens.tobytes(), [0, *(ends[:-1] + 1).tolist()]
-            found = (data[WIDTH * a : WIDTH * b] for a, b in zip(starts, ends.tolist(), strict=True))
+            data, starts = tokens.tobytes(), [0, *(end + 1 for end in ends)]
+            self.lately.update((w, data[WIDTH * a : WIDTH * b]) for w, a, b in zip(words, starts, ends))
         else:  # a word has the mark itself
-            found = (self._encode(text).tobytes() for text in texts)
-        self.update(zip(words, found, strict=True))
-
-    def of(self, text: str | None) -> bytes:
-        words = (text or "").encode().split()
-        if len(self) > self.MOST:
-            self.clear()
-        if new := list(set(words) - self.keys()):
-            self._learn(new)
-        return b"".join(map(self.__getitem__, words))
+            self.lately.update((w, self._encode(w.decode()).tobytes()) for w in words)
+
+    def _words(self, words: list[bytes]) -> list[bytes]:
+        """The tokens of different words."""
+        if len(self.lately) > self.MOST:
+            self.lately, self.before = {}, self.lately
+        new = {w for w in words if w not in self.lately}
+        ends = {w: cut for w in new if w not in self.before and (cut := _cut(w))}
+        wanted = (new - ends.keys()).union(*ends.values())
+        self.lately.update((w, self.before[w]) for w in wanted if w in self.before)
+        if unseen := [w for w in wanted if w not in self.lately]:
+            self._learn(unseen)
+        self.lately.update((w, self.lately[a] + self.lately[b]) for w, (a, b) in ends.items())
+        return [self.lately[w] for w in words]
+
+    def of(self, texts: list[str | None]) -> list[bytes]:
+        texts = [text or "" for text in texts]
+        lower = [text.encode().lower() for text in texts]
+        # A special token is only one in its own case, and may follow a letter.
+        special = [any(token in text for token in self.special) for text in lower]
+        split = [[] if own else text.split() for own, text in zip(special, lower, strict=True)]
+        places, words = pd.factorize(np.array([w for own in split for w in own], object))
+        tokens = self._words(words.tolist())
+        # Each word's tokens are copied to all of its places at once.
+        sizes = np.array([len(t) // WIDTH for t in tokens], np.int64)
+        starts, counts = (np.cumsum(sizes) - sizes)[places], sizes[places]
+        ends = np.cumsum(counts)
+        flat = np.frombuffer(b"".join(tokens), f"<u{WIDTH}")
+        flat = flat[np.repeat(starts - ends + counts, counts) + np.arange(counts.sum())]
+        bounds = np.append(0, ends)[np.cumsum([0, *map(len, split)])]
+        own = [flat[a:b].tobytes() for a, b in pairwise(bounds)]
+        return [self._encode(text).tobytes() if odd else o for odd, text, o in zip(special, texts, own, strict=True)]
 
 
 @cache
@@ -114,7 +151,7 @@ def pack_documents(
 ) -> DataFrame:
     """Cuts and packs the tokens of all documents into sequences of ``most`` tokens.
 
-    ``tokenizer`` is the file of a tokenizer that drops white space; environment
+    ``tokenizer`` is the file of a tokenizer as ``WordTokens`` takes it; environment
     variables in it are those of the executors. ``end`` is the token that follows each
     document. ``quadratic`` is what attention adds to the cost of a token per token
     before it; the default suits a model 2,048 wide.
@@ -152,9 +189,11 @@ def pack_documents(
             return pd.DataFrame(rows, columns=[c.split()[0] for c in _PIECES.split(", ")])
 
         for batch in batches:
-            for id_, text in zip(batch["id"], batch["text"], strict=True):
-                waiting.append((id_, tokens_of.of(text) + closing, 0))
-                held += len(waiting[-1][1]) // WIDTH
+            together = batch["text"].str.len().fillna(0).cumsum() // CHARS
+            for _, part in batch.groupby(together.to_numpy(), sort=False):
+                for id_, tokens in zip(part["id"], tokens_of.of(part["text"].tolist()), strict=True):
+                    waiting.append((id_, tokens + closing, 0))
+                    held += len(tokens) // WIDTH + 1
                 if held >= POOL:
                     yield flush(last=False)
         if held:

@@ -57,8 +57,10 @@ def test_rest_is_carried_on(encode, monkeypatch):
     """Sequences stay full from one pool to the next."""
     tokens = packing.WordTokens(os.path.expandvars(PATH))
     monkeypatch.setattr(packing.WordTokens, "MOST", 2)
-    texts = ["one two three", "three, four!", *ODD]
-    assert [np.frombuffer(tokens.of(t), "<u4").tolist() for t in texts] == [encode(t)[:-1] for t in texts]
+    texts = ["One two three", "three, four!", "a<|ENDOFTEXT|>b", *ODD, "One two\x0bthree"]
+    for parts in ([texts], [[t] for t in texts], [texts]):
+        found = [np.frombuffer(t, "<u4").tolist() for part in parts for t in tokens.of(part)]
+        assert found == [encode(t)[:-1] for t in texts]
     assert packing._capacities(4096 * 3 + 70, 4096, last=False).tolist() == [4096] * 3
     assert packing._capacities(4096 * 3 + 70, 4096, last=True).tolist() == [4096] * 3 + [64, 4, 2]
 
