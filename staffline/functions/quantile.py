@@ -22,14 +22,16 @@ def ceil_rounded(x: Column, digits: int) -> Column:
     return F.ceil(F.round(x, digits)).cast("bigint")
 
 
-def ceil_quantile(col: str, q, params: PlanParams = DEFAULT) -> Column:
+def ceil_quantile(col: str, q, params: PlanParams = DEFAULT, times: str | None = None) -> Column:
     """Ceiling of the exact q-quantile of ``col`` (nulls skipped); null when
     the group has no values. ``q`` may be a float or a list of floats, in which
-    case the result is an array in the same order."""
+    case the result is an array in the same order. ``times`` names a column with
+    how often a row's value counts, default once."""
+    count = F.lit(1) if times is None else F.col(times)
     if isinstance(q, (list, tuple)):
-        values = F.percentile(F.col(col), F.array(*[F.lit(float(v)) for v in q]))
+        values = F.percentile(F.col(col), F.array(*[F.lit(float(v)) for v in q]), count)
         return F.transform(values, lambda v: ceil_rounded(v, params.quantile_digits))
-    return ceil_rounded(F.percentile(F.col(col), F.lit(float(q))), params.quantile_digits)
+    return ceil_rounded(F.percentile(F.col(col), F.lit(float(q)), count), params.quantile_digits)
 
 
 #: Steps of the grid of quantiles asked of one sketch.

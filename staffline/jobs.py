@@ -500,8 +500,7 @@ def weekly_hourly_flow(spark: SparkSession, data_dir: str | Inputs, year: int |
                        week: int | None = None, growth=None) -> DataFrame:
     """Arrivals with the same hour's departures beside them."""
     inp = _inputs(spark, data_dir)
-    wk, g = _week(inp, year, week), _growth(inp, growth)
-    return dm.hourly_flow(dm.weekly_arrivals(wk, g, inp.params), dm.weekly_departures(wk, g, inp.params))
+    return dm.hourly_flow(_week(inp, year, week), _growth(inp, growth), inp.params)
 
 
 def unit_floor_guests(spark: SparkSession, data_dir: str | Inputs, growth=None) -> DataFrame:
@@ -565,7 +564,9 @@ def weekday_profile(spark: SparkSession, data_dir: str | Inputs, year: int | Non
                     week: int | None = None, growth=None) -> DataFrame:
     """Hourly profile per unit and traded weekday of the planned week."""
     inp = _inputs(spark, data_dir)
-    return wp.weekday_profile(_weekly_need(inp, year, week, growth), params=inp.params).select("unit_id", "weekday", "hour", *PROFILE_MEASURES)
+    return wp.weekday_profile(_weekly_need(inp, year, week, growth), inp.units, inp.params).select(
+        "unit_id", "weekday", "hour", *PROFILE_MEASURES
+    )
 
 
 def _weekly_covered(inp: Inputs, year: int, week: int, growth) -> DataFrame:
@@ -577,13 +578,7 @@ def demand_series_weekly(spark: SparkSession, data_dir: str | Inputs, year: int
                          week: int | None = None, growth=None) -> DataFrame:
     """Weekly and weekday demand per unit and role as hour-ordered series."""
     inp = _inputs(spark, data_dir)
-    need = _weekly_need(inp, year, week, growth)
-    series = wp.weekly_series(
-        wp.weekly_profile(need, inp.units, baseline=False, params=inp.params),
-        wp.weekday_profile(need, baseline=False, params=inp.params),
-        inp.params,
-    )
-    return series.select("unit_id", "day", "role", "first_hour", "demand")
+    return wp.weekly_series(_weekly_need(inp, year, week, growth), inp.units, inp.params).select("unit_id", "day", "role", "first_hour", "demand")
 
 
 def min_headcount_weekly(spark: SparkSession, data_dir: str | Inputs, year: int | None = None,

@@ -89,8 +89,8 @@ def versions_dated(checks: DataFrame, dates: list) -> DataFrame:
     before the first of these are skipped at the scan, whatever the semi join does.
     """
     dated = checks.where(on_dates(dates))
-    # One value, asked for now so that the scan below can skip files by it.
-    first = F.lit(dated.agg(F.min("loaded_at").cast("string")).first()[0]).cast("timestamp_ntz")
+    # One value, which Spark works out before the scan below starts and skips files by.
+    first = dated.agg(F.min("loaded_at")).scalar()
     return checks.where(F.col("loaded_at") >= first).join(dated.select("check_id"), "check_id", "left_semi")
 
 

@@ -143,69 +143,77 @@ def staff_need(current: DataFrame, units: DataFrame, keys=(), growth: Column | N
 
 # ---------------------------------------------------------------- weekly flow
 
-def weekly_arrivals(week: DataFrame, growth: Column, params: PlanParams = DEFAULT) -> DataFrame:
-    """Dishes and arriving seated guests per unit, day and opening hour of the
-    week's checks, scaled by ``growth``; missing values become 0."""
-    hour = clock_hour("opened_at")
-    agg = (
-        week.select("unit_id", "business_date", hour.alias("hour"), "net_sales",
-                    is_dine_in(params).alias("_dine_in"))
-        .groupBy("unit_id", "business_date", "hour")
-        .agg(
-            F.sum("net_sales").alias("_sales"),
-            F.sum(F.when(F.col("_dine_in"), F.col("net_sales"))).alias("_floor"),
-        )
+def _events(week: DataFrame, params: PlanParams) -> DataFrame:
+    """Two rows per check: its arrival, at its opening hour, and its departure, at its
+    closing hour. ``net_sales`` counts all of the check and ``floor`` its dine-in part;
+    ``morning`` says that the opening hour has the morning's spend."""
+    opened, closed = clock_hour("opened_at"), clock_hour("closed_at")
+    moves = F.array(
+        F.struct(opened.alias("hour"), F.lit(True).alias("arrives")),
+        F.struct(closed.alias("hour"), F.lit(False).alias("arrives")),
     )
-    per_head = spend("hour", params)
-    zero = F.lit(0).cast("bigint")
-    return agg.select(
-        "unit_id", "business_date", "hour",
-        F.coalesce(ceil_div(F.col("_sales") * growth, per_head), zero).alias("dishes"),
-        F.coalesce(ceil_div(F.col("_floor") * growth, per_head), zero).alias("guests_in"),
+    return week.select(
+        "unit_id", "business_date", F.inline(moves), "net_sales",
+        F.when(is_dine_in(params), F.col("net_sales")).alias("floor"),
+        (opened < params.noon_hour).alias("morning"),
     )
 
 
-def weekly_departures(week: DataFrame, growth: Column, params: PlanParams = DEFAULT) -> DataFrame:
-    """Seated guests leaving per unit, day and closing hour.
+def _hourly_sums(events: DataFrame, growth: Column, params: PlanParams) -> DataFrame:
+    """Dishes, arriving and leaving guests per unit, day and hour, and how many checks
+    ``arrived`` and ``left``.
 
-    Each dine-in check is priced by its own opening hour. The estimates are
+    Guests who leave are priced by the opening hour of their check. Their sales are
     summed per spend band and divided once over the common denominator, so the
     ceiling is exact: ceil((S_morning * day_spend + S_day * morning_spend) *
     growth / (morning_spend * day_spend)).
     """
-    open_hour = clock_hour("opened_at")
-    dine = is_dine_in(params)
-    morning = dine & (open_hour < params.noon_hour)
-    day = dine & (open_hour >= params.noon_hour)
-    agg = (
-        week.groupBy("unit_id", "business_date", clock_hour("closed_at").alias("hour"))
-        .agg(
-            F.sum(F.when(morning, F.col("net_sales"))).alias("_morning"),
-            F.sum(F.when(day, F.col("net_sales"))).alias("_day"),
-        )
+    arrives = F.col("arrives")
+    of = lambda test, value: F.sum(F.when(test, F.col(value)))
+    sums = events.groupBy("unit_id", "business_date", "hour").agg(
+        F.count_if(arrives).alias("arrived"),
+        F.count_if(~arrives).alias("left"),
+        of(arrives, "net_sales").alias("_sales"),
+        of(arrives, "floor").alias("_floor"),
+        of(~arrives & F.col("morning"), "floor").alias("_morning"),
+        of(~arrives & ~F.col("morning"), "floor").alias("_day"),
     )
-    zero = F.lit(0).cast(agg.schema["_morning"].dataType)
-    numerator = (
-        F.coalesce(F.col("_morning"), zero) * F.lit(params.day_spend)
-        + F.coalesce(F.col("_day"), zero) * F.lit(params.morning_spend)
+    per_head, none = spend("hour", params), F.lit(0).cast("bigint")
+    no_sales = F.lit(0).cast(sums.schema["_morning"].dataType)
+    leaving = (
+        F.coalesce("_morning", no_sales) * F.lit(params.day_spend)
+        + F.coalesce("_day", no_sales) * F.lit(params.morning_spend)
     ) * growth
-    return agg.select(
+    return sums.select(
         "unit_id", "business_date", "hour",
-        ceil_div(numerator, params.morning_spend * params.day_spend).alias("guests_out"),
+        F.coalesce(ceil_div(F.col("_sales") * growth, per_head), none).alias("dishes"),
+        F.coalesce(ceil_div(F.col("_floor") * growth, per_head), none).alias("guests_in"),
+        ceil_div(leaving, params.morning_spend * params.day_spend).alias("guests_out"),
+        "arrived", "left",
     )
 
 
-def hourly_flow(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
-    """Arrivals with the departures of the same unit, day and hour beside them;
-    hours with departures only are left out."""
-    a, d = arrivals.alias("a"), departures.alias("d")
-    cond = [
-        F.col("a.unit_id") == F.col("d.unit_id"),
-        F.col("a.business_date") == F.col("d.business_date"),
-        F.col("a.hour").eqNullSafe(F.col("d.hour")),
-    ]
-    return a.join(d, cond, "left").select(
-        "a.unit_id", "a.business_date", "a.hour", "a.dishes", "a.guests_in", "d.guests_out"
+def weekly_arrivals(week: DataFrame, growth: Column, params: PlanParams = DEFAULT) -> DataFrame:
+    """Dishes and arriving seated guests per unit, day and opening hour of the
+    week's checks, scaled by ``growth``; missing values become 0."""
+    arrivals = _events(week, params).where("arrives")
+    return _hourly_sums(arrivals, growth, params).select("unit_id", "business_date", "hour", "dishes", "guests_in")
+
+
+def weekly_departures(week: DataFrame, growth: Column, params: PlanParams = DEFAULT) -> DataFrame:
+    """Seated guests leaving per unit, day and closing hour, each check priced by its
+    own opening hour."""
+    departures = _events(week, params).where("not arrives")
+    return _hourly_sums(departures, growth, params).select("unit_id", "business_date", "hour", "guests_out")
+
+
+def hourly_flow(week: DataFrame, growth: Column, params: PlanParams = DEFAULT) -> DataFrame:
+    """Arrivals with the departures of the same unit, day and hour beside them, from
+    one pass over the week's checks. Hours with departures only are left out; without
+    departures, ``guests_out`` is null."""
+    return _hourly_sums(_events(week, params), growth, params).where("arrived > 0").select(
+        "unit_id", "business_date", "hour", "dishes", "guests_in",
+        F.when(F.col("left") > 0, F.col("guests_out")).alias("guests_out"),
     )
 
 

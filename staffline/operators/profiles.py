@@ -94,13 +94,15 @@ def hourly_profile(need: DataFrame, frame: DataFrame, horizon: str, by=(), keys=
         F.lit(None).cast("bigint").alias("cooks"),
         F.lit(0).alias("_real"),
     )
+    rows = rows.unionByName(spine)
     if approx:
-        waiters = ceil_approx_quantile("waiters", q, params)
-        cooks = ceil_approx_quantile("cooks", q, params)
+        waiters, cooks = (ceil_approx_quantile(c, q, params) for c in ("waiters", "cooks"))
     else:
-        waiters = ceil_quantile("waiters", q, params)
-        cooks = ceil_quantile("cooks", q, params)
-    agg = rows.unionByName(spine).groupBy(*group).agg(
+        # An hour has few different numbers of waiters and cooks. Counted first, in a
+        # hash map, only these reach the percentiles.
+        rows = rows.groupBy(*group, "waiters", "cooks").agg(F.sum("sales").alias("sales"), F.sum("_real").alias("_real"))
+        waiters, cooks = (ceil_quantile(c, q, params, times="_real") for c in ("waiters", "cooks"))
+    agg = rows.groupBy(*group).agg(
         F.sum("sales").alias("sales"),
         waiters.alias("waiters"),
         cooks.alias("cooks"),

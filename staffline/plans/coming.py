@@ -12,7 +12,7 @@ from staffline.operators.demand import hourly_staff_need, sales_by_stay, stay_co
 from staffline.operators.shifts import cover_shifts
 from staffline.params import DEFAULT, WEEKLY, PlanParams
 from staffline.plans.common import labelled_shifts
-from staffline.plans.weekly import weekday_profile, weekly_profile, weekly_series
+from staffline.plans.weekly import weekly_series
 
 #: 52 whole weeks, so that weekdays stay the same.
 YEAR = dt.timedelta(days=364)
@@ -63,10 +63,6 @@ def coming_week_shifts(
     )
     covers = stay_covers(buckets, F.col("growth"), params)
     need = hourly_staff_need(stay_occupancy(covers, ("profile",)), WEEKLY, params)
-    series = weekly_series(
-        weekly_profile(need, units, baseline=False, params=params),
-        weekday_profile(need, baseline=False, params=params),
-        params,
-    )
-    shifts = labelled_shifts(cover_shifts(series, WEEKLY, params), labels, by=("day",))
+    covered = cover_shifts(weekly_series(need, units, params), WEEKLY, params)
+    shifts = labelled_shifts(covered, labels, by=("day",))
     return shifts.join(planned.select("unit_id", "growth"), "unit_id").withColumn("monday", F.lit(monday))

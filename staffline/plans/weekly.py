@@ -8,20 +8,21 @@ from decimal import Decimal
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffline.functions.calendar import iso_week, weekday_name
-from staffline.functions.money import decimal_lit
+from staffline.functions.money import ceil_div, decimal_lit
+from staffline.functions.quantile import ceil_approx_quantile, ceil_quantile
 from staffline.operators.checks import in_week
 from staffline.operators.demand import (
     hourly_staff_need, sales_by_stay, stay_covers, stay_occupancy,
 )
 from staffline.operators.profiles import (
-    active_days, baseline_waiters, demand_series, hourly_profile, with_baseline,
+    baseline_waiters, demand_series, hourly_profile, in_service, service_bound,
 )
 from staffline.operators.shifts import cover_shifts
-from staffline.params import DEFAULT, WEEKLY, PlanParams
+from staffline.params import COOKS, DEFAULT, WAITERS, WEEKLY, PlanParams
 from staffline.plans.common import (
     PlanOutputs, label_summary, labelled_shifts, min_headcount, role_summary, write_once,
 )
@@ -49,37 +50,81 @@ def weekly_baseline(need: DataFrame, keys=(), params: PlanParams = DEFAULT) -> D
     return baseline_waiters(need, WEEKLY, params.weekly_baseline_year, keys=keys, params=params)
 
 
-def weekly_profile(need: DataFrame, units: DataFrame, keys=(), frame: DataFrame | None = None,
-                   baseline: bool = True, approx: bool = False,
+def planned_days(need: DataFrame, units: DataFrame, approx: bool = False,
+                 params: PlanParams = DEFAULT) -> DataFrame:
+    """The service hours of every day to plan: one row per unit and ``day``, which is
+    'week' for the whole week (of every listed unit) or a weekday the unit traded on.
+
+    Every need row counts in its weekday and in the week, as grouping sets would count
+    it, so all days come from one pass. ``hours`` holds the sales, waiters, cooks and
+    baseline of each service hour in order; hours without need rows need nobody and
+    have null sales and baseline.
+    """
+    quantile = ceil_approx_quantile if approx else ceil_quantile
+    in_baseline = F.year("business_date") == params.weekly_baseline_year
+    rows = in_service(need, WEEKLY, params=params).select(
+        "unit_id", "profile", F.explode(F.array(F.lit(WEEK), weekday_name("business_date"))).alias("day"),
+        "hour", "sales", "waiters", "cooks", F.when(in_baseline, F.col("waiters")).alias("_baseline"),
+    )
+    listed = units.select("unit_id", "profile", F.lit(WEEK).alias("day"))
+    hourly = rows.unionByName(listed, allowMissingColumns=True).groupBy("unit_id", "profile", "day", "hour").agg(
+        F.sum("sales").alias("sales"),
+        quantile("waiters", params.quantile, params).alias("waiters"),
+        quantile("cooks", params.quantile, params).alias("cooks"),
+        F.sum("_baseline").alias("_sum"),
+        F.count("_baseline").alias("_n"),
+    )
+    baseline = ceil_div("_sum", F.when(F.col("_n") > 0, F.col("_n")))
+    measures = F.struct("hour", F.struct("sales", "waiters", "cooks", baseline.alias("baseline_waiters")))
+    # At most 24 hours a day.
+    days = hourly.groupBy("unit_id", "profile", "day").agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("hour").isNotNull(), measures))).alias("_at")
+    )
+
+    def hour_of(hour: Column) -> Column:
+        at, nobody = F.try_element_at("_at", hour), F.lit(0).cast("bigint")
+        return F.struct(
+            hour.alias("hour"), at["sales"].alias("sales"),
+            F.coalesce(at["waiters"], nobody).alias("waiters"), F.coalesce(at["cooks"], nobody).alias("cooks"),
+            at["baseline_waiters"].alias("baseline_waiters"),
+        )
+
+    first, last = (service_bound(WEEKLY, which, params=params) for which in ("open_from", "open_to"))
+    return days.select("unit_id", "profile", "day", F.transform(F.sequence(first, last), hour_of).alias("hours"))
+
+
+def weekly_profile(need: DataFrame, units: DataFrame, approx: bool = False,
                    params: PlanParams = DEFAULT) -> DataFrame:
     """Per unit and weekly service hour over the whole week."""
-    frame = units.select("unit_id", "profile") if frame is None else frame
-    prof = hourly_profile(need, frame, WEEKLY, keys=keys, approx=approx, params=params)
-    if baseline:
-        prof = with_baseline(prof, weekly_baseline(need, keys, params), keys)
-    return prof
-
-
-def weekday_profile(need: DataFrame, baseline: bool = True, approx: bool = False,
-                    params: PlanParams = DEFAULT) -> DataFrame:
-    """Per unit, traded weekday and weekly service hour."""
-    days = active_days(need, WEEKLY, params=params)
-    rows = need.withColumn("weekday", weekday_name("business_date"))
-    prof = hourly_profile(rows, days, WEEKLY, by=("weekday",), approx=approx, params=params)
-    if baseline:
-        prof = with_baseline(prof, weekly_baseline(need, params=params))
-    return prof
-
-
-def weekly_series(week_profile: DataFrame, day_profile: DataFrame,
-                  params: PlanParams = DEFAULT) -> DataFrame:
+    days = planned_days(need, units, approx, params)
+    return days.where(F.col("day") == WEEK).select("unit_id", "profile", F.inline("hours"))
+
+
+def weekday_profile(need: DataFrame, units: DataFrame, params: PlanParams = DEFAULT) -> DataFrame:
+    """Per unit, traded weekday and weekly service hour. The baseline is that of the
+    hour over the whole week, for hours with trade on the weekday."""
+    hours = planned_days(need, units, params=params).select("unit_id", "profile", "day", F.inline("hours"))
+    of_week = F.max(F.when(F.col("day") == WEEK, F.col("baseline_waiters")))
+    return (
+        hours.withColumn("_week", of_week.over(Window.partitionBy("unit_id", "hour")))
+        .where(F.col("day") != WEEK)
+        .withColumn("baseline_waiters", F.when(F.col("baseline_waiters").isNotNull(), F.col("_week")))
+        .withColumnRenamed("day", "weekday")
+        .drop("_week")
+    )
+
+
+def weekly_series(need: DataFrame, units: DataFrame, params: PlanParams = DEFAULT) -> DataFrame:
     """Demand series per unit, role and day: 'week' for the whole week and the
     weekday name for each traded weekday."""
-    whole = demand_series(week_profile, WEEKLY, params=params).withColumn("day", F.lit(WEEK))
-    days = demand_series(day_profile, WEEKLY, by=("weekday",), params=params).withColumnRenamed(
-        "weekday", "day"
+    roles = F.array(*[
+        F.struct(F.lit(role).alias("role"), F.transform("hours", lambda h: h[role]).alias("demand"))
+        for role in (WAITERS, COOKS)
+    ])
+    return planned_days(need, units, params=params).select(
+        "unit_id", "profile", "day", service_bound(WEEKLY, "open_from", params=params).alias("first_hour"),
+        F.inline(roles),
     )
-    return whole.unionByName(days)
 
 
 @dataclass
@@ -94,12 +139,7 @@ class WeeklyPlan(PlanOutputs):
 def covered_week(current: DataFrame, units: DataFrame, year: int, week: int, growth=None,
                  params: PlanParams = DEFAULT) -> DataFrame:
     need = weekly_need(current, units, year, week, growth, params)
-    series = weekly_series(
-        weekly_profile(need, units, baseline=False, params=params),
-        weekday_profile(need, baseline=False, params=params),
-        params,
-    )
-    return cover_shifts(series, WEEKLY, params)
+    return cover_shifts(weekly_series(need, units, params), WEEKLY, params)
 
 
 def weekly_shifts(current: DataFrame, units: DataFrame, labels: DataFrame, year: int | None = None,

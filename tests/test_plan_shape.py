@@ -26,11 +26,18 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _gathered(plan: str) -> list[str]:
+    """What is sent to one partition other than one partial sum, count or minimum per task."""
+    lines = plan.splitlines()
+    found = [below for line, below in zip(lines, lines[1:]) if "SinglePartition" in line]
+    return [line for line in found if "HashAggregate(keys=[], functions=[partial_" not in line]
+
+
 @pytest.mark.parametrize("job", BATCH_JOBS, ids=[j.__name__ for j in BATCH_JOBS])
 def test_no_python_and_nothing_gathered_in_one_partition(spark, sf0001, job):
     plan = _plan(job(spark, sf0001))
     assert not [n for n in PYTHON_NODES if n in plan]
-    assert "SinglePartition" not in plan
+    assert not _gathered(plan)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
@@ -53,9 +60,33 @@ def test_week_range_reaches_the_scan(spark, sf0001):
                for p in pushed)
 
 
+def _final(df) -> list[str]:
+    """The lines of the plan that ran, its subqueries included."""
+    df.collect()
+    lines, skipped = [], None
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if skipped is not None and depth > skipped:
+            continue
+        skipped = line.index("+-") if "== Initial Plan ==" in line else None
+        lines.append(line)
+    return lines
+
+
+def _check_scans(df) -> int:
+    return sum("FileScan parquet" in line and "business_date" in line for line in _final(df))
+
+
 def test_stay_buckets_are_computed_once_for_the_occupancy_join(spark, sf0001):
     df = jobs.stay_occupancy(spark, sf0001)
-    df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert "ReusedExchange" in final
-    assert final.count("checks.parquet") == 1
+    assert any("ReusedExchange" in line for line in _final(df))
+    assert _check_scans(df) == 1
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.min_headcount_weekly, jobs.weekday_profile, jobs.weekly_hourly_flow, jobs.demand_series_weekly],
+    ids=lambda job: job.__name__,
+)
+def test_a_week_is_planned_from_one_pass(spark, sf0001, job):
+    """All days and roles of a week read the checks as often as its arrivals alone."""
+    assert _check_scans(job(spark, sf0001)) == _check_scans(jobs.weekly_arrivals(spark, sf0001)) == 3
