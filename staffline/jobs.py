@@ -768,64 +768,63 @@ def ingest_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(spark, [tb.table_path(data_dir, "checks")], store, _inputs(spark, data_dir).units)
 
 
-def _stream_source(spark: SparkSession, landing: str) -> DataFrame:
-    from staffline.streaming.checks import check_stream
-
-    return check_stream(spark, landing, files_per_batch=1)
-
-
-def ingest_checks_stream(spark: SparkSession, landing: str) -> DataFrame:
+def ingest_checks_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Streams the check files of a landing folder into a fresh check store
     and returns the current checks table once all landed files are processed."""
     from staffline.sources.ingest import read_current
-    from staffline.streaming.checks import current_checks_stream
+    from staffline.streaming.checks import check_stream, current_checks_stream
 
     root = run_dir(spark, "ingest_checks_stream")
-    query = current_checks_stream(_stream_source(spark, landing), f"{root}/checks", f"{root}/_progress")
-    query.awaitTermination()
+    stream = check_stream(spark, landing, files_per_batch)
+    current_checks_stream(stream, f"{root}/checks", f"{root}/_progress").awaitTermination()
     return read_current(spark, f"{root}/checks")
 
 
 def _streamed_totals(spark: SparkSession, landing: str, data_dir: str | Inputs, name: str, to_deltas,
-                     keys) -> DataFrame:
-    from staffline.streaming.checks import check_changes, read_totals, stream_deltas
+                     keys, files_per_batch: int | None) -> DataFrame:
+    from staffline.streaming.checks import check_stream, read_totals, stream_totals
 
-    root = run_dir(spark, name)
-    changes = check_changes(_stream_source(spark, landing))
-    stream_deltas(changes, to_deltas, f"{root}/deltas", f"{root}/_progress").awaitTermination()
-    totals = read_totals(spark, f"{root}/deltas", keys)
-    return ck.listed(totals, _inputs(spark, data_dir).units)
+    root, inp = run_dir(spark, name), _inputs(spark, data_dir)
+    stream = check_stream(spark, landing, files_per_batch)
+    stream_totals(stream, to_deltas, root, f"{root}/_progress", inp.params).awaitTermination()
+    return ck.listed(read_totals(spark.read.parquet(f"{root}/deltas"), keys), inp.units)
 
 
-def stream_sales_by_stay(spark: SparkSession, landing: str, data_dir: str | Inputs) -> DataFrame:
+def stream_sales_by_stay(spark: SparkSession, landing: str, data_dir: str | Inputs,
+                         files_per_batch: int | None = None) -> DataFrame:
     """Stay-bucket sales of listed units kept current from the check files
     landing in ``landing``; units come from ``data_dir``."""
     from staffline.streaming.checks import signed_stay_sales
 
-    totals = _streamed_totals(spark, landing, data_dir, "stream_sales_by_stay", signed_stay_sales, dm.BUCKET)
+    totals = _streamed_totals(
+        spark, landing, data_dir, "stream_sales_by_stay", signed_stay_sales, dm.BUCKET, files_per_batch
+    )
     return totals.select(*dm.BUCKET, "sales", "floor_sales")
 
 
-def stream_unit_day_totals(spark: SparkSession, landing: str, data_dir: str | Inputs) -> DataFrame:
+def stream_unit_day_totals(spark: SparkSession, landing: str, data_dir: str | Inputs,
+                           files_per_batch: int | None = None) -> DataFrame:
     """Daily trading totals of listed units kept current from the check files
     landing in ``landing``; units come from ``data_dir``."""
     from staffline.streaming.checks import signed_day_totals
 
     totals = _streamed_totals(spark, landing, data_dir, "stream_unit_day_totals", signed_day_totals,
-                              ["unit_id", "business_date"])
+                              ["unit_id", "business_date"], files_per_batch)
     return totals.select(
         "unit_id", "business_date", "checks", "dine_in_checks", "sales", "floor_sales",
         (F.col("dine_in_checks") / F.col("checks")).alias("dine_in_share"),
     )
 
 
-def plan_monthly_incremental(spark: SparkSession, landing: str, data_dir: str | Inputs) -> DataFrame:
+def plan_monthly_incremental(spark: SparkSession, landing: str, data_dir: str | Inputs,
+                             files_per_batch: int | None = None) -> DataFrame:
     """A stored monthly plan kept current from the check files landing in
     ``landing``, replanning only the restaurants whose checks changed."""
     from staffline.plans.incremental import incremental_plan, stored_plan
+    from staffline.streaming.checks import check_stream
 
     inp = _inputs(spark, data_dir)
     root = run_dir(spark, "plan_monthly_incremental")
-    incremental_plan(_stream_source(spark, landing), root, f"{root}/_progress", inp.units,
+    incremental_plan(check_stream(spark, landing, files_per_batch), root, f"{root}/_progress", inp.units,
                      inp.params).awaitTermination()
     return stored_plan(spark, root, inp.units)

@@ -134,9 +134,13 @@ def staff_need(current: DataFrame, units: DataFrame, keys=(), growth: Column | N
     of hours, so a restaurant with a large share of the checks does not load
     one task in the join.
     """
-    profiles = units.select("unit_id", "profile")
-    buckets = sales_by_stay(current, keys, params).join(profiles, "unit_id")
-    covers = stay_covers(buckets, growth, params)
+    return bucket_need(sales_by_stay(current, keys, params), units, keys, growth, horizon, params)
+
+
+def bucket_need(buckets: DataFrame, units: DataFrame, keys=(), growth: Column | None = None,
+                horizon: str = MONTHLY, params: PlanParams = DEFAULT) -> DataFrame:
+    """Hourly staff need of the listed units from their stay buckets."""
+    covers = stay_covers(buckets.join(units.select("unit_id", "profile"), "unit_id"), growth, params)
     occupancy = stay_occupancy(covers, (*keys, "profile"))
     return hourly_staff_need(occupancy, horizon, params)
 

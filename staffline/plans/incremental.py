@@ -1,12 +1,12 @@
 """Keeping a stored monthly plan current as checks land.
 
-Each micro-batch of landed checks is upserted into the check version store.
-The restaurants it touches - the units of every stored version of the checks
-in the batch, so a check moved between units replans both - are replanned
-from their current checks, and their plan rows are written under the batch's
-label. The stored plan of a unit is its rows of the latest batch that planned
-it; units never touched keep what they had, and listed units that have never
-had a check plan at zero.
+Each micro-batch of landed checks is upserted into the check version store, and what it
+changes is added to kept stay buckets: sales per restaurant, day, opening and closing
+hour. The restaurants whose buckets changed - a check moved between two changes both -
+are replanned from their buckets, and their plan rows are written under the batch's
+label. No check is read again but the earlier versions of those in the batch. The
+stored plan of a unit is its rows of the latest batch that planned it; units never
+touched keep what they had, and listed units that have never had a check plan at zero.
 
 A replayed batch rewrites the same label, so a stop and restart between or
 within batches gives the same stored plan.
@@ -19,10 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staffline.operators.checks import current_facts, listed
+from staffline.operators.checks import listed
+from staffline.operators.demand import BUCKET, bucket_need
 from staffline.params import DEFAULT, ROLES, PlanParams
-from staffline.plans.monthly import monthly_headcount, monthly_need, monthly_profile
-from staffline.sources.ingest import BATCH, append_batch, read_versions
+from staffline.plans.monthly import monthly_headcount, monthly_profile
+from staffline.sources.ingest import BATCH
+from staffline.streaming.checks import (
+    check_changes, read_totals, run_batches, signed_stay_sales, upsert, write_deltas,
+)
 
 
 def plan_path(root: str) -> str:
@@ -33,24 +37,23 @@ def store_path(root: str) -> str:
     return f"{root.rstrip('/')}/checks"
 
 
-def replan_batch(spark: SparkSession, batch: DataFrame, label: str, root: str, units: DataFrame,
-                 params: PlanParams = DEFAULT) -> None:
-    """Upserts one batch of checks and replans the units it touches."""
-    store = store_path(root)
-    append_batch(batch, store, label)
-    versions = read_versions(spark, store).drop(BATCH)
-    touched_checks = batch.select("check_id").distinct()
-    touched_units = versions.join(touched_checks, "check_id", "left_semi").select("unit_id").distinct()
-    plan_units = listed(units, touched_units)
-    # Only the versions of checks that ever belonged to a touched unit are
-    # shuffled to choose current versions, not the whole store.
-    ever_touched = versions.join(touched_units, "unit_id", "left_semi").select("check_id")
-    current = current_facts(versions.join(ever_touched, "check_id", "left_semi"), params)
-    current = current.join(touched_units, "unit_id", "left_semi")
-    need = monthly_need(current, plan_units, params)
-    headcount = monthly_headcount(monthly_profile(need, plan_units, baseline=False, params=params))
+def buckets_path(root: str) -> str:
+    return f"{root.rstrip('/')}/buckets"
+
+
+def replan_batch(batch: DataFrame, batch_id: int, root: str, units: DataFrame, params: PlanParams = DEFAULT) -> None:
+    """Upserts one batch of checks and replans the units it changes."""
+    label = upsert(batch, batch_id, store_path(root))
+    changes = signed_stay_sales(check_changes(batch, store_path(root), label, params))
+    write_deltas(changes.sortWithinPartitions("unit_id"), buckets_path(root), label)
+    deltas = batch.sparkSession.read.parquet(buckets_path(root)).where(F.col(BATCH) <= label)
+    changed = deltas.where(F.col(BATCH) == label).select("unit_id").distinct()
+    buckets = read_totals(deltas.join(changed, "unit_id", "left_semi"), BUCKET)
+    plan_units = listed(units, changed)
+    need = bucket_need(buckets, plan_units, params=params).withColumn("month", F.month("business_date"))
+    plan = monthly_headcount(monthly_profile(need, plan_units, baseline=False, params=params), params=params)
     (
-        headcount.withColumn(BATCH, F.lit(label))
+        plan.withColumn(BATCH, F.lit(label))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH)
@@ -61,15 +64,7 @@ def replan_batch(spark: SparkSession, batch: DataFrame, label: str, root: str, u
 def incremental_plan(stream: DataFrame, root: str, progress: str, units: DataFrame,
                      params: PlanParams = DEFAULT, available_now: bool = True) -> StreamingQuery:
     """Runs ``replan_batch`` on every micro-batch of the check stream."""
-    spark = stream.sparkSession
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        replan_batch(spark, batch, f"stream-{batch_id:012d}", root, units, params)
-
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return run_batches(stream, lambda batch, n: replan_batch(batch, n, root, units, params), progress, available_now)
 
 
 def stored_plan(spark: SparkSession, root: str, units: DataFrame) -> DataFrame:

@@ -1,118 +1,86 @@
 """Keeping checks and daily figures current from a stream of landed checks.
 
 Checks arrive as files in a landing folder, read as a file stream with the
-declared schema. Three jobs run on it, each exactly once across restarts
-because Spark keeps the stream's progress in a checkpoint folder and every
-micro-batch writes under its own batch label with partition overwrite:
-
-* ``current_checks_stream`` upserts each batch into the check version store
-  (see ``staffline.sources.ingest``);
-* ``check_changes`` turns the stream into signed changes: a per-check state
-  keeps the stay facts of the current version, and a newer version emits the
-  old facts with sign -1 and the new ones with sign +1. A version older than
-  the stored one changes nothing, so late rows never undo newer ones;
-* ``stream_deltas`` sums the signed changes of each batch into per-key deltas
-  of any aggregate, and ``read_totals`` adds the deltas up. Sums, counts and
-  counts of non-null values are kept, so a total is null again when its last
-  value is withdrawn and a key with no checks left disappears.
+declared schema. Every micro-batch is upserted into the check version store (see
+``staffline.sources.ingest``) under its own label, and Spark keeps the stream's
+progress in a checkpoint folder, so each job counts every check once across restarts.
+
+Totals follow from signed changes. A batch's newest version of each check is joined with
+the version that earlier batches stored: if it is newer, its stay facts count with sign
++1 and those of the stored version with sign -1. An older version changes nothing, so
+late rows never undo newer ones. Each batch writes the sums of its changes per key, and
+``read_totals`` adds them up. Sums, counts and counts of non-null values are kept, so a
+total is null again when its last value is withdrawn and a key with no checks left
+disappears.
 """
 
 from __future__ import annotations
 
-from typing import Callable, Iterator
+from typing import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from staffline.operators.checks import STAY_FACTS, stay_facts
+from staffline.operators.checks import STAY_FACTS, current_facts
+from staffline.params import DEFAULT, PlanParams
 from staffline.sources import schemas
-from staffline.sources.ingest import BATCH, append_batch
+from staffline.sources.ingest import BATCH, append_batch, compact, earlier_versions, stream_label
 
 SIGN = "sign"
-# What the change tracker keeps per check: the stay facts and the version time,
-# all fixed-width, so the state stays small however many checks there are.
-TRACKED = [*STAY_FACTS, "loaded_at"]
-_FACT_TYPES = {
-    "unit_id": T.LongType(), "business_date": T.DateType(), "open_hour": T.IntegerType(),
-    "close_hour": T.IntegerType(), "net_sales": schemas.MONEY, "dine_in": T.BooleanType(),
-    "loaded_at": T.TimestampNTZType(),
-}
-STATE_SCHEMA = T.StructType([T.StructField(c, _FACT_TYPES[c]) for c in TRACKED])
-CHANGE_SCHEMA = T.StructType([
-    T.StructField("check_id", T.LongType()), *STATE_SCHEMA.fields, T.StructField(SIGN, T.IntegerType()),
-])
-
-
-def check_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """Landed check files as a stream, read with the declared schema."""
+#: Batches from one compaction of the store to the next.
+COMPACT_EVERY = 16
+
+
+def check_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None,
+                 bytes_per_batch: str = "4g") -> DataFrame:
+    """Landed check files as a stream, read with the declared schema. A batch has
+    ``files_per_batch`` files, or by default as many as make up ``bytes_per_batch``."""
     reader = spark.readStream.schema(schemas.CHECKS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(landing)
 
 
-def _run(stream_writer, progress: str, available_now: bool) -> StreamingQuery:
-    writer = stream_writer.option("checkpointLocation", progress)
+def upsert(batch: DataFrame, batch_id: int, store: str, compact_every: int = COMPACT_EVERY) -> str:
+    """Adds a micro-batch to the version store and returns its label. All earlier
+    batches are complete by now, so this is when they are compacted."""
+    label = stream_label(batch_id)
+    if batch_id and batch_id % compact_every == 0:
+        compact(batch.sparkSession, store, stream_label(batch_id - compact_every), label)
+    append_batch(batch, store, label)
+    return label
+
+
+def run_batches(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], progress: str,
+                available_now: bool = True) -> StreamingQuery:
+    """Calls ``on_batch`` for every micro-batch; ``progress`` keeps how far it came."""
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def current_checks_stream(stream: DataFrame, store: str, progress: str,
-                          available_now: bool = True) -> StreamingQuery:
+def current_checks_stream(stream: DataFrame, store: str, progress: str, available_now: bool = True,
+                          compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Upserts every micro-batch of checks into the check version store."""
+    return run_batches(stream, lambda batch, n: upsert(batch, n, store, compact_every), progress, available_now)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, store, f"stream-{batch_id:012d}")
-
-    return _run(stream.writeStream.foreachBatch(upsert), progress, available_now)
-
-
-def _value(v, dtype):
-    """A pandas cell as the Python value of its Spark type (null-safe)."""
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return None
-    if isinstance(dtype, (T.IntegerType, T.LongType)):
-        return int(v)
-    if isinstance(dtype, T.BooleanType):
-        return bool(v)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    return v
-
-
-def _track_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per check: emit the withdrawn and the new version when a newer version
-    arrives, and remember the newest one."""
-    chunks = list(batches)
-    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    # Versions equal in loaded_at are copies, so any row with the greatest one will do.
-    newest = rows.loc[rows["loaded_at"].idxmax()]
-    new_values = [_value(newest[f.name], f.dataType) for f in STATE_SCHEMA.fields]
-    out = []
-    if state.exists:
-        old_values = list(state.get)
-        if newest["loaded_at"] <= pd.Timestamp(old_values[-1]):
-            return
-        out.append([int(key[0]), *old_values, -1])
-    out.append([int(key[0]), *new_values, 1])
-    state.update(tuple(new_values))
-    yield pd.DataFrame(out, columns=[f.name for f in CHANGE_SCHEMA.fields])
-
-
-def check_changes(stream: DataFrame) -> DataFrame:
-    """Signed check versions: +1 for each version that becomes current, -1 for
-    the version it replaces, as stay facts. The facts are computed in the JVM
-    before the Python step, which sees and keeps only fixed-width values; state
-    holds one row per check."""
-    facts = stay_facts(stream).select("check_id", *TRACKED)
-    return facts.groupBy("check_id").applyInPandasWithState(
-        _track_versions, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+
+def check_changes(batch: DataFrame, store: str, label: str, params: PlanParams = DEFAULT) -> DataFrame:
+    """The signed stay facts by which a batch changes the checks of earlier ones: +1 for
+    each version that becomes current, -1 for the version it replaces."""
+    new = current_facts(batch, params).alias("new")
+    old = current_facts(earlier_versions(batch, store, label), params).alias("old")
+    newer = new.join(old, "check_id", "left").where("old.loaded_at is null or new.loaded_at > old.loaded_at")
+
+    def facts(side: str, sign: int) -> F.Column:
+        return F.struct(*[F.col(f"{side}.{c}").alias(c) for c in STAY_FACTS], F.lit(sign).alias(SIGN))
+
+    replaced = F.when(F.col("old.loaded_at").isNotNull(), facts("old", -1))
+    return newer.select("check_id", F.inline(F.array_compact(F.array(facts("new", 1), replaced))))
 
 
 def signed_day_totals(changes: DataFrame) -> DataFrame:
@@ -144,27 +112,32 @@ def signed_stay_sales(changes: DataFrame) -> DataFrame:
     )
 
 
-def stream_deltas(changes: DataFrame, to_deltas: Callable[[DataFrame], DataFrame], deltas: str,
-                  progress: str, available_now: bool = True) -> StreamingQuery:
-    """Writes each micro-batch's aggregate deltas under its batch label."""
+def write_deltas(deltas: DataFrame, path: str, label: str) -> None:
+    """Writes what a batch adds to the totals, replacing what it wrote before."""
+    (
+        deltas.withColumn(BATCH, F.lit(label))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH)
+        .parquet(path)
+    )
+
+
+def stream_totals(stream: DataFrame, to_deltas: Callable[[DataFrame], DataFrame], root: str, progress: str,
+                  params: PlanParams = DEFAULT, available_now: bool = True) -> StreamingQuery:
+    """Keeps totals current: a version store in ``root/checks`` and each micro-batch's
+    sums of changes in ``root/deltas``."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            to_deltas(batch)
-            .withColumn(BATCH, F.lit(f"stream-{batch_id:012d}"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(deltas)
-        )
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        label = upsert(batch, batch_id, f"{root}/checks")
+        write_deltas(to_deltas(check_changes(batch, f"{root}/checks", label, params)), f"{root}/deltas", label)
 
-    return _run(changes.writeStream.foreachBatch(write), progress, available_now)
+    return run_batches(stream, on_batch, progress, available_now)
 
 
-def read_totals(spark: SparkSession, deltas: str, keys, exact_type: str = "decimal(28,2)") -> DataFrame:
-    """Adds up the stored deltas per key; keys whose checks all went away are
+def read_totals(d: DataFrame, keys, exact_type: str = "decimal(28,2)") -> DataFrame:
+    """Adds up stored deltas per key; keys whose checks all went away are
     dropped and sums with no values left are null."""
-    d = spark.read.parquet(deltas)
     measures = [c for c in ("dine_in_checks",) if c in d.columns]
     summed = d.groupBy(*keys).agg(
         F.sum("checks").alias("checks"),

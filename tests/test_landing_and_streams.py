@@ -2,6 +2,7 @@
 rows, and restarts from saved progress give the batch answer."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 
@@ -9,8 +10,10 @@ from builders import checks_df, units_df
 from reference import normalized
 from staffline.operators import checks as ck
 from staffline.operators import demand as dm
+from staffline.params import DEFAULT
 from staffline.plans.incremental import incremental_plan, stored_plan
 from staffline.plans.monthly import monthly_headcount, monthly_need, monthly_profile
+from staffline.sources import ingest, schemas
 from staffline.sources.ingest import ingest_checks, read_current, read_versions
 from staffline.sources.tables import units_dimension
 from staffline.streaming import checks as st
@@ -78,39 +81,55 @@ def test_streamed_current_checks_with_restart(spark, tmp_path):
     assert _rows(read_current(spark, f"{tmp_path}/store")) == _rows(ck.current_versions(_all_rows(spark)))
 
 
-@pytest.mark.parametrize("restart", [False, True])
-def test_streamed_totals_equal_batch_totals(spark, tmp_path, units, restart):
-    first = LANDINGS[:2] if restart else LANDINGS
-    _land(spark, tmp_path, first)
+#: Planning constants other than the usual ones: no tip marks takeaway, and service starts at 9.
+OTHER = replace(DEFAULT, takeaway_tips=(), profiles=tuple(replace(p, open_from=9) for p in DEFAULT.profiles))
+
+
+@pytest.mark.parametrize("restart,params", [(False, DEFAULT), (True, DEFAULT), (False, OTHER)])
+def test_streamed_totals_equal_batch_totals(spark, tmp_path, units, restart, params):
+    _land(spark, tmp_path, LANDINGS[:2] if restart else LANDINGS)
     for run in range(2 if restart else 1):
         if run == 1:
             _land(spark, tmp_path, [[]] * 2 + [LANDINGS[2]])
-        stream = st.check_stream(spark, f"{tmp_path}/landing/*", files_per_batch=1)
-        changes = st.check_changes(stream)
-        st.stream_deltas(changes, st.signed_day_totals, f"{tmp_path}/days", f"{tmp_path}/p1").awaitTermination()
-        stream = st.check_stream(spark, f"{tmp_path}/landing/*", files_per_batch=1)
-        changes = st.check_changes(stream)
-        st.stream_deltas(changes, st.signed_stay_sales, f"{tmp_path}/stays", f"{tmp_path}/p2").awaitTermination()
+        for name, deltas in (("days", st.signed_day_totals), ("stays", st.signed_stay_sales)):
+            stream = st.check_stream(spark, f"{tmp_path}/landing/*", files_per_batch=1)
+            st.stream_totals(stream, deltas, f"{tmp_path}/{name}", f"{tmp_path}/{name}-progress", params).awaitTermination()
     current = ck.current_listed(_all_rows(spark), units)
-    days = ck.listed(st.read_totals(spark, f"{tmp_path}/days", ["unit_id", "business_date"]), units)
-    want_days = ck.day_totals(current).drop("dine_in_share")
-    assert _rows(days.select(*want_days.columns)) == _rows(want_days)
-    stays = ck.listed(st.read_totals(spark, f"{tmp_path}/stays", dm.BUCKET), units)
-    want_stays = dm.sales_by_stay(current)
-    assert _rows(stays.select(*want_stays.columns)) == _rows(want_stays)
-
-
-def test_incremental_plan_equals_full_plan(spark, tmp_path, units):
-    _land(spark, tmp_path, LANDINGS[:2])
-    stream = st.check_stream(spark, f"{tmp_path}/landing/*", files_per_batch=1)
-    incremental_plan(stream, f"{tmp_path}/plan", f"{tmp_path}/progress", units).awaitTermination()
-    _land(spark, tmp_path, [[]] * 2 + [LANDINGS[2]])
-    stream = st.check_stream(spark, f"{tmp_path}/landing/*", files_per_batch=1)
-    incremental_plan(stream, f"{tmp_path}/plan", f"{tmp_path}/progress", units).awaitTermination()
-    current = ck.current_versions(_all_rows(spark))
-    full = monthly_headcount(monthly_profile(monthly_need(current, units), units, baseline=False))
-    got = stored_plan(spark, f"{tmp_path}/plan", units)
-    assert _rows(got) == _rows(full.select("unit_id", "month", "role", "headcount"))
+    read = lambda name, keys: ck.listed(st.read_totals(spark.read.parquet(f"{tmp_path}/{name}/deltas"), keys), units)
+    want_days = ck.day_totals(current, params).drop("dine_in_share")
+    assert _rows(read("days", ["unit_id", "business_date"]).select(*want_days.columns)) == _rows(want_days)
+    want_stays = dm.sales_by_stay(current, params=params)
+    assert _rows(read("stays", dm.BUCKET).select(*want_stays.columns)) == _rows(want_stays)
+
+
+def test_a_batch_that_runs_again_changes_nothing(spark, tmp_path, monkeypatch):
+    """Also with many parts and a compaction in between."""
+    monkeypatch.setattr(ingest, "IDS_PER_PART", 2)
+    store, current = f"{tmp_path}/store", _rows(ck.current_versions(_all_rows(spark)))
+    batches = [checks_df(spark, rows) for rows in LANDINGS]
+    seen = []
+    for n, batch in enumerate(batches):
+        for _ in range(2):
+            label = st.upsert(batch, n, store, compact_every=1)
+            changes = st.check_changes(batch, store, label)
+            assert "Python" not in changes._jdf.queryExecution().executedPlan().toString()
+            seen.append(_rows(changes))
+    assert seen[::2] == seen[1::2] and all(seen)
+    assert _rows(read_current(spark, store)) == current
+    # Older versions than those of the bases are no longer read.
+    assert read_versions(spark, store).count() < ingest._written(spark, f"{store}/versions", schemas.CHECKS).count()
+
+
+@pytest.mark.parametrize("params", [DEFAULT, OTHER])
+def test_incremental_plan_equals_full_plan_after_every_batch(spark, tmp_path, units, params):
+    for n in range(len(LANDINGS)):
+        _land(spark, tmp_path, [[]] * n + [LANDINGS[n]])
+        stream = st.check_stream(spark, f"{tmp_path}/landing/*", files_per_batch=1)
+        incremental_plan(stream, f"{tmp_path}/plan", f"{tmp_path}/progress", units, params).awaitTermination()
+        need = monthly_need(ck.current_versions(_all_rows(spark, LANDINGS[: n + 1])), units, params)
+        full = monthly_headcount(monthly_profile(need, units, baseline=False, params=params), params=params)
+        got = stored_plan(spark, f"{tmp_path}/plan", units)
+        assert _rows(got) == _rows(full.select("unit_id", "month", "role", "headcount"))
 
 
 def test_a_new_file_under_an_old_name_adds_to_the_store(spark, tmp_path, units):
