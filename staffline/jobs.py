@@ -31,7 +31,7 @@ from staffline.plans import weekly as wp
 from staffline.plans.common import cover, min_headcount
 from staffline.plans.formats import OWN_FORMATS, FormatRules, headcount_by_format
 from staffline.session import run_dir
-from staffline.sources import runs, schemas, sinks
+from staffline.sources import loads, runs, schemas, sinks
 from staffline.sources import tables as tb
 
 NEED_COLUMNS = [
@@ -61,6 +61,11 @@ class Inputs:
             raise ValueError(f"neither a table {name} nor a data folder was given")
         return tb.read_table(self.spark, self.data_dir, name)
 
+    def as_of(self, time: dt.datetime) -> Inputs:
+        """The same inputs with only the checks that landed before ``time``."""
+        landed = self.checks.where(F.col("loaded_at") < F.lit(time).cast("timestamp_ntz"))
+        return Inputs(self.spark, self.data_dir, self.params, {**self.tables, "checks": landed})
+
     def planned(self, year: int | None, week: int | None) -> tuple[int, int]:
         """The year and ISO week to plan, those of the constants where not given."""
         return (self.params.plan_year if year is None else year,
@@ -456,12 +461,15 @@ def issued_weekly_plans(spark: SparkSession, data_dir: str | Inputs, store: str
 
     Issued plans are kept in the table ``store`` (default: a new one in the work
     folder). Only weeks that it lacks, and the (year, week) pairs in ``reissue``, are
-    added; all others stay as they were issued.
+    added; all others stay as they were issued. A week whose issue time lies after the
+    last landed check is not over yet: its plan so far is returned but not kept.
     """
     inp = _inputs(spark, data_dir)
     path = store or run_dir(spark, "issued_weekly_plans/store")
     found = _staged(spark, "issued_weekly_plans", issued.issued_and_current(inp.checks, inp.units, inp.params))
-    plans = found.drop("current_headcount")
+    landed = inp.checks.agg(F.max("loaded_at")).scalar()
+    over = issued.issue_time(F.col("year"), F.col("iso_week")) <= landed
+    plans = found.where(over).drop("current_headcount")
     kept = runs.latest(spark, path, plans.schema, issued.WEEK_KEYS).select(*issued.WEEK_KEYS).distinct()
     for year, week in reissue:
         kept = kept.where((F.col("year") != year) | (F.col("iso_week") != week))
@@ -699,20 +707,53 @@ def monthly_report(spark: SparkSession, data_dir: str | Inputs, year: int | None
     return _written(spark, "monthly_report", _monthly_report(_inputs(spark, data_dir), year))
 
 
-def export_reports(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
-    """Writes the weekly, weekday and monthly reports and reports what was written."""
-    inp = _inputs(spark, data_dir)
-    root = run_dir(spark, "export_reports")
+def _reports(inp: Inputs) -> dict[str, DataFrame]:
     week = inp.facts_week(inp.params.plan_year, inp.params.plan_week)
     # Both weekly reports read the same shift rows: written once, read twice.
-    shifts = _staged(spark, "export_reports", wp.weekly_shifts(week, inp.units, inp.labels, params=inp.params))
+    shifts = _staged(inp.spark, "reports", wp.weekly_shifts(week, inp.units, inp.labels, params=inp.params))
     weekly = wp.weekly_outputs(shifts, inp.units)
-    reports = {
+    return {
         "weekly": rp.shift_report(weekly.unit_summary, inp.units),
         "weekday": rp.shift_report(weekly.weekday_summary, inp.units, by=("weekday",)),
         "monthly": _monthly_report(inp),
     }
-    return sinks.write_reports(spark, reports, root)
+
+
+def _read_reports(spark: SparkSession, place: str, reports: dict[str, DataFrame], run: str) -> dict[str, DataFrame]:
+    return {name: sinks.read_published(spark, place, name, df.schema, run) for name, df in reports.items()}
+
+
+def export_reports(spark: SparkSession, data_dir: str | Inputs, destination: str | None = None) -> DataFrame:
+    """Publishes the weekly, weekday and monthly reports and counts what was written.
+
+    They go to ``destination`` (default: a new place in the work folder), where they
+    replace the reports of earlier runs for every reader.
+    """
+    place = destination or run_dir(spark, "export_reports")
+    reports = _reports(_inputs(spark, data_dir))
+    written = _read_reports(spark, place, reports, sinks.publish(spark, reports, place))
+    counts = [
+        df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("report"), "rows", F.lit(len(df.columns)).alias("columns"))
+        for name, df in written.items()
+    ]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def report_changes(spark: SparkSession, data_dir: str | Inputs, destination: str | None = None,
+                   cutoff: dt.datetime = dt.datetime(2020, 9, 8)) -> DataFrame:
+    """Which headcounts in the reports changed with the checks that landed from
+    ``cutoff`` on.
+
+    The reports are published twice to ``destination`` (default: a new place in the
+    work folder): from the checks that had landed by then, and from all.
+    """
+    inp, place = _inputs(spark, data_dir), destination or run_dir(spark, "report_changes")
+    totals = []
+    for seen in (inp.as_of(cutoff), inp):
+        reports = _reports(seen)
+        run = sinks.publish(spark, reports, place)
+        totals.append(rp.report_totals(_read_reports(spark, place, reports, run)))
+    return rp.report_changes(*totals)
 
 
 # ---------------------------------------------------------------- trends
@@ -736,14 +777,20 @@ def waiter_sales_points(spark: SparkSession, data_dir: str | Inputs, format_deta
     return tr.waiter_points(_monthly_report(inp), format_detail, inp.params)
 
 
+def _every_series(spark: SparkSession, fit: DataFrame) -> DataFrame:
+    """The fits of both series; one without any point has n = 0 and no coefficients."""
+    series = spark.createDataFrame([(COOKS,), (WAITERS,)], "series string")
+    return series.join(fit, "series", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+
+
 def trend_linear(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Least-squares line of headcount on sales per series."""
-    return tr.linear_fit(_points(_inputs(spark, data_dir)))
+    return _every_series(spark, tr.linear_fit(_points(_inputs(spark, data_dir))))
 
 
 def trend_quadratic(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Least-squares parabola of headcount on sales per series."""
-    return tr.quadratic_fit(_points(_inputs(spark, data_dir)))
+    return _every_series(spark, tr.quadratic_fit(_points(_inputs(spark, data_dir))))
 
 
 def trend_fitted_values(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
@@ -780,6 +827,22 @@ def ingest_checks_stream(spark: SparkSession, landing: str, files_per_batch: int
     return read_current(spark, f"{root}/checks")
 
 
+def load_new_checks(
+    spark: SparkSession, data_dir: str | Inputs, destination: str | None = None,
+    load_times: tuple[dt.datetime, ...] = tuple(dt.datetime(y, m, 1) for y, m in ((2019, 7), (2020, 1), (2020, 7), (2021, 1))),
+) -> DataFrame:
+    """Copies the checks of a sales database into a store that keeps every version.
+
+    Loads at each of ``load_times`` find what had landed by then, a last one finds the
+    rest; each reads only rows from the latest stored ``loaded_at`` on. The store at
+    ``destination`` (default: a new one in the work folder) is continued if it exists.
+    """
+    inp, store = _inputs(spark, data_dir), destination or run_dir(spark, "load_new_checks")
+    for seen in (*map(inp.as_of, load_times), inp):
+        loads.load_new(seen.checks, store, ["check_id", "loaded_at"], "loaded_at")
+    return loads.read_loaded(spark, store, inp.checks.schema, "loaded_at").select(*ck.CHECK_COLUMNS, loads.NUMBER)
+
+
 def _streamed_totals(spark: SparkSession, landing: str, data_dir: str | Inputs, name: str, to_deltas,
                      keys, files_per_batch: int | None) -> DataFrame:
     from staffline.streaming.checks import check_stream, read_totals, stream_totals

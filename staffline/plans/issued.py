@@ -31,9 +31,14 @@ def last_date(year: Column, week: Column) -> Column:
     )
 
 
+def issue_time(year: Column, week: Column) -> Column:
+    """When a week's plan is issued: at 00:00 two days after its last date."""
+    return F.date_add(last_date(year, week), 2).cast("timestamp_ntz")
+
+
 def issued_and_current(checks: DataFrame, units: DataFrame, params: PlanParams = DEFAULT) -> DataFrame:
     """Minimum headcount of every traded week, listed restaurant and role: as issued
-    at 00:00 two days after the week's last date, and from the current checks.
+    (see ``issue_time``) and from the current checks.
 
     A version counts in the issued plan if it landed before that time and the next
     version of its check did not. Each version has one date and so one week, so both
@@ -48,7 +53,7 @@ def issued_and_current(checks: DataFrame, units: DataFrame, params: PlanParams =
             "_next": F.lead("loaded_at").over(Window.partitionBy("check_id").orderBy("loaded_at")),
         }
     )
-    issue = F.date_add(last_date(F.col("year"), F.col("iso_week")), 2).cast("timestamp_ntz")
+    issue = issue_time(F.col("year"), F.col("iso_week"))
     in_issued = (F.col("loaded_at") < issue) & (F.col("_next").isNull() | (F.col("_next") >= issue))
     plans = F.array_compact(
         F.array(F.when(in_issued, F.lit(ISSUED)), F.when(F.col("_next").isNull(), F.lit(CURRENT)))

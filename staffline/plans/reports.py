@@ -35,3 +35,29 @@ def monthly_report(headcount: DataFrame, ledger: DataFrame, units: DataFrame,
         "unit_id", "role", "month", "headcount", "year", "sales", "floor_sales",
         "name", "format_detail",
     )
+
+
+def report_totals(reports: dict[str, DataFrame]) -> DataFrame:
+    """Headcount per report, unit, period and role, summed over shifts. ``reports`` holds
+    the 'weekly', 'weekday' and 'monthly' report; the period is 'week', the weekday's
+    name or the month."""
+    periods = {"weekly": F.lit("week"), "weekday": F.col("weekday"), "monthly": F.col("month").cast("string")}
+    rows = [
+        reports[name].select(F.lit(name).alias("report"), "unit_id", period.alias("period"), "role", "headcount")
+        for name, period in periods.items()
+    ]
+    every = rows[0].unionByName(rows[1]).unionByName(rows[2])
+    return every.groupBy("report", "unit_id", "period", "role").agg(F.sum("headcount").alias("headcount"))
+
+
+def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``report_totals`` that differ between two runs; one that a run lacks is null
+    there and differs from every number."""
+    key = ["report", "unit_id", "period", "role"]
+    before, after = (
+        totals.withColumnRenamed("headcount", name) for totals, name in ((old, "old_headcount"), (new, "new_headcount"))
+    )
+    joined = before.join(after, key, "full")
+    return joined.where(~F.col("old_headcount").eqNullSafe(F.col("new_headcount"))).select(
+        *key, "old_headcount", "new_headcount"
+    )
