@@ -20,9 +20,11 @@ from staffline.functions.money import decimal_lit
 from staffline.functions.staff import channel
 from staffline.operators import checks as ck
 from staffline.operators import demand as dm
+from staffline.operators import presence
 from staffline.operators import profiles as pf
 from staffline.operators import shifts as sh
 from staffline.operators import trends as tr
+from staffline.operators.landings import file_audit
 from staffline.params import COOKS, DEFAULT, MONTHLY, WAITERS, WEEKLY, PlanParams
 from staffline.plans import coming, issued, review
 from staffline.plans import monthly as mp
@@ -45,15 +47,14 @@ class Inputs:
     """The input tables of a job, read lazily, and the constants it plans with.
 
     Tables come from ``data_dir``, except those given as DataFrames in ``tables``
-    (``checks``, ``units``, ``shift_codes``, ``monthly_sales``), such as tables read
-    from a database. Every job takes such inputs in place of a data folder.
+    (named as in ``sources.schemas``), such as tables read from a database. Every job takes such inputs in place of a data folder.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, params: PlanParams = DEFAULT,
                  tables: dict[str, DataFrame] | None = None):
         self.spark, self.data_dir, self.params, self.tables = spark, data_dir, params, tables or {}
 
-    def _table(self, name: str) -> DataFrame:
+    def table(self, name: str) -> DataFrame:
         if name in self.tables:
             schemas.require(self.tables[name].schema, schemas.BY_NAME[name])
             return self.tables[name]
@@ -73,7 +74,7 @@ class Inputs:
 
     @property
     def checks(self) -> DataFrame:
-        return self._table("checks")
+        return self.table("checks")
 
     @property
     def current(self) -> DataFrame:
@@ -96,7 +97,7 @@ class Inputs:
 
     @property
     def units(self) -> DataFrame:
-        return tb.units_dimension(self._table("units"))
+        return tb.units_dimension(self.table("units"))
 
     @property
     def current_listed(self) -> DataFrame:
@@ -104,11 +105,11 @@ class Inputs:
 
     @property
     def labels(self) -> DataFrame:
-        return tb.shift_labels(self._table("shift_codes"))
+        return tb.shift_labels(self.table("shift_codes"))
 
     @property
     def ledger(self) -> DataFrame:
-        return tb.monthly_ledger(self._table("monthly_sales"))
+        return tb.monthly_ledger(self.table("monthly_sales"))
 
 
 def _inputs(spark: SparkSession, data: str | Inputs) -> Inputs:
@@ -204,6 +205,12 @@ def monthly_sales_reconciliation(spark: SparkSession, data_dir: str | Inputs) ->
     return ck.sales_reconciliation(inp.ledger, ck.day_totals(ck.listed(inp.facts, inp.units)), inp.units)
 
 
+def landing_file_audit(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
+    """New, restated and repeated checks of every landed file, and tills that kept quiet."""
+    inp = _inputs(spark, data_dir)
+    return file_audit(inp.table("check_files"), inp.table("check_file_rows"), inp.units)
+
+
 # ---------------------------------------------------------------- demand chain
 
 def _buckets(inp: Inputs) -> DataFrame:
@@ -429,6 +436,13 @@ def profile_backtest(spark: SparkSession, data_dir: str | Inputs, year: int = 20
     return review.profile_backtest(need, inp.units, year, inp.params)
 
 
+def measured_occupancy(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
+    """How many dine-in checks were really open at once per listed unit, month and hour,
+    beside the waiters planned for that hour."""
+    inp = _inputs(spark, data_dir)
+    return presence.measured_occupancy(inp.current_listed, inp.units, _monthly_profile_plain(inp), inp.params)
+
+
 def new_unit_headcount(spark: SparkSession, data_dir: str | Inputs, year: int | None = None) -> DataFrame:
     """Estimated monthly headcount of listed restaurants without any checks, from
     their ledger sales and the trend of the others."""
@@ -661,6 +675,14 @@ def weekly_plans_all_weeks(spark: SparkSession, data_dir: str | Inputs, growth=N
     )
 
 
+def crew_size(spark: SparkSession, data_dir: str | Inputs, work_days: int = 6) -> DataFrame:
+    """Fewest people on the payroll of each unit, week and role when nobody works more
+    than ``work_days`` days a week."""
+    inp = _inputs(spark, data_dir)
+    need = _staged(spark, "crew_size", wp.all_weeks_need(inp.facts, inp.units, params=inp.params))
+    return wp.crew_size(need, inp.units, work_days, inp.params)
+
+
 def growth_scenarios(spark: SparkSession, data_dir: str | Inputs,
                      growths=("0.8", "0.9", "1", "1.1", "1.2", "1.5")) -> DataFrame:
     """Weekly minimum headcount under several sales growth factors."""

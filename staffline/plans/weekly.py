@@ -51,9 +51,10 @@ def weekly_baseline(need: DataFrame, keys=(), params: PlanParams = DEFAULT) -> D
 
 
 def planned_days(need: DataFrame, units: DataFrame, approx: bool = False,
-                 params: PlanParams = DEFAULT) -> DataFrame:
+                 params: PlanParams = DEFAULT, keys=()) -> DataFrame:
     """The service hours of every day to plan: one row per unit and ``day``, which is
     'week' for the whole week (of every listed unit) or a weekday the unit traded on.
+    With ``keys``, such as the year and the week, ``units`` has them too.
 
     Every need row counts in its weekday and in the week, as grouping sets would count
     it, so all days come from one pass. ``hours`` holds the sales, waiters, cooks and
@@ -63,11 +64,11 @@ def planned_days(need: DataFrame, units: DataFrame, approx: bool = False,
     quantile = ceil_approx_quantile if approx else ceil_quantile
     in_baseline = F.year("business_date") == params.weekly_baseline_year
     rows = in_service(need, WEEKLY, params=params).select(
-        "unit_id", "profile", F.explode(F.array(F.lit(WEEK), weekday_name("business_date"))).alias("day"),
+        *keys, "unit_id", "profile", F.explode(F.array(F.lit(WEEK), weekday_name("business_date"))).alias("day"),
         "hour", "sales", "waiters", "cooks", F.when(in_baseline, F.col("waiters")).alias("_baseline"),
     )
-    listed = units.select("unit_id", "profile", F.lit(WEEK).alias("day"))
-    hourly = rows.unionByName(listed, allowMissingColumns=True).groupBy("unit_id", "profile", "day", "hour").agg(
+    listed = units.select(*keys, "unit_id", "profile", F.lit(WEEK).alias("day"))
+    hourly = rows.unionByName(listed, allowMissingColumns=True).groupBy(*keys, "unit_id", "profile", "day", "hour").agg(
         F.sum("sales").alias("sales"),
         quantile("waiters", params.quantile, params).alias("waiters"),
         quantile("cooks", params.quantile, params).alias("cooks"),
@@ -77,7 +78,7 @@ def planned_days(need: DataFrame, units: DataFrame, approx: bool = False,
     baseline = ceil_div("_sum", F.when(F.col("_n") > 0, F.col("_n")))
     measures = F.struct("hour", F.struct("sales", "waiters", "cooks", baseline.alias("baseline_waiters")))
     # At most 24 hours a day.
-    days = hourly.groupBy("unit_id", "profile", "day").agg(
+    days = hourly.groupBy(*keys, "unit_id", "profile", "day").agg(
         F.map_from_entries(F.collect_list(F.when(F.col("hour").isNotNull(), measures))).alias("_at")
     )
 
@@ -90,7 +91,7 @@ def planned_days(need: DataFrame, units: DataFrame, approx: bool = False,
         )
 
     first, last = (service_bound(WEEKLY, which, params=params) for which in ("open_from", "open_to"))
-    return days.select("unit_id", "profile", "day", F.transform(F.sequence(first, last), hour_of).alias("hours"))
+    return days.select(*keys, "unit_id", "profile", "day", F.transform(F.sequence(first, last), hour_of).alias("hours"))
 
 
 def weekly_profile(need: DataFrame, units: DataFrame, approx: bool = False,
@@ -114,15 +115,15 @@ def weekday_profile(need: DataFrame, units: DataFrame, params: PlanParams = DEFA
     )
 
 
-def weekly_series(need: DataFrame, units: DataFrame, params: PlanParams = DEFAULT) -> DataFrame:
+def weekly_series(need: DataFrame, units: DataFrame, params: PlanParams = DEFAULT, keys=()) -> DataFrame:
     """Demand series per unit, role and day: 'week' for the whole week and the
     weekday name for each traded weekday."""
     roles = F.array(*[
         F.struct(F.lit(role).alias("role"), F.transform("hours", lambda h: h[role]).alias("demand"))
         for role in (WAITERS, COOKS)
     ])
-    return planned_days(need, units, params=params).select(
-        "unit_id", "profile", "day", service_bound(WEEKLY, "open_from", params=params).alias("first_hour"),
+    return planned_days(need, units, params=params, keys=keys).select(
+        *keys, "unit_id", "profile", "day", service_bound(WEEKLY, "open_from", params=params).alias("first_hour"),
         F.inline(roles),
     )
 
@@ -193,6 +194,32 @@ def all_weeks_need(current: DataFrame, units: DataFrame, growth=None,
     return need_from_checks(dated, units, keys, g, params)
 
 
+def units_in_weeks(need: DataFrame, units: DataFrame) -> DataFrame:
+    """Every listed unit in every week that ``all_weeks_need`` has rows of."""
+    traded = need.select(F.sort_array(F.collect_set(F.struct("year", "iso_week")))).scalar()
+    return units.select("unit_id", "profile", F.inline(traded))
+
+
+def crew_size(need: DataFrame, units: DataFrame, work_days: int = 6, params: PlanParams = DEFAULT) -> DataFrame:
+    """The fewest people on the payroll of every week from ``all_weeks_need``, when each
+    works at most ``work_days`` days of it and one shift a day.
+
+    Dealing the week's shifts to the people in turn gives everyone almost the same number
+    of days, and never two shifts on one day while there are as many people as the busiest
+    day needs. So a crew is large enough once it covers that day and all shifts together.
+    """
+    if not 1 <= work_days <= 7:
+        raise ValueError(f"a week has 1 to 7 work days, not {work_days}")
+    keys = ("year", "iso_week")
+    series = weekly_series(need, units_in_weeks(need, units), params, keys)
+    # The row of the whole week gives units without trade a row.
+    people = F.when(F.col("day") != WEEK, F.col("headcount")).otherwise(F.lit(0))
+    crews = cover_shifts(series, WEEKLY, params).groupBy(*keys, "unit_id", "role").agg(
+        F.sum(people).alias("day_shifts"), F.max(people).alias("peak_headcount")
+    )
+    return crews.withColumn("crew", F.greatest("peak_headcount", ceil_div("day_shifts", work_days)))
+
+
 def all_weeks_headcount(need: DataFrame, units: DataFrame, params: PlanParams = DEFAULT) -> DataFrame:
     """Weekly minimum headcount of every traded week from ``all_weeks_need``.
 
@@ -203,9 +230,7 @@ def all_weeks_headcount(need: DataFrame, units: DataFrame, params: PlanParams =
     need rows name exactly the traded weeks.
     """
     keys = ("year", "iso_week")
-    traded = need.select(F.sort_array(F.collect_set(F.struct(*keys)))).scalar()
-    frame = units.select("unit_id", "profile", F.inline(traded))
-    prof = hourly_profile(need, frame, WEEKLY, keys=keys, params=params)
+    prof = hourly_profile(need, units_in_weeks(need, units), WEEKLY, keys=keys, params=params)
     covered = cover_shifts(demand_series(prof, WEEKLY, keys=keys, params=params), WEEKLY, params)
     return min_headcount(covered, keys=keys)
 

@@ -41,11 +41,26 @@ MONTHLY_SALES = T.StructType([
     T.StructField("floor_sales", MONEY),
 ])
 
+CHECK_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("unit_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("landed_at", T.TimestampNTZType()),
+])
+
+CHECK_FILE_ROWS = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("check_id", T.LongType()),
+    T.StructField("revision", T.IntegerType()),
+])
+
 BY_NAME = {
     "checks": CHECKS,
     "units": UNITS,
     "shift_codes": SHIFT_CODES,
     "monthly_sales": MONTHLY_SALES,
+    "check_files": CHECK_FILES,
+    "check_file_rows": CHECK_FILE_ROWS,
 }
 
 

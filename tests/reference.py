@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("checks", "units", "shift_codes", "monthly_sales")
+TABLES = ("checks", "units", "shift_codes", "monthly_sales", "check_files", "check_file_rows")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

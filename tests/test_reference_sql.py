@@ -7,6 +7,7 @@ from reference import compare
 from staffline import jobs
 from staffline.operators import demand_sql as dsql
 from staffline.operators import profiles_sql as psql
+from staffline.operators.landings import FILE_AUDIT_SQL
 
 CASES = [
     (jobs.sales_by_stay, dsql.SALES_BY_STAY_SQL),
@@ -25,6 +26,7 @@ CASES = [
     (jobs.check_quality_report, dsql.CHECK_QUALITY_REPORT_SQL),
     (jobs.duplicate_checks, dsql.DUPLICATE_CHECKS_SQL),
     (jobs.late_checks, dsql.LATE_CHECKS_SQL),
+    (jobs.landing_file_audit, FILE_AUDIT_SQL),
     (jobs.listed_unit_checks, dsql.LISTED_UNIT_CHECKS_SQL),
     (jobs.check_calendar, dsql.CHECK_CALENDAR_SQL),
     (jobs.check_channel, dsql.CHECK_CHANNEL_SQL),
