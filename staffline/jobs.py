@@ -20,7 +20,7 @@ from staffline.functions.money import decimal_lit
 from staffline.functions.staff import channel
 from staffline.operators import checks as ck
 from staffline.operators import demand as dm
-from staffline.operators import presence
+from staffline.operators import presence, rosters
 from staffline.operators import profiles as pf
 from staffline.operators import shifts as sh
 from staffline.operators import trends as tr
@@ -417,6 +417,14 @@ def paid_hours_plan(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     return sh.paid_hours(series, MONTHLY, ("unit_id", "month", "role"), inp.params)
 
 
+def part_time_savings(spark: SparkSession, data_dir: str | Inputs, part_time: int = 4) -> DataFrame:
+    """Paid hours that each listed unit could save per month and role with part-time
+    shifts of ``part_time`` hours beside the usual ones."""
+    inp = _inputs(spark, data_dir)
+    series = pf.demand_series(_monthly_profile_plain(inp), MONTHLY, by=("month",), params=inp.params)
+    return rosters.part_time_savings(series, MONTHLY, ("unit_id", "month", "role"), part_time, inp.params)
+
+
 def plan_own_formats(spark: SparkSession, data_dir: str | Inputs,
                      formats: tuple[FormatRules, ...] = OWN_FORMATS) -> DataFrame:
     """Monthly minimum headcount where the given restaurant formats have their own

@@ -58,14 +58,17 @@ def write_once(spark: SparkSession, shared: DataFrame, root: str,
     ``derive`` builds from the written copy, each as ``root/<name>``.
 
     A plan with several outputs computes its shifts from the raw checks once;
-    the summaries read the written shifts, which also cuts their lineage.
+    the summaries read the written shifts, which also cuts their lineage. An output
+    that is the written table itself is not written again.
     """
     root = root.rstrip("/")
     shared.write.mode("overwrite").parquet(f"{root}/shared")
     paths = {"shared": f"{root}/shared"}
-    for name, df in derive(spark.read.parquet(paths["shared"])).items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
-        paths[name] = f"{root}/{name}"
+    written = spark.read.parquet(paths["shared"])
+    for name, df in derive(written).items():
+        paths[name] = paths["shared"] if df is written else f"{root}/{name}"
+        if df is not written:
+            df.write.mode("overwrite").parquet(paths[name])
     return paths
 
 
