@@ -88,8 +88,7 @@ def test_weekly_flow(spark):
     g = F.lit(Decimal("1"))
     arrivals = {r.hour: (r.dishes, r.guests_in) for r in dm.weekly_arrivals(week, g).collect()}
     departures = {r.hour: r.guests_out for r in dm.weekly_departures(week, g).collect()}
-    flow = {r.hour: r.guests_out for r in dm.hourly_flow(
-        dm.weekly_arrivals(week, g), dm.weekly_departures(week, g)).collect()}
+    flow = {r.hour: r.guests_out for r in dm.hourly_flow(week, g).collect()}
     assert arrivals == {8: (20, 20), 9: (10, 10), 12: (10, 0), 13: (3, 0), 19: (40, 40), 21: (-2, 0)}
     assert departures == {8: 10, 9: 20, 13: 0, 20: 40, 21: 0}
     assert flow == {8: 10, 9: 20, 12: None, 13: 0, 19: None, 21: 0}
