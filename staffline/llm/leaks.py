@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline.llm.bloom import filter_bits, has, seen_filter
@@ -31,6 +31,11 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_WORD_BYTES).split()
 
 
+def n_words(text: Column) -> Column:
+    """The number of words that ``split_words`` finds; null for null."""
+    return F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+
+
 def _grams(hashes: np.ndarray, size: int, whole: bool = False) -> np.ndarray:
     """One hash for each run of ``size`` words."""
     count = max(0, len(hashes) - size + 1)

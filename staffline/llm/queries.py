@@ -83,7 +83,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scored(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
-    return docs.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), score.alias("score")).withColumn(
+    return docs.select(F.col("id").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= LABEL_FROM).cast("int")
     )
 

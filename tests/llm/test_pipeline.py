@@ -38,3 +38,24 @@ def test_rows_without_or_with_repeated_ids(spark, tmp_path):
     )
     assert sum(menu in r["text"] for r in got) == 1
     assert sum(r["taken"] for r in got) == round(1.5 * sum(r["size"] for r in got))
+
+
+def test_any_further_columns_are_kept(spark, tmp_path):
+    """Also those named like a column that a stage adds."""
+    rng = random.Random(2)
+    rows = [(i, _text(rng), "s", "en", 9, "size", "taken", "row") for i in range(20)]
+    names = "doc_id long, text string, source string, lang string, n_chars long, size string, taken string, row_number string"
+    spark.createDataFrame(rows, names).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    mix = corpus_pipeline.run(spark, str(tmp_path))
+    own = ["document_size", "document_taken", "document_row_number"]
+    assert mix.columns == ["doc_id", "text", "source", "lang", "n_chars", *own, "size", "taken"]
+    assert {tuple(r)[5:8] for r in mix.collect()} <= {("size", "taken", "row")}
+
+
+def test_a_short_item_drops_only_documents_that_consist_of_it(spark, tmp_path):
+    rng = random.Random(3)
+    texts = [_text(rng) + " the answer is four", "The answer: is four!", _text(rng)]
+    kept = _after_quality(spark, tmp_path, [(i, t, "s") for i, t in enumerate(texts)], ["the answer is four", None, "?"])
+    assert {r["doc_id"] for r in kept.collect()} == {0, 2}
