@@ -87,9 +87,9 @@ class ToxicityModel:
         return self.thresholds.probability(table)
 
 
-def _markers(sample: DataFrame, toxic: int, ordinary: int, ratio: float, share: float) -> list[bytes]:
+def _markers(sample: DataFrame, toxic: int, ordinary: int, ratio: float, share: float, most: int) -> list[bytes]:
     """5-grams that at least ``share`` of the toxic documents hold, ``ratio`` times
-    as often as ordinary ones."""
+    as often as ordinary ones; the ``most`` frequent."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = (Counter(), Counter())
@@ -103,7 +103,7 @@ def _markers(sample: DataFrame, toxic: int, ordinary: int, ratio: float, share:
     counts = counts.groupBy("gram").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
     often = F.col("a") >= max(3, share * toxic)
     rare = (F.col("a") + 0.5) / toxic >= ratio * (F.col("b") + 0.5) / max(1, ordinary)
-    return sorted(bytes(r["gram"]) for r in counts.where(often & rare).orderBy(F.desc("a"), "gram").limit(2000).collect())
+    return sorted(bytes(r["gram"]) for r in counts.where(often & rare).orderBy(F.desc("a"), "gram").limit(most).collect())
 
 
 def train_toxicity(
@@ -114,13 +114,22 @@ def train_toxicity(
     ratio: float = 20.0,
     share: float = 0.02,
     sizes: tuple[int, int] = (8192, 1024),
+    most_typical: int = 2000,
+    most_repeats: int = 1000,
+    most_ordinary: int = 1500,
 ) -> ToxicityModel:
     """Learns the toxic label from about ``most_rows`` labelled ``docs`` (id, text)
     at most.
 
     Most of a toxic document is ordinary text. The toxic dictionary is therefore
     trained on those words of toxic documents that hold a typical 5-gram. ``sizes``
-    are the bytes of the ordinary and the toxic dictionary. The thresholds on the
+    are the bytes of the ordinary and the toxic dictionary. A 5-gram is typical if at least
+    ``share`` of the toxic documents hold it, ``ratio`` times as often as ordinary ones.
+
+    What the dictionaries are trained on is bounded: the ``most_typical`` most frequent
+    5-grams, and as many words with one, each repeated ``most_repeats`` times at most, and
+    the texts of ``most_ordinary`` ordinary documents. Repeated rows count one by one, and
+    rows without an id or a text teach nothing. The thresholds on the
     distances are calibrated on the same documents. Without toxic examples every
     text scores near zero.
     """
@@ -128,7 +137,7 @@ def train_toxicity(
     sample = sample.where("text is not null")
     counts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, ordinary = counts.get(1, 0), counts.get(0, 0)
-    markers = set(_markers(sample, toxic, ordinary, ratio, share)) if toxic else set()
+    markers = set(_markers(sample, toxic, ordinary, ratio, share, most_typical)) if toxic else set()
 
     def typical(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -136,10 +145,10 @@ def train_toxicity(
             yield pd.DataFrame({"word": list(found), "n": list(found.values())})
 
     words = sample.where("label = 1").select("text").mapInPandas(typical, "word binary, n long")
-    words = words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(2000)
-    toxic_words = [b" " + bytes(r["word"]) + b" " for r in words.collect() for _ in range(min(r["n"], 1000))]
+    words = words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most_typical)
+    toxic_words = [b" " + bytes(r["word"]) + b" " for r in words.collect() for _ in range(min(r["n"], most_repeats))]
     np.random.default_rng(1).shuffle(toxic_words)
-    plain = sample.where("label = 0").orderBy(F.xxhash64("id", F.lit(5))).select("text").limit(1500)
+    plain = sample.where("label = 0").orderBy(F.xxhash64("id", F.lit(5))).select("text").limit(most_ordinary)
     passages = [
         b" ".join(tokens[i : i + 8])
         for tokens in (_tokens(r["text"]) for r in plain.toLocalIterator())
