@@ -48,14 +48,22 @@ _SCORES = "block long, places binary, known binary, base array<double>, score ar
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Differences, all their lowest bytes first, so the high bytes compress away."""
-    steps = np.diff(values.astype(np.int64), prepend=0)
-    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Small numbers in any order, all their lowest bytes first, so the high bytes
+    compress away."""
+    return zstandard.compress(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpack(data: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view(np.int64).ravel().cumsum()
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
+
+
+def _pack_ascending(values: np.ndarray) -> bytes:
+    return _pack(np.diff(values.astype(np.int64), prepend=0))
+
+
+def _unpack_ascending(data: bytes) -> np.ndarray:
+    return _unpack(data).cumsum()
 
 
 def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
@@ -154,8 +162,9 @@ def _blocks(docs: DataFrame, hot: np.ndarray, slices: int) -> DataFrame:
             rows = []
             for own, tokens in zip(_cuts(of), _cuts(np.repeat(of, runs)), strict=True):
                 (firsts, a), (seconds, b) = (np.unique(x[own], return_inverse=True) for x in (first, second))
-                packed = (words[firsts], words[seconds], a * len(seconds) + b, trained[own], runs[own], doc[tokens])
-                rows.append((int(of[own[0]]), (TaskContext.get().partitionId() << 32) + number, *map(_pack, packed)))
+                keyed = map(_pack_ascending, (words[firsts], words[seconds], a * len(seconds) + b))
+                counted = map(_pack, (trained[own], runs[own], doc[tokens]))
+                rows.append((int(of[own[0]]), (TaskContext.get().partitionId() << 32) + number, *keyed, *counted))
             documents = [(batch["id"].to_numpy(object), batch["held_out"].to_numpy(bool), sizes)]
             documents += [(None, None, None)] * (len(rows) - 1)
             columns = [c.split()[0] for c in _BLOCKS.split(", ")]
@@ -167,19 +176,20 @@ def _blocks(docs: DataFrame, hot: np.ndarray, slices: int) -> DataFrame:
 def _pair_counts(blocks: pd.DataFrame) -> pd.DataFrame:
     """The pairs in one slice of all blocks with their training counts, then for each
     block which of them it has."""
-    own = [(_unpack(f), _unpack(s)) for f, s in zip(blocks["firsts"], blocks["seconds"], strict=True)]
+    own = [(_unpack_ascending(f), _unpack_ascending(s)) for f, s in zip(blocks["firsts"], blocks["seconds"], strict=True)]
     firsts, seconds = (np.unique(np.concatenate(words)) for words in zip(*own, strict=True))
     keys = []
     for (a, b), packed in zip(own, blocks["keys"], strict=True):
-        first, second = np.divmod(_unpack(packed), len(b))
+        first, second = np.divmod(_unpack_ascending(packed), len(b))
         keys.append(np.searchsorted(firsts, a)[first] * len(seconds) + np.searchsorted(seconds, b)[second])
     ends = np.cumsum([len(k) for k in keys])[:-1]
     keys, at = np.unique(np.concatenate(keys), return_inverse=True)
     counts = np.bincount(at, np.concatenate([_unpack(t) for t in blocks["trained"]])).astype(np.int64)
     sizes = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
-    model = {"firsts": _pack(firsts), "seconds": seconds, "keys": _pack(keys), "counts": _pack(counts), "sizes": sizes}
+    model = {"firsts": _pack_ascending(firsts), "seconds": seconds, "keys": _pack_ascending(keys)}
+    model |= {"counts": _pack(counts), "sizes": sizes}
     asked = blocks.drop(columns=["firsts", "seconds", "keys", "trained"])
-    asked["pairs"] = [_pack(pairs) for pairs in np.split(at, ends)]
+    asked["pairs"] = [_pack_ascending(pairs) for pairs in np.split(at, ends)]
     rows = [{"slice": blocks["slice"].iloc[0], **model}, *asked.to_dict("records")]
     columns = [c.split()[0] for c in _SLICES.split(", ")]
     return pd.DataFrame({c: pd.Series([r.get(c) for r in rows], dtype=object) for c in columns})
@@ -219,8 +229,8 @@ def _slice(row, words: pd.DataFrame, shares: WordShares) -> tuple[Slice, np.ndar
     the slice's words that were seen in training."""
     seconds, known = np.asarray(row["seconds"], np.int64), np.zeros(len(row["seconds"]), np.int64)
     known[np.searchsorted(seconds, words["word"].to_numpy(np.int64))] = words["count"]
-    first, second = np.divmod(_unpack(row["keys"]), len(seconds))
-    return Slice(_unpack(row["firsts"]), first, _unpack(row["counts"]), shares.of(known)[second]), known[second]
+    first, second = np.divmod(_unpack_ascending(row["keys"]), len(seconds))
+    return Slice(_unpack_ascending(row["firsts"]), first, _unpack(row["counts"]), shares.of(known)[second]), known[second]
 
 
 def backoff(total: np.ndarray, left: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -290,17 +300,17 @@ def score_texts(
         logs, base = model.log_shares(sums, kept), np.log10(counts + 1.0)
         out = []
         for row in rows[asked].itertuples():
-            at, places = np.repeat(_unpack(row.pairs), _unpack(row.runs)), _unpack(row.places)
+            at, places = np.repeat(_unpack_ascending(row.pairs), _unpack(row.runs)), _unpack(row.places)
             docs = np.flatnonzero(np.bincount(places))
             seen, *scores = (np.bincount(places, v[at])[docs] for v in (counts > 0, base, logs))
-            out.append((row.block, _pack(docs), _pack(seen), *scores, row.ids, row.held_out, row.n_tokens))
+            out.append((row.block, _pack_ascending(docs), _pack(seen), *scores, row.ids, row.held_out, row.n_tokens))
         return pd.DataFrame(out, columns=[c.split()[0] for c in _SCORES.split(", ")])
 
     def add(parts: pd.DataFrame) -> pd.DataFrame:
         own = parts[parts["ids"].notna()].iloc[0]
         sums = np.zeros((3, len(own["ids"])))
         for part in parts.itertuples():
-            sums[:, _unpack(part.places)] += [_unpack(part.known), part.base, part.score]
+            sums[:, _unpack_ascending(part.places)] += [_unpack(part.known), part.base, part.score]
         columns = {"id": own["ids"], "held_out": own["held_out"], "n_tokens": own["n_tokens"]}
         return pd.DataFrame(columns | {"n_known": sums[0].astype(np.int64), "base": sums[1], "score": sums[2]})
 
