@@ -44,6 +44,7 @@ _SLICES = (
     "slice int, firsts binary, seconds array<long>, keys binary, counts binary, sizes array<long>, "
     "block long, pairs binary, runs binary, places binary, " + _DOCUMENTS
 )
+_WORDS = "slice int, known binary, first array<long>, total array<double>, left array<double>, seen array<double>"
 _SCORES = "block long, places binary, known binary, base array<double>, score array<double>, " + _DOCUMENTS
 
 
@@ -224,12 +225,17 @@ class Slice:
         return np.log10(np.maximum(np.where(self.counts > 0, own, weight[self.first] * self.shares), 1e-300))
 
 
-def _slice(row, words: pd.DataFrame, shares: WordShares) -> tuple[Slice, np.ndarray]:
-    """A slice's pairs and the training counts of their second words. ``words`` has
-    the slice's words that were seen in training."""
-    seconds, known = np.asarray(row["seconds"], np.int64), np.zeros(len(row["seconds"]), np.int64)
-    known[np.searchsorted(seconds, words["word"].to_numpy(np.int64))] = words["count"]
-    first, second = np.divmod(_unpack_ascending(row["keys"]), len(seconds))
+def _known(seconds: np.ndarray, words: pd.DataFrame) -> np.ndarray:
+    """The training counts of ``seconds``, in ascending order. ``words`` has those of
+    them that were seen in training."""
+    counts = np.zeros(len(seconds), np.int64)
+    counts[np.searchsorted(seconds, words["word"].to_numpy(np.int64))] = words["count"]
+    return counts
+
+
+def _slice(row, known: np.ndarray, shares: WordShares) -> tuple[Slice, np.ndarray]:
+    """A slice's pairs and the training counts of their second words."""
+    first, second = np.divmod(_unpack_ascending(row["keys"]), len(known))
     return Slice(_unpack_ascending(row["firsts"]), first, _unpack(row["counts"]), shares.of(known)[second]), known[second]
 
 
@@ -280,21 +286,26 @@ def score_texts(
     models = pairs.where("keys is not null")
     found = models.select(F.posexplode("sizes").alias("r", "n")).groupBy("r").agg(F.sum("n").alias("n")).collect()
     kept = discounts({r["r"] + 1: r["n"] for r in found})
-    known = staged(models.select("slice", F.explode("seconds").alias("word")).join(words, "word"), "slice-words")
-
-    def hot_sums(model: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        sums = _slice(model.iloc[0], words, shares)[0].sums(kept)
-        return sums[sums.index.isin(hot)].rename_axis("first").reset_index()
-
-    often = pd.DataFrame(columns=["total", "left", "seen"], dtype=float)
-    if hot:
-        parts = models.select("slice", "firsts", "seconds", "keys", "counts").groupBy("slice").cogroup(known.groupBy("slice"))
-        parts = parts.applyInPandas(hot_sums, "first long, total double, left double, seen double")
-        often = parts.groupBy("first").agg(*[F.sum(c).alias(c) for c in often.columns]).toPandas().set_index("first")
+    known = models.select(F.col("slice").alias("of"), F.explode("seconds").alias("word")).join(words, "word")
+
+    def count_words(model: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        """The counts of a slice's second words, and its part of the sums of the first
+        words that are dealt over all slices."""
+        row = model.iloc[0]
+        counts = _known(np.asarray(row["seconds"], np.int64), words)
+        sums = _slice(row, counts, shares)[0].sums(kept) if hot else pd.DataFrame(columns=["total", "left", "seen"])
+        sums = sums[sums.index.isin(hot)]
+        columns = [sums.index.to_numpy(np.int64), *(sums[c].to_numpy(float) for c in sums)]
+        return pd.DataFrame([(row["slice"], _pack(counts), *columns)], columns=[c.split()[0] for c in _WORDS.split(", ")])
+
+    parts = models.select("slice", "firsts", "seconds", "keys", "counts").groupBy("slice").cogroup(known.groupBy("of"))
+    counted = staged(parts.applyInPandas(count_words, _WORDS), "slice-words")
+    often = counted.select(F.inline(F.arrays_zip("first", "total", "left", "seen"))).groupBy("first")
+    often = often.agg(*[F.sum(c).alias(c) for c in ("total", "left", "seen")]).toPandas().set_index("first")
 
     def score(rows: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         asked = rows["keys"].isna()
-        model, counts = _slice(rows[~asked].iloc[0], words, shares)
+        model, counts = _slice(rows[~asked].iloc[0], _unpack(words["known"].iloc[0]), shares)
         sums = model.sums(kept)
         sums.update(often)
         logs, base = model.log_shares(sums, kept), np.log10(counts + 1.0)
@@ -314,7 +325,8 @@ def score_texts(
         columns = {"id": own["ids"], "held_out": own["held_out"], "n_tokens": own["n_tokens"]}
         return pd.DataFrame(columns | {"n_known": sums[0].astype(np.int64), "base": sums[1], "score": sums[2]})
 
-    scores = pairs.drop("sizes").groupBy("slice").cogroup(known.groupBy("slice")).applyInPandas(score, _SCORES)
+    counts = counted.select("slice", "known").groupBy("slice")
+    scores = pairs.drop("sizes", "seconds").groupBy("slice").cogroup(counts).applyInPandas(score, _SCORES)
     return (
         scores.groupBy("block")
         .applyInPandas(add, "id string, held_out boolean, n_tokens long, n_known long, base double, score double")
