@@ -5,6 +5,7 @@ All texts, addresses and numbers here are made up for the tests.
 
 import math
 import random
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -178,6 +179,60 @@ def test_language_model_is_normalised(spark):
         assert math.fsum(10**logs) == pytest.approx(1)
 
 
+def _kept(counts):
+    """Good-Turing: the kept share of counts one to five; larger ones stay whole."""
+    n = [sum(c == r for c in counts) for r in range(7)]
+    if all(n[1:]) and 6 * n[6] < n[1]:
+        common = 6 * n[6] / n[1]
+        kept = [((r + 1) * n[r + 1] / (r * n[r]) - common) / (1 - common) for r in range(1, 6)]
+        if all(0 < k < 1 for k in kept):
+            return lambda c: kept[c - 1] if c <= 5 else 1
+    lost = n[1] / (n[1] + 2 * n[2]) if n[1] and n[2] else 0.5
+    return lambda c: 1 - lost / c if c <= 5 else 1
+
+
+def _katz(training):
+    """A plain backoff model of word pairs: a function of a word and the one before."""
+    tokens = [[*text.lower().split(), ""] for text in training]
+    words = Counter(w for text in tokens for w in text)
+    pairs = Counter(pair for text in tokens for pair in pairwise(["", *text]))
+    total, kept, kept_pair = sum(words.values()), _kept(words.values()), _kept(pairs.values())
+    left = sum(kept(c) * c for c in words.values()) / total
+    scale = min(1, (1 - 1 / (total + 1)) / left)
+
+    def single(word):
+        return scale * kept(words[word]) * words[word] / total if word in words else 1 - scale * left
+
+    def share(before, word):
+        after = {b: c for (a, b), c in pairs.items() if a == before}
+        if not after:
+            return single(word)
+        size = sum(after.values())
+        own = {b: kept_pair(c) * c / size for b, c in after.items()}
+        factor = min(1, (1 - 1 / (size + 1)) / sum(own.values()))
+        if word in own:
+            return factor * own[word]
+        return (1 - factor * sum(own.values())) * single(word) / (1 - sum(map(single, after)))
+
+    return share
+
+
+@pytest.mark.parametrize("slice_tokens", [1 << 21, 150])
+def test_language_scores_match_a_plain_model(spark, slice_tokens):
+    rng = random.Random(8)
+    # "the" is so common that its pairs are dealt over several slices.
+    texts = [" ".join(rng.choice([*WORDS, *["the"] * 12]) for _ in range(rng.randint(1, 40))) for _ in range(60)]
+    texts += ["The new THE", "", "unseen words only"]
+    held_out = [i % 4 == 0 or i >= 60 for i in range(len(texts))]
+    share = _katz([t for t, out in zip(texts, held_out, strict=True) if not out])
+    chosen = (F.col("doc_id") % 4 == 0) | (F.col("doc_id") >= 60)
+    got = _by_id(score_texts(_docs(spark, texts), "doc_id", "text", chosen, slice_tokens=slice_tokens))
+    assert len(got) == len(texts)
+    for i, text in enumerate(texts):
+        tokens = ["", *text.lower().split(), ""]
+        assert got[i]["score"] == pytest.approx(sum(math.log10(share(*pair)) for pair in pairwise(tokens)))
+
+
 def test_trees_learn_and_survive_little_data():
     rng = np.random.default_rng(0)
     rows = rng.normal(size=(2000, 3))
