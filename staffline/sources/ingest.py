@@ -134,11 +134,10 @@ def read_versions(spark: SparkSession, store: str) -> DataFrame:
 
 
 def earlier_versions(batch: DataFrame, store: str, label: str) -> DataFrame:
-    """The versions that batches before ``label`` stored of the checks in ``batch``: the
-    same ones when the batch runs again."""
+    """The versions that batches before ``label`` stored in the parts that ``batch`` falls
+    in, among them all of its checks: the same ones when the batch runs again."""
     parts = [row[0] for row in batch.select(part_of()).distinct().collect()]
-    versions = _stored(batch.sparkSession, store, label, parts).drop(PART, BATCH)
-    return versions.join(batch.select("check_id"), "check_id", "left_semi")
+    return _stored(batch.sparkSession, store, label, parts).drop(PART, BATCH)
 
 
 def compact(spark: SparkSession, store: str, since: str, before: str) -> None:

@@ -18,11 +18,11 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staffline.operators.checks import STAY_FACTS, current_facts
+from staffline.operators.checks import STAY_FACTS, stay_facts
 from staffline.params import DEFAULT, PlanParams
 from staffline.sources import schemas
 from staffline.sources.ingest import BATCH, append_batch, compact, earlier_versions, stream_label
@@ -71,16 +71,26 @@ def current_checks_stream(stream: DataFrame, store: str, progress: str, availabl
 
 def check_changes(batch: DataFrame, store: str, label: str, params: PlanParams = DEFAULT) -> DataFrame:
     """The signed stay facts by which a batch changes the checks of earlier ones: +1 for
-    each version that becomes current, -1 for the version it replaces."""
-    new = current_facts(batch, params).alias("new")
-    old = current_facts(earlier_versions(batch, store, label), params).alias("old")
-    newer = new.join(old, "check_id", "left").where("old.loaded_at is null or new.loaded_at > old.loaded_at")
+    each version that becomes current, -1 for the version it replaces.
 
-    def facts(side: str, sign: int) -> F.Column:
-        return F.struct(*[F.col(f"{side}.{c}").alias(c) for c in STAY_FACTS], F.lit(sign).alias(SIGN))
+    The facts of the batch and of the stored versions go through one shuffle by check.
+    Newest first, and stored ones first among equals, a check changes if its first version
+    is the batch's; the first stored one is then what it replaces.
+    """
 
-    replaced = F.when(F.col("old.loaded_at").isNotNull(), facts("old", -1))
-    return newer.select("check_id", F.inline(F.array_compact(F.array(facts("new", 1), replaced))))
+    def facts(rows: DataFrame, landed: bool) -> DataFrame:
+        return stay_facts(rows, params).select("check_id", *STAY_FACTS, "loaded_at", F.lit(landed).alias("_new"))
+
+    versions = facts(batch, True).unionByName(facts(earlier_versions(batch, store, label), False))
+    newest = Window.partitionBy("check_id").orderBy(F.desc("loaded_at"), "_new")
+    so_far = newest.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = versions.withColumns({
+        "_rank": F.row_number().over(newest),
+        "_changed": F.first("_new").over(so_far),
+        "_stored": F.count_if(~F.col("_new")).over(so_far),
+    }).where("_changed")
+    sign = F.when(F.col("_rank") == 1, 1).when(~F.col("_new") & (F.col("_stored") == 1), -1)
+    return ranked.select("check_id", *STAY_FACTS, sign.alias(SIGN)).where(F.col(SIGN).isNotNull())
 
 
 def signed_day_totals(changes: DataFrame) -> DataFrame:
@@ -99,11 +109,16 @@ def signed_day_totals(changes: DataFrame) -> DataFrame:
 
 
 def signed_stay_sales(changes: DataFrame) -> DataFrame:
-    """Per-batch deltas of the stay-bucket sales from signed changes."""
+    """Per-batch deltas of the stay-bucket sales from signed changes.
+
+    The changes are dealt out by restaurant and day first: spread by check, few of them
+    share a bucket, and each task would hold sums for nearly every one.
+    """
     sign = F.col(SIGN)
     dine = F.col("dine_in")
     has_sales = F.col("net_sales").isNotNull()
-    return changes.groupBy("unit_id", "business_date", "open_hour", "close_hour").agg(
+    by_day = changes.drop("check_id").repartition("unit_id", "business_date")
+    return by_day.groupBy("unit_id", "business_date", "open_hour", "close_hour").agg(
         F.sum(sign).alias("checks"),
         F.sum(F.col("net_sales") * sign).alias("sales"),
         F.sum(F.when(has_sales, sign).otherwise(0)).alias("sales_n"),

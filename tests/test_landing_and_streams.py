@@ -152,3 +152,14 @@ def test_landed_files_without_a_declared_column_are_refused(spark, tmp_path, uni
 def test_a_plan_before_any_batch_is_zero(spark, tmp_path, units):
     plan = stored_plan(spark, f"{tmp_path}/never", units).collect()
     assert len(plan) == 2 * 12 * 2 and {r["headcount"] for r in plan} == {0}
+
+
+def test_changes_take_one_shuffle_by_check_and_sums_follow_one_by_day(spark, tmp_path):
+    store = f"{tmp_path}/store"
+    first, second = (checks_df(spark, rows) for rows in LANDINGS[:2])
+    st.upsert(first, 0, store)
+    changes = st.check_changes(second, store, st.upsert(second, 1, store))
+    plan = st.signed_stay_sales(changes)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning(check_id") == 1
+    # Below the shuffle by day, no task holds sums.
+    assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning(unit_id"):]
