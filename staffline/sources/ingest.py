@@ -1,8 +1,7 @@
 """Landing checks into the current checks table.
 
 Landed check files are read with the declared schema and written, batch by
-batch, into a version store that holds each batch's latest version of each check it
-contains. The current checks table is the latest version of every check across the
+batch, into a version store that holds the versions of each check as they landed. The current checks table is the latest version of every check across the
 store.
 
 The store is cut into parts by check number, and each part into batches, both as Parquet
@@ -93,9 +92,10 @@ def _write(versions: DataFrame, store: str, label: str) -> None:
 
 
 def append_batch(batch: DataFrame, store: str, label: str) -> None:
-    """Writes the batch's latest version of each of its checks as batch
-    ``label`` of the store, replacing that batch if it exists."""
-    _write(current_versions(batch.select(*CHECK_COLUMNS)), store, label)
+    """Writes the versions in the batch as batch ``label`` of the store, replacing that
+    batch if it exists. They are written where they are read, without a shuffle: which
+    one is current is settled by readers and by compaction, across all batches."""
+    _write(batch.select(*CHECK_COLUMNS), store, label)
 
 
 def _written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

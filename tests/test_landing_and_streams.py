@@ -163,3 +163,10 @@ def test_changes_take_one_shuffle_by_check_and_sums_follow_one_by_day(spark, tmp
     assert "Join" not in plan and plan.count("Exchange hashpartitioning(check_id") == 1
     # Below the shuffle by day, no task holds sums.
     assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning(unit_id"):]
+
+
+def test_the_store_keeps_versions_as_they_landed(spark, tmp_path):
+    store, rows = f"{tmp_path}/store", [r for landed in LANDINGS for r in landed]
+    ingest.append_batch(checks_df(spark, rows), store, "all")
+    assert read_versions(spark, store).count() == len(rows)
+    assert _rows(read_current(spark, store)) == _rows(ck.current_versions(_all_rows(spark)))
