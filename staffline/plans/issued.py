@@ -44,22 +44,23 @@ def issued_and_current(checks: DataFrame, units: DataFrame, params: PlanParams =
     version of its check did not. Each version has one date and so one week, so both
     plans come from one pass over the checks. Of equal copies, only the last one
     has a later or no next version.
+
+    The counted versions are dealt out by restaurant and day before they are summed:
+    spread by check, few of them share a stay bucket, and each task would hold sums for
+    nearly every one.
     """
     narrow = stay_facts(checks, params).select("check_id", *STAY_FACTS, "loaded_at")
-    versions = narrow.withColumns(
-        {
-            "year": F.year("business_date"),
-            "iso_week": iso_week("business_date"),
-            "_next": F.lead("loaded_at").over(Window.partitionBy("check_id").orderBy("loaded_at")),
-        }
-    )
-    issue = issue_time(F.col("year"), F.col("iso_week"))
+    week_of = {"year": F.year("business_date"), "iso_week": iso_week("business_date")}
+    landed = Window.partitionBy("check_id").orderBy("loaded_at")
+    versions = narrow.withColumn("_next", F.lead("loaded_at").over(landed))
+    issue = issue_time(week_of["year"], week_of["iso_week"])
     in_issued = (F.col("loaded_at") < issue) & (F.col("_next").isNull() | (F.col("_next") >= issue))
     plans = F.array_compact(
         F.array(F.when(in_issued, F.lit(ISSUED)), F.when(F.col("_next").isNull(), F.lit(CURRENT)))
     )
     keys = (*WEEK_KEYS, "plan")
-    need = need_from_checks(versions.withColumn("plan", F.explode(plans)), units, keys, params=params)
+    counted = versions.select(*STAY_FACTS, F.explode(plans).alias("plan")).repartition("unit_id", "business_date")
+    need = need_from_checks(counted.withColumns(week_of), units, keys, params=params)
     # At most 53 weeks a year, whatever the number of checks.
     dated = listed(checks.select("unit_id", "business_date"), units)
     weeks = dated.select(F.year("business_date").alias("year"), iso_week("business_date").alias("iso_week"))

@@ -20,7 +20,7 @@ from staffline.params import DEFAULT, MONTHLY
 from staffline.plans.coming import coming_week_shifts, unit_growth
 from staffline.plans.formats import FormatRules
 from staffline.plans.issued import issued_and_current, last_date
-from staffline.sources.tables import load_shift_codes, load_units
+from staffline.sources.tables import load_shift_codes, load_units, scan_checks
 
 
 def _units(spark, *rows):
@@ -92,6 +92,14 @@ def test_issued_plan_keeps_late_news_out(spark, sf0001):
     assert every.items() <= _heads(current, *key).items()
 
 
+def test_counted_versions_are_dealt_out_before_they_are_summed(spark, sf0001):
+    units = load_units(spark, sf0001)
+    plan = issued_and_current(scan_checks(spark, sf0001), units)._jdf.queryExecution().executedPlan().toString()
+    lines = plan[: plan.index(" Window [")].splitlines()
+    shuffle = max(i for i, line in enumerate(lines) if "Exchange" in line)
+    assert not [line for line in lines[shuffle:] if "Aggregate" in line]
+
+
 def test_issued_plans_are_kept(spark, sf0001, tmp_path):
     store = str(tmp_path / "issued")
     first = jobs.issued_weekly_plans(spark, sf0001, store).collect()
