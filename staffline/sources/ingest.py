@@ -1,8 +1,8 @@
 """Landing checks into the current checks table.
 
 Landed check files are read with the declared schema and written, batch by
-batch, into a version store that holds the versions of each check as they landed. The current checks table is the latest version of every check across the
-store.
+batch, into a version store that holds the versions of each check as they landed. The
+current checks table is the latest version of every check across the store.
 
 The store is cut into parts by check number, and each part into batches, both as Parquet
 partitions. Tills count their checks up, so a batch falls in few parts besides those of

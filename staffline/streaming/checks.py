@@ -5,7 +5,7 @@ declared schema. Every micro-batch is upserted into the check version store (see
 ``staffline.sources.ingest``) under its own label, and Spark keeps the stream's
 progress in a checkpoint folder, so each job counts every check once across restarts.
 
-Totals follow from signed changes. A batch's newest version of each check is joined with
+Totals follow from signed changes. A batch's newest version of each check is set beside
 the version that earlier batches stored: if it is newer, its stay facts count with sign
 +1 and those of the stored version with sign -1. An older version changes nothing, so
 late rows never undo newer ones. Each batch writes the sums of its changes per key, and
