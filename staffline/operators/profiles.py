@@ -65,7 +65,8 @@ def baseline_waiters(need: DataFrame, horizon: str, year: int, to_hour: int | No
 
 
 def hourly_profile(need: DataFrame, frame: DataFrame, horizon: str, by=(), keys=(),
-                   q=None, approx: bool = False, params: PlanParams = DEFAULT) -> DataFrame:
+                   q=None, approx: bool = False, params: PlanParams = DEFAULT,
+                   times: str | None = None) -> DataFrame:
     """Per unit, period and service hour: summed sales and the ceiling of the
     q-quantile of waiters and of non-null cooks.
 
@@ -74,14 +75,18 @@ def hourly_profile(need: DataFrame, frame: DataFrame, horizon: str, by=(), keys=
     groups to plan; each is expanded to all of its service hours and unioned
     with the need rows before one aggregation, so the filling of empty hours
     costs no join. Empty hours get 0 waiters and cooks and null sales. ``q`` may
-    be a list, giving array columns in the same order.
+    be a list, giving array columns in the same order. ``times`` names a column of
+    ``need`` with how many rows a row stands for, default one; rows that withdraw
+    others have it negative. Only exact quantiles take it.
 
     A ``_rows`` column counts the need rows behind each profile row.
     """
+    if approx and times:
+        raise ValueError("approximate quantiles take no times")
     q = params.quantile if q is None else q
     group = [*keys, "unit_id", "profile", *by, "hour"]
     rows = in_service(need, horizon, params=params).select(
-        *group, "sales", "waiters", "cooks", F.lit(1).alias("_real")
+        *group, "sales", "waiters", "cooks", (F.col(times) if times else F.lit(1)).alias("_real")
     )
     spine = frame.select(
         *keys, "unit_id", "profile", *by,

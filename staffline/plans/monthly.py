@@ -30,11 +30,12 @@ def monthly_baseline(need: DataFrame, params: PlanParams = DEFAULT) -> DataFrame
 
 
 def monthly_profile(need: DataFrame, units: DataFrame, q=None, approx: bool = False,
-                    baseline: bool = True, params: PlanParams = DEFAULT) -> DataFrame:
+                    baseline: bool = True, params: PlanParams = DEFAULT, times: str | None = None) -> DataFrame:
     """Per listed unit, month 1-12 and monthly service hour: sales, waiters,
-    cooks at the service percentile, and the baseline when asked for."""
+    cooks at the service percentile, and the baseline when asked for. ``times`` is
+    as in ``hourly_profile``."""
     prof = hourly_profile(need, month_frame(units), MONTHLY, by=("month",), q=q,
-                          approx=approx, params=params)
+                          approx=approx, params=params, times=times)
     if baseline:
         prof = with_baseline(prof, monthly_baseline(need, params))
     return prof

@@ -105,7 +105,8 @@ def _written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        # Without Python rows, so that no Python worker starts for it.
+        return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
 
 
 def _stored(spark: SparkSession, store: str, before: str | None = None, parts: list[int] | None = None) -> DataFrame:

@@ -5,13 +5,14 @@ import datetime as dt
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import checks_df, units_df
 from reference import normalized
 from staffline.operators import checks as ck
 from staffline.operators import demand as dm
 from staffline.params import DEFAULT
-from staffline.plans.incremental import incremental_plan, stored_plan
+from staffline.plans.incremental import buckets_path, incremental_plan, replan_batch, stored_plan
 from staffline.plans.monthly import monthly_headcount, monthly_need, monthly_profile
 from staffline.sources import ingest, schemas
 from staffline.sources.ingest import ingest_checks, read_current, read_versions
@@ -132,6 +133,31 @@ def test_incremental_plan_equals_full_plan_after_every_batch(spark, tmp_path, un
         assert _rows(got) == _rows(full.select("unit_id", "month", "role", "headcount"))
 
 
+def test_a_batch_works_out_need_for_the_days_it_changes_alone(spark, tmp_path, units):
+    root = str(tmp_path)
+    replan_batch(checks_df(spark, LANDINGS[0]), 0, root, units)
+    # Made up for the test: sales in June that no check explains. A batch that changes
+    # days in March must not look at them.
+    stray = spark.read.parquet(buckets_path(root)).limit(1).withColumn("business_date", F.lit(dt.date(2019, 6, 10)))
+    stray.write.mode("append").partitionBy("batch").parquet(buckets_path(root))
+    replan_batch(checks_df(spark, LANDINGS[1]), 1, root, units)
+    planned = stored_plan(spark, root, units).where("headcount > 0").select("unit_id", "month").distinct()
+    assert _rows(planned) == normalized([(1, 3), (2, 3)])
+
+
+def test_a_plan_follows_changed_profiles_and_constants(spark, tmp_path, units):
+    """Restaurant 2 is listed late, and restaurant 1 becomes a cafe."""
+    root = str(tmp_path)
+    replan_batch(checks_df(spark, LANDINGS[0]), 0, root, units.where("unit_id = 1"))
+    replan_batch(checks_df(spark, LANDINGS[1]), 1, root, units.where("unit_id = 1"))
+    later = units_dimension(units_df(spark, [(1, "cafe", "North 1", None), (2, "standard", "South 2", None)]))
+    need = lambda params: monthly_need(ck.current_versions(_all_rows(spark)), later, params)
+    for params in (DEFAULT, replace(DEFAULT, day_spend=20)):  # the same batch again
+        replan_batch(checks_df(spark, LANDINGS[2]), 2, root, later, params)
+        full = monthly_headcount(monthly_profile(need(params), later, baseline=False, params=params), params=params)
+        assert _rows(stored_plan(spark, root, later)) == _rows(full.select("unit_id", "month", "role", "headcount"))
+
+
 def test_a_new_file_under_an_old_name_adds_to_the_store(spark, tmp_path, units):
     landed, store = f"{tmp_path}/landing/checks", f"{tmp_path}/store"
     checks_df(spark, LANDINGS[0][:1]).coalesce(1).write.parquet(landed)
